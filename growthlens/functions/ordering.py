@@ -29,7 +29,7 @@ def unit_uniform(seed: int, *cols: Column | str) -> Column:
 
 
 def global_position(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (),
-                    bits: int = 10, name: str = "position") -> DataFrame:
+                    bits: int = 10, name: str = "position", total: str | None = None) -> DataFrame:
     """Add ``name``: the zero-based position of each row in ``order`` within ``partition``.
 
     The first ``order`` column must be a uniformly distributed long (a seeded hash),
@@ -43,8 +43,9 @@ def global_position(df: DataFrame, order: Sequence[str], partition: Sequence[str
     with_bucket = df.withColumn("__bucket", b)
     counts = with_bucket.groupBy(*partition, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     cum = Window.partitionBy(*partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("__n").over(Window.partitionBy(*partition)).alias(total)] if total else []
     offsets = counts.select(*partition, "__bucket",
-                            F.coalesce(F.sum("__n").over(cum), F.lit(0)).alias("__offset"))
+                            F.coalesce(F.sum("__n").over(cum), F.lit(0)).alias("__offset"), *extra)
     inner = Window.partitionBy(*partition, "__bucket").orderBy(*[F.col(c) for c in order])
     numbered = with_bucket.withColumn("__rn", F.row_number().over(inner))
     return (numbered.join(F.broadcast(offsets), [*partition, "__bucket"])
