@@ -269,57 +269,76 @@ def box_blur(d: np.ndarray, half: int) -> np.ndarray:
 def knn_grid(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Exact k nearest neighbours (self included, ties by lower index) of each point.
 
-    Points are hashed into cubic cells sized so a cell holds about k points; each
-    point compares only with the 27 surrounding cells, and any point whose k-th
-    distance is not below the cell size (so a nearer point may sit further out)
-    is recomputed against the whole cloud.
+    Multi-level grid search: points are hashed into cubic cells; a point compares
+    only with the 27 cells around its own, which is exact when its k-th distance is
+    below the cell size (any point outside is at least one cell away).  Points that
+    fail move to the next level with cells twice as large, until none is left.
     """
     n = len(points)
     kk = min(k, n)
-    if n == 0:
-        return np.zeros((0, 0), np.int64), np.zeros((0, 0))
+    if n == 0 or kk == 0:
+        return np.zeros((n, 0), np.int64), np.zeros((n, 0))
     lo = points.min(0)
-    cell = float(max(np.max(points.max(0) - lo), 1e-6)) * 1.001
+    extent = float(max(np.max(points.max(0) - lo), 1e-9))
+    # Start from cells holding about a quarter of k points on average.
+    cell = extent
     for _ in range(60):
-        cells = np.floor((points - lo) / cell).astype(np.int64)
-        key = (cells[:, 0] * 1_000_003 + cells[:, 1]) * 1_000_033 + cells[:, 2]
-        occupancy = np.unique(key, return_counts=True)[1]
-        if occupancy.mean() <= kk or cell < 1e-6:
+        keys = _cell_keys(points, lo, cell)
+        if np.unique(keys).size * max(kk // 4, 1) >= n or cell < 1e-9:
             break
-        cell /= 1.5
-    order = np.argsort(key, kind="stable")
-    skey = key[order]
-    uniq, start = np.unique(skey, return_index=True)
-    stop = np.append(start[1:], len(skey))
-    where = {int(u): (int(s), int(e)) for u, s, e in zip(uniq, start, stop)}
+        cell /= 2.0
     nbr_idx = np.zeros((n, kk), np.int64)
     nbr_dist = np.zeros((n, kk))
-    redo = []
-    offsets = [(i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)]
-    for u, (s, e) in where.items():
-        members = order[s:e]
-        c0 = cells[members[0]]
-        cand = []
-        for oi, oj, ol in offsets:
-            kkey = ((c0[0] + oi) * 1_000_003 + (c0[1] + oj)) * 1_000_033 + (c0[2] + ol)
-            rng = where.get(int(kkey))
-            if rng:
-                cand.append(order[rng[0]:rng[1]])
-        cand = np.sort(np.concatenate(cand))
-        if len(cand) < kk:
-            redo.extend(members.tolist())
-            continue
-        for c0_ in range(0, len(members), 256):
-            chunk = members[c0_:c0_ + 256]
-            dist = np.sqrt(((points[chunk][:, None, :] - points[cand][None, :, :]) ** 2).sum(-1))
-            sel = np.lexsort((np.broadcast_to(cand, dist.shape), dist), axis=1)[:, :kk]
-            nd = np.take_along_axis(dist, sel, 1)
-            nbr_idx[chunk] = cand[sel]
-            nbr_dist[chunk] = nd
-            redo.extend(chunk[nd[:, -1] >= cell].tolist())
-    for i in redo:
-        dist = np.sqrt(((points - points[i]) ** 2).sum(-1))
-        sel = np.lexsort((np.arange(n), dist))[:kk]
-        nbr_idx[i] = sel
-        nbr_dist[i] = dist[sel]
+    todo = np.arange(n)
+    offsets = np.array([(i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)])
+    while todo.size:
+        if cell > 2 * extent:
+            cell = np.inf
+        cells = np.zeros((n, 3), np.int64) if np.isinf(cell) else np.floor((points - lo) / cell).astype(np.int64)
+        keys = _pack(cells)
+        order = np.argsort(keys, kind="stable")
+        skeys = keys[order]
+        uniq, start = np.unique(skeys, return_index=True)
+        stop = np.append(start[1:], n)
+        where = dict(zip(uniq.tolist(), zip(start.tolist(), stop.tolist())))
+        tkeys = keys[todo]
+        torder = np.argsort(tkeys, kind="stable")
+        groups = np.split(todo[torder], np.nonzero(np.diff(tkeys[torder]))[0] + 1)
+        failed = []
+        for members in groups:
+            c0 = cells[members[0]]
+            block = [where.get(int(x)) for x in _pack(c0 + offsets)]
+            cand = np.sort(np.concatenate([order[a:b] for a, b in (r for r in block if r)]))
+            if cand.size < kk:
+                failed.append(members)
+                continue
+            for c in range(0, members.size, 256):
+                chunk = members[c:c + 256]
+                dist = np.sqrt(((points[chunk][:, None, :] - points[cand][None, :, :]) ** 2).sum(-1))
+                part = np.argpartition(dist, kk - 1, axis=1)[:, :kk] if cand.size > kk else \
+                    np.broadcast_to(np.arange(cand.size), (chunk.size, cand.size))
+                pd_ = np.take_along_axis(dist, part, 1)
+                kth = pd_.max(axis=1)
+                # Exact ties at the k-th distance need the full candidate order.
+                sel = np.lexsort((np.broadcast_to(cand, dist.shape), dist), axis=1)[:, :kk] \
+                    if (dist == kth[:, None]).sum(axis=1).max() > 1 else \
+                    np.take_along_axis(part, np.lexsort((cand[part], pd_), axis=1), 1)
+                nd = np.take_along_axis(dist, sel, 1)
+                nbr_idx[chunk] = cand[sel]
+                nbr_dist[chunk] = nd
+                if not np.isinf(cell):
+                    bad = nd[:, -1] >= cell
+                    if bad.any():
+                        failed.append(chunk[bad])
+        todo = np.concatenate(failed) if failed else np.zeros(0, np.int64)
+        cell *= 2.0
     return nbr_idx, nbr_dist
+
+
+def _pack(cells: np.ndarray) -> np.ndarray:
+    cells = np.atleast_2d(cells)
+    return (cells[:, 0] * 2_000_003 + cells[:, 1]) * 2_000_029 + cells[:, 2]
+
+
+def _cell_keys(points: np.ndarray, lo: np.ndarray, cell: float) -> np.ndarray:
+    return _pack(np.floor((points - lo) / cell).astype(np.int64))

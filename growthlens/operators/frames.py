@@ -79,3 +79,10 @@ def frame_mapper(kernel: Callable[[dict], list[dict]], schema: pa.Schema,
 
 def spark_to_arrow_schema(ddl_fields: list[tuple[str, pa.DataType]]) -> pa.Schema:
     return pa.schema(ddl_fields)
+
+
+def map_in_arrow(df, fn, ddl: str):
+    """``df.mapInArrow(fn, ddl)`` after making this package importable on the workers."""
+    from growthlens.session import ship_package
+    ship_package(df.sparkSession)
+    return df.mapInArrow(fn, ddl)

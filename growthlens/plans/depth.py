@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from growthlens.operators import depth as dk
 from growthlens.operators import evaluation as ev
-from growthlens.operators.frames import frame_mapper
+from growthlens.operators.frames import frame_mapper, map_in_arrow
 from growthlens.sources import captures as cp
 from growthlens.sources import tables as t
 
@@ -57,21 +57,35 @@ def audit_depth_frames(spark: SparkSession, root: str) -> DataFrame:
                         | F.col("zero_position") | F.col("legacy_shape"))
 
 
-def _pose_terms(pose: Column):
-    qx, qy, qz, qw = (F.get(pose, i) for i in range(4))
-    n = F.sqrt(qx * qx + qy * qy + qz * qz + qw * qw)
-    nz = F.when(n > 0, n).otherwise(F.lit(1.0))
-    return qx / nz, qy / nz, qz / nz, qw / nz, F.get(pose, 4), F.get(pose, 5), F.get(pose, 6)
+POSE_TERMS = ("__qx", "__qy", "__qz", "__qw", "__px", "__py", "__pz")
 
 
-def pose_angles(pose: Column) -> tuple[Column, Column]:
-    """Pitch and heading (degrees) of the posed camera, as native expressions.
+def with_pose_terms(df: DataFrame, pose: str = "pose") -> DataFrame:
+    """Add the normalised quaternion and position of ``pose`` as columns (NULL without a pose).
+
+    Later expressions refer to these columns instead of repeating the
+    normalisation, which keeps generated code small.
+    """
+    p = F.col(pose)
+    n = F.sqrt(F.get(p, 0) * F.get(p, 0) + F.get(p, 1) * F.get(p, 1) + F.get(p, 2) * F.get(p, 2)
+               + F.get(p, 3) * F.get(p, 3))
+    df = df.withColumn("__qn", F.when(n > 0, n).otherwise(F.lit(1.0)))
+    return df.select("*", *[(F.get(p, i) / F.col("__qn")).alias(POSE_TERMS[i]) for i in range(4)],
+                     *[F.get(p, i).alias(POSE_TERMS[i]) for i in range(4, 7)]).drop("__qn")
+
+
+def _pose_terms(_pose: Column = None):
+    return tuple(F.col(c) for c in POSE_TERMS)
+
+
+def pose_angles(pose: Column = None) -> tuple[Column, Column]:
+    """Pitch and heading (degrees) of the posed camera, as native expressions over :func:`with_pose_terms`.
 
     With c and f the transforms of the origin and of the unit z point:
     pitch = asin(c.y - f.y), heading = atan2(c.x - f.x, c.z - f.z) - 90.
     The origin maps to (0, 0, 0) and f = (R20 / s, R21 / s, R22) with s = |1 - pz|.
     """
-    qx, qy, qz, qw, px, py, pz = _pose_terms(pose)
+    qx, qy, qz, qw, px, py, pz = _pose_terms()
     r20 = 2 * (qx * qz - qy * qw)
     r21 = 2 * (qy * qz + qx * qw)
     r22 = 1 - 2 * (qx * qx + qy * qy)
@@ -85,16 +99,16 @@ def pose_angles(pose: Column) -> tuple[Column, Column]:
 
 
 def camera_geometry(spark: SparkSession, root: str) -> DataFrame:
-    f = cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid"))
-    pitch, heading = pose_angles(F.col("pose"))
+    f = with_pose_terms(cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid")))
+    pitch, heading = pose_angles()
     return f.select("file_path", pitch.alias("pitch"), heading.alias("heading"))
 
 
 def camera_motion(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: last and total camera movement and turn between consecutive posed frames."""
-    f = cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid"))
+    f = with_pose_terms(cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid")))
     arts = t.artifacts(spark, root).select("artifact_id", "order_number")
-    _, heading = pose_angles(F.col("pose"))
+    _, heading = pose_angles()
     f = f.join(arts, "artifact_id").select("scan_id", "artifact_id", "order_number", heading.alias("heading"),
                                             F.get("pose", 4).alias("px"), F.get("pose", 5).alias("py"),
                                             F.get("pose", 6).alias("pz"))
@@ -118,7 +132,7 @@ def _map(df: DataFrame, kernel, fields: list[tuple[str, str, pa.DataType]], arra
     schema = pa.schema([(n, at) for n, _, at in fields])
     ddl = ", ".join(f"{n} {st}" for n, st, _ in fields)
     arrays = arrays if arrays is not None else {"depth": np.float64}
-    return df.mapInArrow(frame_mapper(kernel, schema, arrays), ddl)
+    return map_in_arrow(df, frame_mapper(kernel, schema, arrays), ddl)
 
 
 def _smooth_kernel(row):
@@ -133,16 +147,16 @@ def smooth_depth(spark: SparkSession, root: str) -> DataFrame:
                  ("height", "int", pa.int32()), ("smoothed", "array<double>", pa.list_(pa.float64()))])
 
 
-def world_points(spark: SparkSession, root: str) -> DataFrame:
-    """One row per valid pixel with its world point, computed with native column arithmetic.
+def pixel_points(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid pixel with its world point and flat index, computed with native column arithmetic.
 
     The pose terms are computed once per frame before the pixels are exploded,
     so the per-pixel expression stays small enough for whole-stage codegen.
     """
-    f = (cp.accepted_frames(spark, root)
-         .filter(F.col("fx").isNotNull() & F.col("fy").isNotNull() & F.col("cx").isNotNull()
-                 & F.col("cy").isNotNull() & F.col("pose_valid")))
-    qx, qy, qz, qw, px, py, pz = _pose_terms(F.col("pose"))
+    f = with_pose_terms(cp.accepted_frames(spark, root)
+                        .filter(F.col("fx").isNotNull() & F.col("fy").isNotNull() & F.col("cx").isNotNull()
+                                & F.col("cy").isNotNull() & F.col("pose_valid")))
+    qx, qy, qz, qw, px, py, pz = _pose_terms()
     has = F.col("pose").isNotNull()
     r = [[1 - 2 * (qy * qy + qz * qz), 2 * (qx * qy - qz * qw), 2 * (qx * qz + qy * qw)],
          [2 * (qx * qy + qz * qw), 1 - 2 * (qx * qx + qz * qz), 2 * (qy * qz - qx * qw)],
@@ -161,7 +175,13 @@ def world_points(spark: SparkSession, root: str) -> DataFrame:
     w3 = sum(F.col(f"t{j}") * v[j] for j in range(3)) + 1
     s = F.when(F.abs(w3) == 0, F.lit(1.0)).otherwise(F.abs(w3))
     return f.select("file_path", x.cast("int").alias("x"), y.cast("int").alias("y"), "depth",
-                    (w[0] / s).alias("wx"), (-(w[1] / s)).alias("wy"), w[2].alias("wz"))
+                    (w[0] / s).alias("wx"), (-(w[1] / s)).alias("wy"), w[2].alias("wz"),
+                    F.col("i").cast("int").alias("point_index"))
+
+
+def world_points(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid pixel of every posed, calibrated frame with its world point."""
+    return pixel_points(spark, root).drop("point_index")
 
 
 def _normals_kernel(row):
@@ -247,8 +267,9 @@ GEOMETRY_TOLERANCES_CM = (0.2, 0.4, 0.6, 1.0, 1.2, 1.4, 2.0, 2.5, 3.0, 4.0, 5.0,
 def geometric_scan_heights(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: median gated geometric height, spread, frames, camera pitch, truth and error."""
     a = frame_analysis(spark, root).select("file_path", "height_cm", "reject_reason")
-    f = cp.accepted_frames(spark, root).select("file_path", "scan_id", "scan_type", "person_id", "scan_date", "pose")
-    pitch, _ = pose_angles(F.col("pose"))
+    f = with_pose_terms(cp.accepted_frames(spark, root)
+                        .select("file_path", "scan_id", "scan_type", "person_id", "scan_date", "pose"))
+    pitch, _ = pose_angles()
     rows = a.join(f, "file_path").withColumn("pitch", pitch)
     rows = rows.withColumn("gate", F.coalesce("reject_reason", _gate_reason(F.col("height_cm"), F.col("scan_type"))))
     ok = rows.filter(F.col("gate").isNull() & F.col("scan_id").isNotNull())

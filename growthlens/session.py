@@ -17,3 +17,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session (once per context).
+
+    Jobs that run Python on executors (frame decoding and kernels) pickle
+    functions of this package by reference; the workers import it from a zip
+    that Spark distributes with the job, as ``--py-files`` would.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_growthlens_shipped", False):
+        return
+    import growthlens
+
+    pkg = os.path.dirname(os.path.abspath(growthlens.__file__))
+    base = os.path.dirname(pkg)
+    out = os.path.join(tempfile.mkdtemp(prefix="growthlens-pyfiles-"), "growthlens.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(out)
+    sc._growthlens_shipped = True

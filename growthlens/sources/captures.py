@@ -121,7 +121,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def decode_captures(captures: DataFrame) -> DataFrame:
     """Decoded frames of every capture file; undecodable files keep a ``reject_reason``."""
-    return captures.select("file_path", "content").mapInArrow(_decode_batches, FRAME_SCHEMA)
+    from growthlens.operators.frames import map_in_arrow
+    return map_in_arrow(captures.select("file_path", "content"), _decode_batches, FRAME_SCHEMA)
 
 
 def depth_intrinsics(devices: DataFrame) -> DataFrame:
