@@ -222,9 +222,14 @@ def _analysis_kernel(row):
     return [out]
 
 
+def analyse_frames(frames: DataFrame) -> DataFrame:
+    """Floor, labels, regions, child and height of each frame row, from one fused kernel."""
+    return _map(frames.select(*KERNEL_INPUT), _analysis_kernel, ANALYSIS_FIELDS)
+
+
 def frame_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Floor, labels, regions, child and height of every decoded frame, from one fused kernel."""
-    return _map(_kernel_frames(spark, root), _analysis_kernel, ANALYSIS_FIELDS)
+    """Floor, labels, regions, child and height of every decoded frame."""
+    return analyse_frames(cp.accepted_frames(spark, root))
 
 
 def floor_level(spark: SparkSession, root: str) -> DataFrame:
