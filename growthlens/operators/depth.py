@@ -342,3 +342,84 @@ def _pack(cells: np.ndarray) -> np.ndarray:
 
 def _cell_keys(points: np.ndarray, lo: np.ndarray, cell: float) -> np.ndarray:
     return _pack(np.floor((points - lo) / cell).astype(np.int64))
+
+
+HEAD_RADIUS_M = 0.3             # L1 distance from the head top that is blurred
+BLUR_HALF_WIDTH_PX = 10
+
+
+def anonymize(d: np.ndarray, fx, fy, cx, cy, pose, radius: float = HEAD_RADIUS_M,
+              half: int = BLUR_HALF_WIDTH_PX) -> tuple[np.ndarray, int]:
+    """Blur the head: pixels within L1 ``radius`` of the child's highest point get a box mean of depth."""
+    info = analyse_frame(d, fx, fy, cx, cy, pose)
+    if info["child_region"] is None:
+        return d, 0
+    p = rigid_points(d, fx, fy, cx, cy, pose_matrix(pose))
+    roots = components((info["labels"].reshape(d.shape) == LABEL_OTHER) & (d > 0), d)
+    child = roots == info["child_region"]
+    ys = np.where(child, p[..., 1], -np.inf)
+    top = p[np.unravel_index(np.argmax(ys), ys.shape)]
+    near = (np.abs(p - top).sum(axis=-1) <= radius) & (d > 0)
+    out = d.copy()
+    out[near] = box_blur(d, half)[near]
+    return out, int(near.sum())
+
+
+def augment(d: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, list[str]]:
+    """One random augmentation of a frame: flip, small turn, gain, crop, blur, then dropout or noise."""
+    w, h = d.shape
+    ops = []
+    out = d
+    if rng.random() < 0.5:
+        out = out[::-1, :].copy()
+        ops.append("flip")
+    angle = rng.uniform(-10.0, 10.0)
+    if abs(angle) > 0.5:
+        a = math.radians(angle)
+        xs, ys = np.meshgrid(np.arange(w) - (w - 1) / 2, np.arange(h) - (h - 1) / 2, indexing="ij")
+        sx = np.round(np.cos(a) * xs + np.sin(a) * ys + (w - 1) / 2).astype(int)
+        sy = np.round(-np.sin(a) * xs + np.cos(a) * ys + (h - 1) / 2).astype(int)
+        inside = (sx >= 0) & (sx < w) & (sy >= 0) & (sy < h)
+        turned = np.zeros_like(out)
+        turned[inside] = out[sx[inside], sy[inside]]
+        out = turned
+        ops.append(f"turn{angle:+.1f}")
+    gain = rng.uniform(0.95, 1.1)
+    out = out * gain
+    ops.append(f"gain{gain:.3f}")
+    cw, ch = int(round(w * rng.uniform(0.0, 0.02))), int(round(h * rng.uniform(0.0, 0.02)))
+    if cw or ch:
+        ox, oy = rng.integers(0, cw + 1), rng.integers(0, ch + 1)
+        out = resample(out[ox:w - cw + ox, oy:h - ch + oy], w, h)
+        ops.append("crop")
+    if rng.random() < 0.3:
+        valid = out > 0
+        out = np.where(valid, box_blur(out, 1), 0.0)
+        ops.append("blur")
+    if rng.random() < 0.5:
+        out = np.where(rng.random(out.shape) < 0.05, 0.0, out)
+        ops.append("dropout")
+    else:
+        out = np.where(out > 0, out + rng.normal(0.0, 0.01, out.shape), 0.0)
+        ops.append("noise")
+    return out, ops
+
+
+def lift_keypoints(d: np.ndarray, conf: np.ndarray, fx, fy, cx, cy, pose, floor: float | None,
+                   kx: np.ndarray, ky: np.ndarray, min_depth: float = 0.2):
+    """For each keypoint (depth-pixel coordinates), the pixel with depth >= ``min_depth`` minimising
+    ``trunc(L1 pixel distance + 10 * depth)``, lowest (x, y) on ties, and its world point above the floor."""
+    w, h = d.shape
+    xs, ys = np.nonzero(d >= min_depth)          # sorted by x, then y
+    if xs.size == 0:
+        return [None] * len(kx)
+    p = rigid_points(d, fx, fy, cx, cy, pose_matrix(pose))
+    out = []
+    for x0, y0 in zip(kx, ky):
+        cost = np.trunc(np.abs(xs - x0) + np.abs(ys - y0) + 10.0 * d[xs, ys])
+        i = int(np.argmin(cost))                  # first minimum = lowest (x, y)
+        px, py = int(xs[i]), int(ys[i])
+        wp = p[px, py]
+        out.append((px, py, float(wp[0]), float(wp[1] - (floor or 0.0)), float(wp[2]), float(conf[px, py]),
+                    float(abs(px - x0) + abs(py - y0))))
+    return out

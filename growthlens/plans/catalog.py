@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import norm_version, posture_of, scan_type_fields
+from growthlens.functions import columns as colfn
+from growthlens.functions.columns import norm_version, posture_of
 from growthlens.operators import catalog as cat
 from growthlens.operators import evaluation as ev
 from growthlens.sources import tables as t
@@ -111,7 +112,8 @@ def parse_artifact_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_type_fields(spark: SparkSession, root: str) -> DataFrame:
-    return t.read_table(spark, root, "scans").select("scan_id", "scan_type", *scan_type_fields(F.col("scan_type")))
+    """Posture, view, readable name and legacy flag of every scan's type code."""
+    return t.read_table(spark, root, "scans").select("scan_id", "scan_type", *colfn.scan_type_fields(F.col("scan_type")))
 
 
 def filter_supported_scans(spark: SparkSession, root: str, posture: str | None = None,

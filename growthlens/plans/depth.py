@@ -358,3 +358,134 @@ def triangulate_frames(spark: SparkSession, root: str) -> DataFrame:
     return _map(_kernel_frames(spark, root), _triangulate_kernel,
                 [("file_path", "string", pa.string()), ("n_vertices", "int", pa.int32()),
                  ("n_triangles", "int", pa.int32()), ("triangles", "array<int>", pa.list_(pa.int32()))])
+
+
+def _anonymize_kernel(row):
+    if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None:
+        return []
+    d = dk.grid(row["depth"], row["width"], row["height"])
+    out, n = dk.anonymize(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    return [{"file_path": row["file_path"], "width": row["width"], "height": row["height"], "n_blurred": n,
+             "depth": out.ravel()}]
+
+
+def anonymize_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames with the child's head blurred (box mean of depth within 0.3 m of the head top) for export."""
+    return _map(_kernel_frames(spark, root), _anonymize_kernel,
+                [("file_path", "string", pa.string()), ("width", "int", pa.int32()), ("height", "int", pa.int32()),
+                 ("n_blurred", "int", pa.int32()), ("depth", "array<double>", pa.list_(pa.float64()))])
+
+
+def _augment_kernel(copies: int, seed: int):
+    import zlib
+
+    def run(row):
+        d = dk.grid(row["depth"], row["width"], row["height"])
+        out = []
+        for c in range(copies):
+            rng = np.random.default_rng([seed, zlib.crc32(row["file_path"].encode()), c])
+            a, ops = dk.augment(d, rng)
+            out.append({"file_path": row["file_path"], "copy": c, "ops": ",".join(ops), "width": row["width"],
+                        "height": row["height"], "depth": a.ravel()})
+        return out
+    return run
+
+
+def augment_frames(spark: SparkSession, root: str, copies: int = 4, seed: int = 0) -> DataFrame:
+    """Seeded augmented copies of every frame; the same seed gives the same copies."""
+    return _map(_kernel_frames(spark, root), _augment_kernel(copies, seed),
+                [("file_path", "string", pa.string()), ("copy", "int", pa.int32()), ("ops", "string", pa.string()),
+                 ("width", "int", pa.int32()), ("height", "int", pa.int32()),
+                 ("depth", "array<double>", pa.list_(pa.float64()))])
+
+
+def _export_kernel(row):
+    if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None:
+        return []
+    import io
+    d = dk.grid(row["depth"], row["width"], row["height"])
+    info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    m = dk.pose_matrix(row["pose"])
+    s = dk.smooth(d)
+    p = dk.rigid_points(d, row["fx"], row["fy"], row["cx"], row["cy"], m)
+    n = dk.normals(dk.rigid_points(s, row["fx"], row["fy"], row["cx"], row["cy"], m), s > 0)
+    valid = d > 0
+    pts = p[valid]
+    pts[:, 1] -= info["floor"] or 0.0
+    buf = io.StringIO()
+    buf.write(f"# {row['file_path']}\n")
+    np.savetxt(buf, pts, fmt="v %.5f %.5f %.5f")
+    np.savetxt(buf, n[valid], fmt="vn %.5f %.5f %.5f")
+    return [{"file_path": row["file_path"], "kind": "points", "n_items": int(valid.sum()), "document": buf.getvalue()}]
+
+
+def export_frame_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """One OBJ document per frame (points with normals, floor at zero) and per skeleton (joints and bones)."""
+    from growthlens.operators.pose import JOINT_PAIRS
+    from growthlens.plans.pose import accepted_skeletons
+    frames = _map(_kernel_frames(spark, root), _export_kernel,
+                  [("file_path", "string", pa.string()), ("kind", "string", pa.string()),
+                   ("n_items", "int", pa.int32()), ("document", "string", pa.string())])
+    sk = accepted_skeletons(spark, root)
+    floor_y = F.array_min(F.transform("joints", lambda j: j["y"]))
+    verts = F.transform("joints", lambda j: F.format_string("v %.5f %.5f %.5f", j["x"], j["y"] - floor_y, j["z"]))
+    edges = F.array(*[F.lit(f"l {a + 1} {b + 1}") for a, b in JOINT_PAIRS])
+    skel = sk.select("file_path", F.lit("skeleton").alias("kind"), F.size("joints").alias("n_items"),
+                     F.concat_ws("\n", F.concat(verts, edges)).alias("document"))
+    return frames.unionByName(skel)
+
+
+def write_geometry(docs: DataFrame, path: str) -> None:
+    """Write the documents as text, one folder per kind; each task writes its own files."""
+    docs.select("kind", "document").write.mode("overwrite").partitionBy("kind").text(path)
+
+
+COLOUR_SIZE = (1920, 1080)
+
+
+def _lift_kernel(colour_w: int, colour_h: int):
+    def run(row):
+        if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None or row["kx"] is None:
+            return []
+        w, h = row["width"], row["height"]
+        d = dk.grid(row["depth"], w, h)
+        conf = dk.grid(row["confidence"], w, h)
+        info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+        # Keypoints are in colour-image pixels with y down; depth pixels have y up.
+        kx = np.asarray(row["kx"]) * w / colour_w
+        ky = (colour_h - np.asarray(row["ky"])) * h / colour_h
+        lifted = dk.lift_keypoints(d, conf, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"],
+                                   info["floor"], kx, ky)
+        out = []
+        for key, res in zip(row["keys"], lifted):
+            if res is None:
+                continue
+            px, py, x, y, z, c, dist = res
+            rid, person, joint = (int(v) for v in key.split(":"))
+            out.append({"file_path": row["file_path"], "result_id": rid, "person_index": person, "joint": joint,
+                        "px": px, "py": py, "x": x, "y": y, "z": z, "confidence": c, "distance_px": dist})
+        return out
+    return run
+
+
+def lift_joints(spark: SparkSession, root: str, colour_size=COLOUR_SIZE) -> DataFrame:
+    """3D joints: each 2D keypoint of a colour frame lifted onto the depth frame of the same scan and order."""
+    from growthlens.plans.pose import ingest_pose_results
+    kp = ingest_pose_results(spark, root).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    colour = t.colour_artifacts(spark, root).select(F.col("artifact_id"), "scan_id", "order_number")
+    frames = cp.accepted_frames(spark, root).join(t.artifacts(spark, root).select("artifact_id", "order_number"),
+                                                  "artifact_id")
+    depth = (frames.filter(F.col("order_number").isNotNull())
+             .groupBy("scan_id", "order_number").agg(F.min("file_path").alias("file_path")))
+    per_frame = (kp.join(colour, "artifact_id").join(depth, ["scan_id", "order_number"])
+                 .groupBy("file_path")
+                 .agg(F.collect_list(F.concat_ws(":", "result_id", "person_index", "joint")).alias("keys"),
+                      F.collect_list("x").alias("kx"), F.collect_list("y").alias("ky")))
+    rows = frames.select(*KERNEL_INPUT, "confidence").join(per_frame, "file_path")
+    fields = [("file_path", "string", pa.string()), ("result_id", "bigint", pa.int64()),
+              ("person_index", "int", pa.int32()), ("joint", "int", pa.int32()), ("px", "int", pa.int32()),
+              ("py", "int", pa.int32()), ("x", "double", pa.float64()), ("y", "double", pa.float64()),
+              ("z", "double", pa.float64()), ("confidence", "double", pa.float64()),
+              ("distance_px", "double", pa.float64())]
+    return _map(rows, _lift_kernel(*colour_size), fields,
+                arrays={"depth": np.float64, "confidence": np.float64, "kx": np.float64, "ky": np.float64})
