@@ -209,6 +209,11 @@ def filter_impact(spark: SparkSession, root: str, threshold: float = 0.9, model_
                     F.col("__after").isNull().alias("emptied"))
 
 
+def filter_impact_summary(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
+    """Totals of the posture-filter run of :func:`filter_impact`."""
+    return filter_impact_totals(filter_impact(spark, root, threshold))
+
+
 def filter_impact_totals(impact: DataFrame) -> DataFrame:
     """Totals of a filter run: scans, emptied scans, artifacts, dropped artifacts and drops per scan."""
     return impact.agg(F.count(F.lit(1)).alias("n_scans"), F.count_if("emptied").alias("n_emptied"),
