@@ -341,9 +341,13 @@ def orient_frames(spark: SparkSession, root: str) -> DataFrame:
     acw = F.transform(F.sequence(F.lit(0), n - 1),
                       lambda k: F.get(F.col("depth"), (w - 1 - (k % w)) * h + F.floor(k / w)))
     turned = standing | lying
-    return f.select("file_path", "scan_type",
-                    F.when(turned, h).otherwise(w).alias("width"), F.when(turned, w).otherwise(h).alias("height"),
-                    F.when(standing, cw).when(lying, acw).otherwise(F.col("depth")).alias("depth"))
+    # The turned array is computed before the size columns are renamed, so the
+    # lambdas read the original width and height.
+    out = f.select("file_path", "scan_type", "width", "height",
+                   F.when(standing, cw).when(lying, acw).otherwise(F.col("depth")).alias("__turned"))
+    return out.select("file_path", "scan_type",
+                      F.when(turned, h).otherwise(w).alias("width"), F.when(turned, w).otherwise(h).alias("height"),
+                      F.col("__turned").alias("depth"))
 
 
 def _triangulate_kernel(row):

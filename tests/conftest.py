@@ -35,3 +35,9 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="growthlens-out-")
+
+
+@pytest.fixture(scope="session")
+def mini():
+    from tests.minicatalog import write
+    return write(tempfile.mkdtemp(prefix="growthlens-mini-"))
