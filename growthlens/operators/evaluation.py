@@ -48,7 +48,8 @@ def labelled_predictions(results: DataFrame, artifacts: DataFrame, scans: DataFr
     ``results`` must already hold only valid values of the wanted models and
     ``artifacts`` must be de-duplicated.  Rows without truth are dropped.
     """
-    truth = same_day_truth(manual, required=(target,))
+    truth = same_day_truth(manual, required=(target,),
+                           columns=("measurement_id", target, "age_days", "measured_at"))
     arts = artifacts.select("artifact_id", "scan_id", "order_number", "format")
     return (results.select("result_id", "artifact_id", "model_id", F.col("float_value").alias("prediction"))
             .join(arts, "artifact_id")

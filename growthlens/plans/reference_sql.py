@@ -310,3 +310,189 @@ FROM long WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY column_name
 UNION ALL
 SELECT 'catalog', count(*), NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(DISTINCT person_id) FROM m
 """
+
+CLASSIFY_NUTRITION = f"""
+WITH z AS ({GROWTH_ZSCORES}),
+m AS (SELECT DISTINCT ON (measurement_id) measurement_id, muac FROM measurements WHERE type = 'manual'
+      ORDER BY measurement_id)
+SELECT z.measurement_id, z.person_id, z.z_wfa, z.z_lhfa, z.z_wfs, m.muac,
+  CASE WHEN z_wfa < -3 THEN 'severe' WHEN z_wfa < -2 THEN 'moderate' WHEN z_wfa IS NOT NULL THEN 'healthy' END
+    AS underweight,
+  CASE WHEN z_lhfa < -3 THEN 'severe' WHEN z_lhfa < -2 THEN 'moderate' WHEN z_lhfa IS NOT NULL THEN 'healthy' END
+    AS stunting,
+  CASE WHEN z_wfs < -3 OR muac < 11.5 THEN 'SAM' WHEN z_wfs < -2 OR muac < 12.5 THEN 'MAM'
+       WHEN z_wfs IS NOT NULL OR muac IS NOT NULL THEN 'healthy' END AS acute
+FROM z JOIN m USING (measurement_id)
+"""
+
+COMBINED_MODEL_REPORT = f"""
+SELECT 'height' AS target, model_id, scan_type, tolerance, n_groups, round_even(pct_within, 2) AS pct_within,
+       round_even(mae, 2) AS mae FROM ({HEIGHT_ACCURACY_AT_TOLERANCES}) h
+UNION ALL
+SELECT 'weight', model_id, scan_type, tolerance, n_groups, round_even(pct_within, 2), round_even(mae, 2)
+FROM ({WEIGHT_ACCURACY_AT_TOLERANCES}) w
+"""
+
+ENSEMBLE_UNCERTAINTY = f"""WITH {_BASE}, {_truth("height")},
+e AS (SELECT artifact_id, avg(float_value) AS prediction, stddev_pop(float_value) AS uncertainty
+      FROM artifact_results
+      WHERE model_id IN ('height_depth_a', 'height_depth_b', 'height_depth_c')
+        AND float_value IS NOT NULL AND NOT isnan(float_value)
+      GROUP BY artifact_id HAVING count(DISTINCT model_id) = 3),
+x AS (SELECT s.scan_type, e.uncertainty, abs(t.truth - e.prediction) AS abs_error
+      FROM e JOIN art a USING (artifact_id) JOIN scan s ON s.scan_id = a.scan_id
+      JOIN truth t ON t.person_id = s.person_id AND t.d = s.d)
+SELECT scan_type, count(*) AS n_artifacts, CASE WHEN isnan(corr(abs_error, uncertainty)) THEN NULL
+                                                ELSE corr(abs_error, uncertainty) END AS corr,
+       avg(uncertainty) AS mean_uncertainty,
+       100.0 * count(*) FILTER (WHERE uncertainty < 4 AND abs_error <= 1)
+             / nullif(count(*) FILTER (WHERE uncertainty < 4), 0) AS pct_within_1cm,
+       count(*) FILTER (WHERE uncertainty < 4) AS n_confident
+FROM x GROUP BY scan_type
+"""
+
+ENRICHED_COHORT = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, person_id, format FROM artifacts ORDER BY artifact_id)
+SELECT p.person_id, p.qr_code, a.artifact_id, a.format, r.result_id, r.float_value AS score
+FROM persons p LEFT JOIN a USING (person_id)
+LEFT JOIN artifact_results r ON r.artifact_id = a.artifact_id AND r.model_id = 'standing_laying_v2'
+WHERE p.data_category = 'Test'
+"""
+
+CONSISTENT_ARTIFACTS = f"""
+WITH bad AS ({INCONSISTENT_PERSONS}),
+a AS (SELECT DISTINCT ON (artifact_id) artifact_id, person_id, scan_id, format FROM artifacts ORDER BY artifact_id)
+SELECT a.* FROM a ANTI JOIN bad USING (person_id)
+"""
+
+CURATED_MEASUREMENTS = """
+WITH m AS (SELECT DISTINCT ON (measurement_id) * FROM measurements ORDER BY measurement_id)
+SELECT measurement_id, person_id, type, lower(trim(type)) AS type_norm, measured_at, age_days, height, weight, muac,
+       latitude, longitude, recorded_at
+FROM m
+WHERE height IS NOT NULL
+  AND (type <> 'manual' OR (height BETWEEN 40 AND 150 AND weight IS NOT NULL AND weight BETWEEN 5 AND 30))
+"""
+
+POSTURE_AGREEMENT = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, scan_id FROM artifacts ORDER BY artifact_id),
+x AS (SELECT r.result_id, r.artifact_id, s.scan_type, r.float_value AS score,
+             CASE CAST(floor(s.scan_type / 100) AS INTEGER) WHEN 1 THEN r.float_value
+                  WHEN 2 THEN 1 - r.float_value END AS agreement
+      FROM artifact_results r JOIN a USING (artifact_id) JOIN scans s ON s.scan_id = a.scan_id
+      WHERE r.model_id = 'standing_laying_v2' AND r.float_value IS NOT NULL AND NOT isnan(r.float_value))
+SELECT *, coalesce(agreement > 0.9, false) AS pass_090, coalesce(agreement > 0.98, false) AS pass_098 FROM x
+"""
+
+SAMPLE_PATHS = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts ORDER BY artifact_id)
+SELECT a.artifact_id,
+       'scans/' || p.qr_code || '/' || s.scan_type || '/pc_' || a.scan_id || '_'
+       || translate(strftime(a.captured_at, '%Y-%m-%d %H:%M:%S.%f'), ' :.', '---')
+       || '_' || s.scan_type || '_' || lpad(CAST(a.order_number AS VARCHAR), 3, '0') AS sample_path
+FROM a JOIN scans s USING (scan_id) JOIN persons p ON p.person_id = a.person_id
+WHERE a.format IN ('depth', 'application/zip') AND a.order_number IS NOT NULL
+"""
+
+SUPPORTED_SCAN_ARTIFACTS = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts ORDER BY artifact_id),
+s AS (SELECT scan_id, scan_type, trim(scan_version) AS v FROM scans
+      WHERE scan_version IS NOT NULL AND (NOT starts_with(trim(scan_version), 'v0.') OR starts_with(trim(scan_version), 'v0.9'))
+        AND (scan_type BETWEEN 100 AND 109 OR scan_type BETWEEN 200 AND 209))
+SELECT a.artifact_id, a.scan_id, s.scan_type, s.v AS scan_version, a.order_number
+FROM a JOIN s USING (scan_id) WHERE a.format IN ('depth', 'application/zip')
+"""
+
+HEIGHT_ERROR_BY_REGION = """
+WITH m AS (SELECT DISTINCT ON (measurement_id) * FROM measurements ORDER BY measurement_id),
+manual AS (SELECT person_id, height, longitude FROM m WHERE type = 'manual' AND longitude IS NOT NULL
+           AND height IS NOT NULL AND longitude > 67 AND longitude < 90),
+app AS (SELECT person_id, trim(type) AS app_type, height FROM m WHERE type <> 'manual' AND latitude IS NOT NULL
+        AND height IS NOT NULL),
+p AS (SELECT app.app_type, CASE WHEN manual.longitude < 75 THEN 'below_75' WHEN manual.longitude <= 79 THEN '75_to_79'
+                                ELSE 'above_79' END AS band, abs(manual.height - app.height) AS e
+      FROM manual JOIN app USING (person_id))
+SELECT app_type, band, count(*) AS n_pairs, avg(e) AS mean_error, quantile_cont(e, 0.5) AS median_error
+FROM p GROUP BY app_type, band
+"""
+
+VALUE_DISTRIBUTION = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, scan_id, person_id FROM artifacts ORDER BY artifact_id),
+x AS (SELECT a.artifact_id, a.scan_id, a.person_id, s.scan_type, s.scan_version, d.model, p.sex,
+             CAST(floor((CAST(s.started_at AS DATE) - p.birth_date) / 365) AS BIGINT) AS age_years
+      FROM a LEFT JOIN scans s USING (scan_id) LEFT JOIN persons p ON p.person_id = a.person_id
+      LEFT JOIN devices d ON d.device_id = s.device_id),
+long AS (SELECT artifact_id, scan_id, person_id, 'age_years' AS attribute, CAST(age_years AS VARCHAR) AS value FROM x
+         UNION ALL SELECT artifact_id, scan_id, person_id, 'sex', sex FROM x
+         UNION ALL SELECT artifact_id, scan_id, person_id, 'device', model FROM x
+         UNION ALL SELECT artifact_id, scan_id, person_id, 'version', scan_version FROM x
+         UNION ALL SELECT artifact_id, scan_id, person_id, 'scan_type', CAST(scan_type AS VARCHAR) FROM x)
+SELECT 'artifact' AS level, attribute, value, count(*) AS count FROM long GROUP BY attribute, value
+UNION ALL SELECT 'scan', attribute, value, count(DISTINCT scan_id) FROM long GROUP BY attribute, value
+UNION ALL SELECT 'person', attribute, value, count(DISTINCT person_id) FROM long GROUP BY attribute, value
+"""
+
+RGBD_TRAINING_PAIRS = f"""WITH {_BASE},
+truth AS (
+  SELECT * FROM (
+    SELECT person_id, CAST(measured_at AS DATE) AS d, height, weight, muac, age_days,
+           row_number() OVER (PARTITION BY person_id, CAST(measured_at AS DATE)
+                              ORDER BY measured_at, measurement_id) AS rn
+    FROM manual WHERE height IS NOT NULL AND weight IS NOT NULL) q
+  WHERE rn = 1 AND age_days BETWEEN 182.5 AND 1825),
+c AS (SELECT DISTINCT ON (scan_id, order_number) scan_id, order_number, artifact_id, file_path, captured_at
+      FROM art WHERE format IN ('rgb', 'image/jpeg') AND order_number IS NOT NULL
+      ORDER BY scan_id, order_number, artifact_id)
+SELECT a.artifact_id AS depth_artifact_id, c.artifact_id AS rgb_artifact_id, a.scan_id, s.person_id, s.scan_type,
+       a.order_number, a.file_path AS depth_path, c.file_path AS rgb_path, c.captured_at AS rgb_captured_at,
+       'rgbd' AS format, t.height, t.weight, t.muac, t.age_days
+FROM art a JOIN c USING (scan_id, order_number) JOIN scan s ON s.scan_id = a.scan_id
+JOIN truth t ON t.person_id = s.person_id AND t.d = s.d
+JOIN persons p ON p.person_id = s.person_id AND p.data_category = 'Train'
+WHERE a.format IN ('depth', 'application/zip')
+"""
+
+SYSTEMATIC_FRAME_SAMPLES = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts WHERE format IN ('depth', 'application/zip')
+           AND status = 204 ORDER BY artifact_id),
+g AS (SELECT a.artifact_id, a.person_id, s.scan_type, CAST(s.started_at AS DATE) AS scan_date,
+             row_number() OVER w - 1 AS pos, count(*) OVER (PARTITION BY a.person_id, s.scan_type,
+                                                                CAST(s.started_at AS DATE)) AS n
+      FROM a JOIN scans s USING (scan_id)
+      WINDOW w AS (PARTITION BY a.person_id, s.scan_type, CAST(s.started_at AS DATE)
+                   ORDER BY a.captured_at, a.order_number, a.artifact_id)),
+k AS (SELECT *, n // 5 AS skip FROM g WHERE n >= 5)
+SELECT person_id, scan_type, scan_date, list(artifact_id ORDER BY pos) AS artifact_ids
+FROM k WHERE pos >= skip // 2 AND (pos - skip // 2) % skip = 0 AND (pos - skip // 2) // skip < 5
+GROUP BY person_id, scan_type, scan_date
+"""
+
+STUNTING_CONFUSION = _pred("height", "height") + f""",
+sexed AS (SELECT pred.*, CASE WHEN lower(trim(p.sex)) IN ('f', 'female') THEN 'F'
+                              WHEN lower(trim(p.sex)) IN ('m', 'male') THEN 'M' END AS sex
+          FROM pred LEFT JOIN persons p USING (person_id)),
+z AS (SELECT x.model_id,
+             {_lms("x.truth", "a.l", "a.m", "a.s")} AS zt, {_lms("x.prediction", "b.l", "b.m", "b.s")} AS zp
+      FROM sexed x
+      JOIN growth_standards a ON a.chart = 'lhfa' AND a.sex = x.sex AND a.key = x.age_days
+      JOIN growth_standards b ON b.chart = 'lhfa' AND b.sex = x.sex AND b.key = x.age_days
+      WHERE x.age_days <= 1856 AND x.truth > 45 AND x.truth <= 120 AND x.prediction > 45 AND x.prediction <= 120),
+c AS (SELECT model_id,
+             CASE WHEN zt < -3 THEN 'severe' WHEN zt > -2 THEN 'healthy' ELSE 'moderate' END AS actual_class,
+             CASE WHEN zp < -3 THEN 'severe' WHEN zp > -2 THEN 'healthy' ELSE 'moderate' END AS predicted_class
+      FROM z WHERE zt IS NOT NULL AND zp IS NOT NULL),
+r AS (SELECT * FROM (VALUES ('healthy', 0), ('moderate', 1), ('severe', 2)) r(cls, rk)),
+cells AS (SELECT DISTINCT c.model_id, a.cls AS actual_class, b.cls AS predicted_class FROM c, r a, r b),
+tot AS (SELECT model_id, count(*) AS n,
+               count(*) FILTER (WHERE ra.rk = rp.rk) AS diag, count(*) FILTER (WHERE rp.rk < ra.rk) AS above,
+               count(*) FILTER (WHERE rp.rk > ra.rk) AS below
+        FROM c JOIN r ra ON ra.cls = c.actual_class JOIN r rp ON rp.cls = c.predicted_class GROUP BY model_id)
+SELECT cells.model_id, cells.actual_class, cells.predicted_class, count(c.model_id) AS count,
+       100.0 * any_value(tot.diag) / any_value(tot.n) AS pct_diagonal,
+       100.0 * any_value(tot.above) / any_value(tot.n) AS pct_above,
+       100.0 * any_value(tot.below) / any_value(tot.n) AS pct_below
+FROM cells JOIN tot USING (model_id)
+LEFT JOIN c ON c.model_id = cells.model_id AND c.actual_class = cells.actual_class
+          AND c.predicted_class = cells.predicted_class
+GROUP BY cells.model_id, cells.actual_class, cells.predicted_class
+"""

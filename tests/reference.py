@@ -21,7 +21,23 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _norm(v):
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return v.tolist()
+    return v
+
+
 def _same(a, b, tol: float) -> bool:
+    a, b = _norm(a), _norm(b)
+    if isinstance(a, list) or isinstance(b, list):
+        return list(a) == list(b)
+    import datetime as _dt
+    if isinstance(a, _dt.date) and isinstance(b, _dt.datetime) and not isinstance(a, _dt.datetime):
+        b = b.date()
+    if isinstance(b, _dt.date) and isinstance(a, _dt.datetime) and not isinstance(b, _dt.datetime):
+        a = a.date()
     na = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA or a is pd.NaT
     nb = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA or b is pd.NaT
     if na or nb:
@@ -46,8 +62,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, keys: list[str], tol: flo
     for i in range(len(g)):
         for c in cols:
             a, b = g.at[i, c], e.at[i, c]
-            if hasattr(a, "item"):
+            if hasattr(a, "item") and getattr(a, "ndim", 0) == 0:
                 a = a.item()
-            if hasattr(b, "item"):
+            if hasattr(b, "item") and getattr(b, "ndim", 0) == 0:
                 b = b.item()
             assert _same(a, b, tol), f"row {i} column {c}: {a!r} != {b!r} (keys {[g.at[i, k] for k in keys]})"
