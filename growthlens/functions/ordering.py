@@ -29,7 +29,8 @@ def unit_uniform(seed: int, *cols: Column | str) -> Column:
 
 
 def global_position(df: DataFrame, order: Sequence[str], partition: Sequence[str] = (),
-                    bits: int = 10, name: str = "position", total: str | None = None) -> DataFrame:
+                    bits: int = 10, name: str = "position", total: str | None = None,
+                    broadcast_offsets: bool | None = None) -> DataFrame:
     """Add ``name``: the zero-based position of each row in ``order`` within ``partition``.
 
     The first ``order`` column must be a uniformly distributed long (a seeded hash),
@@ -48,6 +49,9 @@ def global_position(df: DataFrame, order: Sequence[str], partition: Sequence[str
                             F.coalesce(F.sum("__n").over(cum), F.lit(0)).alias("__offset"), *extra)
     inner = Window.partitionBy(*partition, "__bucket").orderBy(*[F.col(c) for c in order])
     numbered = with_bucket.withColumn("__rn", F.row_number().over(inner))
-    return (numbered.join(F.broadcast(offsets), [*partition, "__bucket"])
+    if broadcast_offsets is None:
+        broadcast_offsets = not partition
+    offsets = F.broadcast(offsets) if broadcast_offsets else offsets
+    return (numbered.join(offsets, [*partition, "__bucket"])
             .withColumn(name, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
             .drop("__bucket", "__rn", "__offset"))

@@ -496,3 +496,78 @@ LEFT JOIN c ON c.model_id = cells.model_id AND c.actual_class = cells.actual_cla
           AND c.predicted_class = cells.predicted_class
 GROUP BY cells.model_id, cells.actual_class, cells.predicted_class
 """
+
+_SKELETON_FILES = """
+f AS (SELECT DISTINCT file_path, content FROM skeletons),
+l AS (SELECT file_path, list_filter(string_split(content, chr(10)), lambda x: starts_with(x, 'v')) AS lines FROM f),
+tk AS (SELECT file_path, len(lines) AS n, list_transform(lines, lambda x: string_split(trim(x), ' ')) AS toks FROM l),
+ok AS (SELECT file_path, toks FROM tk
+       WHERE n = 17 AND list_aggregate(list_transform(toks, lambda t: len(t) = 8 AND t[1] = 'v' AND t[5] = ''
+             AND t[6] = '#' AND TRY_CAST(t[2] AS DOUBLE) IS NOT NULL AND TRY_CAST(t[3] AS DOUBLE) IS NOT NULL
+             AND TRY_CAST(t[4] AS DOUBLE) IS NOT NULL AND TRY_CAST(t[7] AS DOUBLE) IS NOT NULL
+             AND TRY_CAST(t[8] AS DOUBLE) IS NOT NULL), 'bool_and')),
+joints AS (
+  SELECT CAST(regexp_extract(file_path, '([^/]+)\\.[^./]*$', 1) AS BIGINT) AS artifact_id,
+         CAST(string_split(file_path, '/')[-2] AS BIGINT) AS scan_id,
+         CAST(unnest(range(17)) AS INTEGER) AS joint, unnest(toks) AS t
+  FROM ok),
+jv AS (SELECT artifact_id, scan_id, joint, CAST(t[2] AS DOUBLE) AS x, CAST(t[3] AS DOUBLE) AS y,
+              CAST(t[4] AS DOUBLE) AS z, CAST(t[7] AS DOUBLE) AS confidence, CAST(t[8] AS DOUBLE) AS distance_px
+       FROM joints)
+"""
+
+SKELETON_JOINTS = f"""WITH {_SKELETON_FILES}
+SELECT * FROM jv
+"""
+
+
+def _joint(i: int, axis: str) -> str:
+    return f"max({axis}) FILTER (WHERE joint = {i})"
+
+
+def _dist(a: int, b: int) -> str:
+    return (f"sqrt(pow({_joint(b, 'x')} - {_joint(a, 'x')}, 2) + pow({_joint(b, 'y')} - {_joint(a, 'y')}, 2)"
+            f" + pow({_joint(b, 'z')} - {_joint(a, 'z')}, 2))")
+
+
+POSE_HEIGHTS = f"""WITH {_SKELETON_FILES},
+c AS (SELECT artifact_id,
+             greatest({_dist(1, 11)} + {_dist(11, 13)} + {_dist(13, 15)},
+                      {_dist(2, 12)} + {_dist(12, 14)} + {_dist(14, 16)}) AS length,
+             ({_joint(1, 'y')} + {_joint(2, 'y')}) / 2 AS eyes, {_joint(0, 'y')} AS nose
+      FROM jv GROUP BY artifact_id),
+s AS (SELECT artifact_id, length, CASE WHEN length <> 0 THEN eyes / length END AS standing_confidence, nose FROM c)
+SELECT artifact_id, length, standing_confidence, standing_confidence > 0.5 AS standing,
+       CASE WHEN standing_confidence > 0.5 THEN nose * 100 + 10.7 ELSE length * 100 + 11.35 END AS height
+FROM s
+"""
+
+_JOINT_NAMES = ("nose", "left_eye", "right_eye", "left_ear", "right_ear", "left_shoulder", "right_shoulder",
+                "left_elbow", "right_elbow", "left_wrist", "right_wrist", "left_hip", "right_hip", "left_knee",
+                "right_knee", "left_ankle", "right_ankle")
+
+JOINT_SCORES_WIDE = """
+SELECT result_id, artifact_id, """ + ",\n       ".join(
+    f"coalesce(CASE WHEN json_valid(json_value) THEN "
+    f"TRY_CAST(json_extract(json_value, '$.pose_result[0].key_points_prob[{i}].{j}.score') AS DOUBLE) END, 0) "
+    f"AS score_{j}" for i, j in enumerate(_JOINT_NAMES)) + """
+FROM artifact_results WHERE model_id = 'pose_hr_v1'
+"""
+
+POSE_PERSON_BOXES = """
+WITH d AS (SELECT result_id, json_value FROM artifact_results
+           WHERE model_id = 'pose_hr_v1' AND json_valid(json_value)
+             AND json_extract(json_value, '$.pose_result') IS NOT NULL),
+p AS (SELECT result_id, CAST(i AS INTEGER) AS person_index,
+             json_extract(json_value, '$.pose_result[' || i || ']') AS person
+      FROM d, range(CAST(json_array_length(json_value, '$.pose_result') AS BIGINT)) r(i)),
+b AS (SELECT result_id, person_index, CAST(person ->> '$.bbox_confidence_score' AS DOUBLE) AS bbox_confidence,
+             CAST(person ->> '$.bbox_coordinates[0][0]' AS DOUBLE) AS x1, CAST(person ->> '$.bbox_coordinates[0][1]' AS DOUBLE) AS y1,
+             CAST(person ->> '$.bbox_coordinates[1][0]' AS DOUBLE) AS x2, CAST(person ->> '$.bbox_coordinates[1][1]' AS DOUBLE) AS y2
+      FROM p),
+g AS (SELECT *, x2 - x1 AS w, y2 - y1 AS h FROM b WHERE bbox_confidence > 0.9)
+SELECT result_id, person_index, x1 + w / 2 AS center_x, y1 + h / 2 AS center_y,
+       1.25 * CASE WHEN w < 0.75 * h THEN h * 0.75 ELSE w END / 200 AS scale_x,
+       1.25 * CASE WHEN w > 0.75 * h THEN w / 0.75 ELSE h END / 200 AS scale_y, bbox_confidence
+FROM g
+"""

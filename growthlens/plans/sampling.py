@@ -134,14 +134,13 @@ def draw_training_samples(spark: SparkSession, root: str, size: int = 1000, sequ
          .select("measurement_id", "person_id", "measured_at"))
     pairs = cat.within_interval(depth, m, "person_id", "captured_at", "measured_at", max_hours * 3600) \
         .select("measurement_id", "person_id", "artifact_id")
-    arts = pairs.select("measurement_id", "artifact_id",
-                        (F.row_number().over(Window.partitionBy("measurement_id").orderBy("artifact_id")) - 1)
-                        .alias("a_idx"),
-                        F.count(F.lit(1)).over(Window.partitionBy("measurement_id")).alias("n_arts"))
-    meas = pairs.select("person_id", "measurement_id").distinct()
-    meas = meas.select("person_id", "measurement_id",
-                       (F.row_number().over(Window.partitionBy("person_id").orderBy("measurement_id")) - 1).alias("m_idx"),
-                       F.count(F.lit(1)).over(Window.partitionBy("person_id")).alias("n_meas"))
+    # Dense indexes of a measurement's frames and of a child's measurements, numbered per
+    # hash bucket so a child with very many rows is spread over many tasks.
+    arts = global_position(pairs.withColumn("__h", seeded_hash(seed, "artifact_id")), ["__h", "artifact_id"],
+                           partition=["measurement_id"], bits=6, name="a_idx", total="n_arts")
+    meas = pairs.select("person_id", "measurement_id").distinct().withColumn("__h", seeded_hash(seed, "measurement_id"))
+    meas = global_position(meas, ["__h", "measurement_id"], partition=["person_id"], bits=6, name="m_idx",
+                           total="n_meas")
     persons = meas.select("person_id").distinct().withColumn("__h", seeded_hash(seed, "person_id"))
     persons = global_position(persons, ["__h", "person_id"], name="p_idx", total="n_persons").drop("__h")
     n_persons = persons.select(F.max("n_persons")).scalar()

@@ -24,10 +24,12 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (frame decoding and kernels) pickle
     functions of this package by reference; the workers import it from a zip
-    that Spark distributes with the job, as ``--py-files`` would.
+    that Spark distributes with the job, as ``--py-files`` would.  The zip is
+    written below the shared checkpoint folder, named by its content hash.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -37,12 +39,23 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg = os.path.dirname(os.path.abspath(growthlens.__file__))
     base = os.path.dirname(pkg)
-    out = os.path.join(tempfile.mkdtemp(prefix="growthlens-pyfiles-"), "growthlens.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
-        for dirpath, _, files in os.walk(pkg):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in sorted(os.walk(pkg)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
-                    z.write(full, os.path.relpath(full, base))
-    sc.addPyFile(out)
+                    info = zipfile.ZipInfo(os.path.relpath(full, base), date_time=(2020, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        z.writestr(info, fh.read())
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/pyfiles/growthlens-{digest}.zip")
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(path.toString())
     sc._growthlens_shipped = True
