@@ -144,20 +144,33 @@ def limit_children(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def height_error_by_region(spark: SparkSession, root: str, lon_bounds=(67.0, 90.0), splits=(75.0, 79.0)) -> DataFrame:
-    """Manual against app heights per app version and longitude band of the manual measure."""
+    """Manual against app heights per app version and longitude band of the manual measure.
+
+    Every manual measure of a child is paired with every app measure of that
+    child.  Instead of forming those row pairs, each side is first reduced to its
+    distinct heights with counts per child, and distinct values are paired with
+    the product of their counts as a weight.  The number of value pairs of a child
+    is bounded by the number of distinct heights, not by its number of rows; the
+    count, mean and exact median (``percentile`` with frequencies) are the same
+    as over all row pairs.
+    """
     m = t.measurements(spark, root).filter(F.col("height").isNotNull())
-    manual = (m.filter((F.col("type") == "manual") & F.col("longitude").isNotNull())
-              .filter((F.col("longitude") > lon_bounds[0]) & (F.col("longitude") < lon_bounds[1]))
-              .select("person_id", F.col("height").alias("manual_height"), "longitude"))
-    app = (m.filter((F.col("type") != "manual") & F.col("latitude").isNotNull())
-           .select("person_id", F.trim("type").alias("app_type"), F.col("height").alias("app_height")))
     lo, hi = splits
     band = (F.when(F.col("longitude") < lo, F.lit("below_75")).when(F.col("longitude") <= hi, F.lit("75_to_79"))
             .otherwise(F.lit("above_79")))
-    pairs = manual.join(app, "person_id").select("app_type", band.alias("band"),
-                                                 F.abs(F.col("manual_height") - F.col("app_height")).alias("e"))
-    return pairs.groupBy("app_type", "band").agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("e").alias("mean_error"),
-                                                 F.median("e").alias("median_error"))
+    manual = (m.filter((F.col("type") == "manual") & F.col("longitude").isNotNull())
+              .filter((F.col("longitude") > lon_bounds[0]) & (F.col("longitude") < lon_bounds[1]))
+              .groupBy("person_id", band.alias("band"), F.col("height").alias("manual_height"))
+              .agg(F.count(F.lit(1)).alias("__cm")))
+    app = (m.filter((F.col("type") != "manual") & F.col("latitude").isNotNull())
+           .groupBy("person_id", F.trim("type").alias("app_type"), F.col("height").alias("app_height"))
+           .agg(F.count(F.lit(1)).alias("__ca")))
+    pairs = manual.join(app, "person_id").select(
+        "app_type", "band", F.abs(F.col("manual_height") - F.col("app_height")).alias("e"),
+        (F.col("__cm") * F.col("__ca")).alias("w"))
+    return pairs.groupBy("app_type", "band").agg(
+        F.sum("w").alias("n_pairs"), (F.sum(F.col("e") * F.col("w")) / F.sum("w")).alias("mean_error"),
+        F.percentile("e", 0.5, F.col("w")).alias("median_error"))
 
 
 JOINTS = ("nose", "left_eye", "right_eye", "left_ear", "right_ear", "left_shoulder", "right_shoulder",
