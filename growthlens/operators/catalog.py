@@ -80,3 +80,32 @@ def sample_path(qr: Column, scan_type: Column, scan_id: Column, captured_at: Col
     return F.concat(F.lit("scans/"), qr, F.lit("/"), scan_type.cast("string"), F.lit("/pc_"),
                     scan_id.cast("string"), F.lit("_"), time_text, F.lit("_"), scan_type.cast("string"),
                     F.lit("_"), F.lpad(order.cast("string"), 3, "0"))
+
+
+def pair_by_name(files: DataFrame, path: str = "file_path") -> DataFrame:
+    """Pair ``depth_<stem>.depth`` with ``rgb_<stem>.jpg`` files of the same folder (equi-join on folder and stem)."""
+    folder = F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
+    name = F.element_at(F.split(F.col(path), "/"), -1)
+    kind = F.regexp_extract(name, r"^([a-z]+)_", 1)
+    stem = F.regexp_extract(name, r"^[a-z]+_(.*)\.[^.]*$", 1)
+    f = files.select(F.col(path).alias("__p"), folder.alias("folder"), kind.alias("kind"), stem.alias("stem"))
+    d = f.filter(F.col("kind") == "depth").select("folder", "stem", F.col("__p").alias("depth_path"))
+    c = f.filter(F.col("kind") == "rgb").select("folder", "stem", F.col("__p").alias("rgb_path"))
+    return d.join(c, ["folder", "stem"])
+
+
+def time_fields(df: DataFrame, epoch_ms: str | None = None, image_name: str | None = None,
+                time_col: str | None = None, age_col: str | None = None) -> DataFrame:
+    """Add time fields: a timestamp from epoch milliseconds, device seconds parsed from an image
+    name (``..._<seconds>.<ext>``), a calendar date, and whole years of age (age_days // 365)."""
+    out = df
+    if epoch_ms:
+        out = out.withColumn("epoch_time", F.timestamp_millis(F.col(epoch_ms).cast("long")))
+    if image_name:
+        out = out.withColumn("device_seconds",
+                             F.regexp_extract(F.col(image_name), r"_([0-9]+(?:\.[0-9]+)?)\.[^._]+$", 1).try_cast("double"))
+    if time_col:
+        out = out.withColumn("calendar_date", F.to_date(F.col(time_col)))
+    if age_col:
+        out = out.withColumn("age_years", F.floor(F.col(age_col) / 365).cast("int"))
+    return out

@@ -43,3 +43,33 @@ def binary_report(scored: DataFrame, cut: float = 0.5, actual: str = "actual", s
     out = counts.select("tp", "fp", "tn", "fn", r(tp + tn, tp + tn + fp + fn).alias("accuracy"),
                         prec.alias("precision"), rec.alias("recall"), r(2 * tp, 2 * tp + fp + fn).alias("f1"))
     return out.withColumn("auc", auc(scored, actual, score).select("auc").scalar())
+
+
+def score_artifacts(df: DataFrame, input_col: str, model_factories: dict, batch_size: int = 512,
+                    output_col: str = "predicted", input_shape: list[int] | None = None) -> DataFrame:
+    """Batch inference with caller-supplied models: one row per input row and model.
+
+    Each factory returns a function from a NumPy batch of inputs to a NumPy batch
+    of predictions; it is built once per Python worker and fed Arrow batches by
+    ``predict_batch_udf``.  Array inputs need their ``input_shape`` (e.g. ``[46]``).
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+    out = None
+    for model_id, factory in model_factories.items():
+        udf = predict_batch_udf(factory, return_type=DoubleType(), batch_size=batch_size,
+                                input_tensor_shapes=[input_shape] if input_shape else None)
+        scored = df.select("*", F.lit(model_id).alias("model_id"), udf(F.col(input_col)).alias(output_col))
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def reconstruction_scores(samples: DataFrame, inputs: str = "values", logits: str = "logits",
+                          by: tuple = ("dataset",)) -> DataFrame:
+    """Anomaly score per sample: summed sigmoid cross-entropy of the input against reconstruction logits,
+    and its mean per group.  Uses the stable form max(z, 0) - z x + log(1 + exp(-|z|))."""
+    ce = F.aggregate(F.zip_with(F.col(logits), F.col(inputs),
+                                lambda z, x: F.greatest(z, F.lit(0.0)) - z * x + F.log1p(F.exp(-F.abs(z)))),
+                     F.lit(0.0), lambda acc, v: acc + v)
+    per = samples.withColumn("anomaly_score", ce)
+    return per.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("anomaly_score").alias("mean_anomaly_score"))

@@ -232,3 +232,35 @@ def filter_impact_totals(impact: DataFrame) -> DataFrame:
     return impact.agg(F.count(F.lit(1)).alias("n_scans"), F.count_if("emptied").alias("n_emptied"),
                       F.sum("n_artifacts").alias("n_artifacts"), F.sum("n_dropped").alias("n_dropped"),
                       (F.sum("n_dropped") / F.count(F.lit(1))).alias("dropped_per_scan"))
+
+
+def artifact_catalog(spark: SparkSession, root: str, category: str | None = "Train", device_model: str | None = None,
+                     kind: str = "depth") -> DataFrame:
+    """The labelled artifact catalog: artifacts with scan, child, device and same-day manual labels.
+
+    ``kind='depth'`` keeps depth captures; ``kind='rgbd'`` keeps frames with an
+    order number (pairable with colour frames); ``category`` and ``device_model``
+    filter by the child's Train/Test group and the phone model.  Labels are the
+    earliest manual measurement of the child on the scan's date.
+    """
+    arts = t.artifacts(spark, root)
+    if kind == "depth":
+        arts = arts.filter(F.col("format").isin(*t.DEPTH_FORMATS))
+    elif kind == "rgbd":
+        arts = arts.filter(F.col("order_number").isNotNull())
+    scans = (t.read_table(spark, root, "scans")
+             .select("scan_id", F.col("person_id").alias("scan_person_id"), "scan_type", "scan_version", "device_id",
+                     F.to_date("started_at").alias("scan_date")))
+    persons = t.read_table(spark, root, "persons").select(F.col("person_id").alias("scan_person_id"), "qr_code", "sex",
+                                                         "data_category")
+    if category is not None:
+        persons = persons.filter(F.col("data_category") == category)
+    devices = F.broadcast(t.read_table(spark, root, "devices").select("device_id", F.trim("model").alias("device_model")))
+    truth = ev.same_day_truth(t.manual_measurements(spark, root), required=())
+    out = (arts.join(scans, "scan_id").join(persons, "scan_person_id").join(devices, "device_id", "left")
+           .join(truth.withColumnRenamed("person_id", "scan_person_id"), ["scan_person_id", "scan_date"]))
+    if device_model is not None:
+        out = out.filter(F.col("device_model") == device_model)
+    return out.select("artifact_id", "scan_id", F.col("scan_person_id").alias("person_id"), "scan_type",
+                      "scan_version", "order_number", "format", "file_path", "captured_at", "device_model",
+                      "age_days", "sex", "height", "weight", "muac", "tag", "qr_code", "data_category")
