@@ -571,3 +571,206 @@ SELECT result_id, person_index, x1 + w / 2 AS center_x, y1 + h / 2 AS center_y,
        1.25 * CASE WHEN w > 0.75 * h THEN w / 0.75 ELSE h END / 200 AS scale_y, bbox_confidence
 FROM g
 """
+
+SLIDING_FRAME_SAMPLES = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts WHERE format IN ('depth', 'application/zip')
+           AND status = 204 AND order_number IS NOT NULL ORDER BY artifact_id),
+g AS (SELECT a.artifact_id, a.person_id, s.scan_type, CAST(s.started_at AS DATE) AS scan_date,
+             row_number() OVER w - 1 AS pos,
+             list(a.artifact_id) OVER (w ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ids
+      FROM a JOIN scans s USING (scan_id)
+      WINDOW w AS (PARTITION BY a.person_id, s.scan_type, CAST(s.started_at AS DATE)
+                   ORDER BY a.captured_at, a.order_number, a.artifact_id))
+SELECT person_id, scan_type, scan_date, CAST(pos AS INTEGER) AS start, ids AS artifact_ids FROM g WHERE len(ids) = 5
+"""
+
+_POSE_DOCS = """
+d AS (SELECT result_id, artifact_id, json_value,
+             CAST(json_extract(json_value, '$.no_of_body_pose_detected') AS INTEGER) AS n_persons
+      FROM artifact_results WHERE model_id = 'pose_hr_v1' AND json_valid(json_value)
+        AND json_extract(json_value, '$.pose_result') IS NOT NULL),
+people AS (SELECT result_id, artifact_id, n_persons, CAST(i AS INTEGER) AS person_index,
+                  json_extract(json_value, '$.pose_result[' || i || ']') AS person
+           FROM d, range(CAST(json_array_length(json_value, '$.pose_result') AS BIGINT)) r(i))
+"""
+
+POSE_KEYPOINT_ROWS = f"""WITH {_POSE_DOCS},
+j AS (SELECT p.*, CAST(k AS INTEGER) AS joint,
+             json_extract(person, '$.key_points_coordinate[' || k || ']') AS c,
+             json_extract(person, '$.key_points_prob[' || k || ']') AS s
+      FROM people p, range(CAST(json_array_length(person, '$.key_points_coordinate') AS BIGINT)) r(k))
+SELECT result_id, artifact_id, person_index, joint, json_keys(c)[1] AS joint_name,
+       CAST(json_extract(c, '$.' || json_keys(c)[1] || '.x') AS DOUBLE) AS x,
+       CAST(json_extract(c, '$.' || json_keys(c)[1] || '.y') AS DOUBLE) AS y,
+       CAST(json_extract(s, '$.' || json_keys(s)[1] || '.score') AS DOUBLE) AS score,
+       CAST(json_extract(person, '$.body_pose_score') AS DOUBLE) AS body_pose_score,
+       CAST(json_extract(person, '$.bbox_confidence_score') AS DOUBLE) AS bbox_confidence, n_persons
+FROM j
+"""
+
+_PAIRS = ((15, 13), (13, 11), (16, 14), (14, 12), (11, 12), (5, 11), (6, 12), (5, 6), (5, 7), (6, 8), (7, 9),
+          (8, 10), (1, 2), (0, 1), (0, 2), (1, 3), (2, 4), (3, 5), (4, 6))
+_PAIR_VALUES = ", ".join(f"({i}, '{a}-{b}', {a}, {b})" for i, (a, b) in enumerate(_PAIRS))
+
+POSE_SUMMARIES = f"""WITH kp AS ({POSE_KEYPOINT_ROWS}),
+pairs AS (SELECT * FROM (VALUES {_PAIR_VALUES}) p(i, pair, a, b)),
+per AS (SELECT result_id, person_index, any_value(artifact_id) AS artifact_id, any_value(n_persons) AS n_persons,
+               avg(score) AS mean_score FROM kp GROUP BY result_id, person_index),
+hits AS (SELECT k1.result_id, k1.person_index, pairs.i, pairs.pair, (k1.score > 0.1 AND k2.score > 0.1) AS found
+         FROM pairs JOIN kp k1 ON k1.joint = pairs.a JOIN kp k2 ON k2.joint = pairs.b
+           AND k2.result_id = k1.result_id AND k2.person_index = k1.person_index)
+SELECT per.result_id, per.person_index, per.artifact_id, per.n_persons, per.mean_score,
+       CAST(count(*) FILTER (WHERE found) AS INTEGER) AS n_pairs_found,
+       coalesce(list(pair ORDER BY i) FILTER (WHERE NOT found), []) AS missing_pairs
+FROM per JOIN hits USING (result_id, person_index)
+GROUP BY per.result_id, per.person_index, per.artifact_id, per.n_persons, per.mean_score
+"""
+
+MISSING_KEYPOINT_REPORT = f"""WITH {_POSE_DOCS},
+pairs AS (SELECT * FROM (VALUES {_PAIR_VALUES}) p(i, pair, a, b)),
+img AS (SELECT result_id, json_extract(json_value, '$.pose_result[0]') AS p0 FROM d),
+sc AS (SELECT img.result_id, pairs.pair,
+              coalesce(TRY_CAST(json_extract(json_extract(p0, '$.key_points_prob[' || pairs.a || ']'),
+                         '$.*.score')[1] AS DOUBLE) > 0.1
+                       AND TRY_CAST(json_extract(json_extract(p0, '$.key_points_prob[' || pairs.b || ']'),
+                         '$.*.score')[1] AS DOUBLE) > 0.1, false) AS found
+       FROM img, pairs),
+m AS (SELECT pair, count(*) FILTER (WHERE NOT found) AS misses FROM sc GROUP BY pair),
+tot AS (SELECT (SELECT count(*) FROM img) AS images,
+               (SELECT count(DISTINCT result_id) FROM sc WHERE NOT found) AS images_with_missing,
+               (SELECT sum(misses) FROM m) AS total_misses,
+               (SELECT max(misses) FROM m WHERE misses > 0) AS mx, (SELECT min(misses) FROM m WHERE misses > 0) AS mn,
+               (SELECT avg(misses) FROM m WHERE misses > 0) AS mean_nonzero,
+               (SELECT stddev_samp(misses) FROM m WHERE misses > 0) AS stddev_nonzero)
+SELECT pair, misses, coalesce(misses = mx, false) AS is_most, coalesce(misses = mn, false) AS is_least,
+       total_misses, images, images_with_missing, 100.0 * images_with_missing / images AS pct_images_with_missing,
+       mean_nonzero, stddev_nonzero
+FROM m, tot
+"""
+
+BONE_FEATURES = f"""WITH {_SKELETON_FILES},
+w AS (SELECT artifact_id, list(x ORDER BY joint) AS xs, list(y ORDER BY joint) AS ys, list(z ORDER BY joint) AS zs
+      FROM jv GROUP BY artifact_id)
+SELECT artifact_id, [""" + ", ".join(
+    f"xs[{b + 1}] - xs[{a + 1}], ys[{b + 1}] - ys[{a + 1}], zs[{b + 1}] - zs[{a + 1}], "
+    f"sqrt(pow(xs[{b + 1}] - xs[{a + 1}], 2) + pow(ys[{b + 1}] - ys[{a + 1}], 2) + pow(zs[{b + 1}] - zs[{a + 1}], 2))"
+    for a, b in ((14, 16), (13, 15), (12, 14), (11, 13), (6, 12), (5, 11), (5, 6), (0, 5), (0, 6), (0, 2), (0, 1))) + ", " + \
+    " + ".join(f"sqrt(pow(xs[{b + 1}] - xs[{a + 1}], 2) + pow(ys[{b + 1}] - ys[{a + 1}], 2) + pow(zs[{b + 1}] - zs[{a + 1}], 2))"
+               for a, b in ((5, 11), (11, 13), (13, 15))) + ", " + \
+    " + ".join(f"sqrt(pow(xs[{b + 1}] - xs[{a + 1}], 2) + pow(ys[{b + 1}] - ys[{a + 1}], 2) + pow(zs[{b + 1}] - zs[{a + 1}], 2))"
+               for a, b in ((6, 12), (12, 14), (14, 16))) + """] AS features
+FROM w
+"""
+
+POSTURE_BY_SCAN = f"""WITH h AS ({POSE_HEIGHTS}),
+s AS (SELECT DISTINCT CAST(regexp_extract(file_path, '([^/]+)\\.[^./]*$', 1) AS BIGINT) AS artifact_id,
+             CAST(string_split(file_path, '/')[-2] AS BIGINT) AS scan_id FROM skeletons)
+SELECT scan_id, count(*) AS n_frames, avg(standing_confidence) AS mean_standing_confidence,
+       avg(standing_confidence) > 0.5 AS standing
+FROM h JOIN s USING (artifact_id)
+WHERE length <> 0 AND standing_confidence IS NOT NULL AND NOT isnan(standing_confidence)
+  AND NOT isinf(standing_confidence)
+GROUP BY scan_id
+"""
+
+SCAN_POSE_HEIGHT_SUMMARY = f"""WITH {_BASE}, {_truth("height")},
+h AS ({POSE_HEIGHTS}),
+s AS (SELECT DISTINCT CAST(regexp_extract(file_path, '([^/]+)\\.[^./]*$', 1) AS BIGINT) AS artifact_id,
+             CAST(string_split(file_path, '/')[-2] AS BIGINT) AS scan_id FROM skeletons),
+v AS (SELECT s.scan_id, h.height FROM h JOIN s USING (artifact_id)
+      WHERE h.height IS NOT NULL AND NOT isnan(h.height) AND NOT isinf(h.height) AND h.height BETWEEN 45 AND 130),
+g AS (SELECT scan_id, count(*) AS n_frames, median(height) AS median_height, max(height) - min(height) AS spread
+      FROM v GROUP BY scan_id)
+SELECT g.scan_id, g.n_frames, g.median_height, g.spread, t.truth, abs(t.truth - g.median_height) AS error
+FROM g LEFT JOIN scan USING (scan_id) LEFT JOIN truth t ON t.person_id = scan.person_id AND t.d = scan.d
+"""
+
+_SCAN_TOL = (0.2, 0.4, 0.6, 1.0, 1.2, 1.4, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0)
+
+SCAN_ACCURACY_BY_VIEW = f"""WITH x AS ({SCAN_POSE_HEIGHT_SUMMARY}),
+v AS (SELECT x.error, s.scan_type % 100 AS view FROM x JOIN scans s USING (scan_id) WHERE x.error IS NOT NULL),
+both_ AS (SELECT view, error FROM v UNION ALL SELECT NULL, error FROM v)
+SELECT view, tolerance, count(*) AS n_scans,
+       100.0 * count(*) FILTER (WHERE error <= tolerance) / count(*) AS pct_within, avg(error) AS mean_error
+FROM both_ CROSS JOIN {_tolerances(_SCAN_TOL)}
+GROUP BY view, tolerance
+"""
+
+MEDICAL_KPIS = f"""WITH {_BASE},
+truth AS (SELECT * FROM (SELECT m.*, CAST(measured_at AS DATE) AS d,
+                                row_number() OVER (PARTITION BY person_id, CAST(measured_at AS DATE)
+                                                   ORDER BY measured_at, measurement_id) AS rn FROM manual m) q
+          WHERE rn = 1),
+means AS (SELECT a.scan_id,
+                 avg(r.float_value) FILTER (WHERE r.model_id = 'height_depth_a') AS sh,
+                 avg(r.float_value) FILTER (WHERE r.model_id = 'weight_depth_a') AS sw
+          FROM artifact_results r JOIN art a USING (artifact_id)
+          WHERE r.model_id IN ('height_depth_a', 'weight_depth_a') AND r.float_value IS NOT NULL
+            AND NOT isnan(r.float_value)
+          GROUP BY a.scan_id),
+x AS (SELECT t.age_days, t.height AS mh, t.weight AS mw, means.sh, means.sw,
+             CASE WHEN lower(trim(p.sex)) IN ('f', 'female') THEN 'F' WHEN lower(trim(p.sex)) IN ('m', 'male') THEN 'M' END AS sex
+      FROM means JOIN scan s USING (scan_id) JOIN truth t ON t.person_id = s.person_id AND t.d = s.d
+      LEFT JOIN persons p ON p.person_id = s.person_id),
+c AS (SELECT *,
+        CASE WHEN mh BETWEEN 45 AND 120 THEN CASE WHEN age_days <= 731 AND mh > 110 THEN 'wfh' WHEN age_days <= 731 THEN 'wfl'
+             WHEN age_days > 731 AND mh < 65 THEN 'wfl' WHEN age_days > 731 THEN 'wfh' END END AS cm,
+        CASE WHEN sh BETWEEN 45 AND 120 THEN CASE WHEN age_days <= 731 AND sh > 110 THEN 'wfh' WHEN age_days <= 731 THEN 'wfl'
+             WHEN age_days > 731 AND sh < 65 THEN 'wfl' WHEN age_days > 731 THEN 'wfh' END END AS cs
+      FROM x),
+z AS (SELECT {_lms("c.mw", "a.l", "a.m", "a.s")} AS zm, {_lms("c.sw", "b.l", "b.m", "b.s")} AS zs
+      FROM c JOIN growth_standards a ON a.chart = c.cm AND a.sex = c.sex AND a.key = CAST(round(round_even(c.mh, 1) * 10) AS INTEGER)
+             JOIN growth_standards b ON b.chart = c.cs AND b.sex = c.sex AND b.key = CAST(round(round_even(c.sh, 1) * 10) AS INTEGER)),
+k AS (SELECT count(*) FILTER (WHERE zm < -2 AND zs < -2) AS tp, count(*) FILTER (WHERE zm >= -2 AND zs < -2) AS fp,
+             count(*) FILTER (WHERE zm >= -2 AND zs >= -2) AS tn, count(*) FILTER (WHERE zm < -2 AND zs >= -2) AS fn
+      FROM z WHERE zm IS NOT NULL AND zs IS NOT NULL),
+r AS (SELECT *, tp / nullif(tp + fn, 0)::DOUBLE AS sens, tn / nullif(tn + fp, 0)::DOUBLE AS spec FROM k)
+SELECT tp, fp, tn, fn, sens AS sensitivity, spec AS specificity, tp / nullif(tp + fp, 0)::DOUBLE AS precision,
+       tn / nullif(tn + fn, 0)::DOUBLE AS npv, fn / nullif(fn + tp, 0)::DOUBLE AS miss_rate,
+       fp / nullif(fp + tn, 0)::DOUBLE AS fall_out, fp / nullif(fp + tp, 0)::DOUBLE AS fdr,
+       fn / nullif(fn + tn, 0)::DOUBLE AS for_rate, sens / nullif(1 - spec, 0) AS lr_pos,
+       (1 - sens) / nullif(spec, 0) AS lr_neg, tp / nullif(tp + fn + fp, 0)::DOUBLE AS threat,
+       2 * tp / nullif(2 * tp + fp + fn, 0)::DOUBLE AS f1
+FROM r
+"""
+
+POSTURE_CLASSIFIER_REPORT = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, scan_id FROM artifacts ORDER BY artifact_id),
+x AS (SELECT CAST(floor(s.scan_type / 100) AS INTEGER) = 1 AS actual, r.float_value AS score
+      FROM artifact_results r JOIN a USING (artifact_id) JOIN scans s ON s.scan_id = a.scan_id
+      WHERE r.model_id = 'standing_laying_v2' AND r.float_value IS NOT NULL AND NOT isnan(r.float_value)
+        AND CAST(floor(s.scan_type / 100) AS INTEGER) IN (1, 2)),
+k AS (SELECT count(*) FILTER (WHERE actual AND score >= 0.5) AS tp, count(*) FILTER (WHERE NOT actual AND score >= 0.5) AS fp,
+             count(*) FILTER (WHERE NOT actual AND score < 0.5) AS tn, count(*) FILTER (WHERE actual AND score < 0.5) AS fn FROM x),
+au AS (SELECT (count(*) FILTER (WHERE p.score > n.score) + 0.5 * count(*) FILTER (WHERE p.score = n.score))
+              / (SELECT count(*) FILTER (WHERE actual) * count(*) FILTER (WHERE NOT actual) FROM x) AS auc
+       FROM x p JOIN x n ON p.actual AND NOT n.actual)
+SELECT tp, fp, tn, fn, (tp + tn) / nullif(tp + tn + fp + fn, 0)::DOUBLE AS accuracy,
+       tp / nullif(tp + fp, 0)::DOUBLE AS precision, tp / nullif(tp + fn, 0)::DOUBLE AS recall,
+       2 * tp / nullif(2 * tp + fp + fn, 0)::DOUBLE AS f1, auc
+FROM k, au
+"""
+
+PENDING_POSE_ARTIFACTS = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, scan_id, file_path FROM artifacts
+           WHERE format IN ('rgb', 'image/jpeg') AND status = 204 ORDER BY artifact_id)
+SELECT a.artifact_id, a.scan_id, a.file_path FROM a JOIN scans s USING (scan_id)
+WHERE NOT coalesce(starts_with(lower(trim(s.scan_version)), 'v0.8'), false)
+  AND a.artifact_id NOT IN (SELECT artifact_id FROM artifact_results WHERE model_id = 'pose_hr_v1')
+"""
+
+GATED_DETECTIONS = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) artifact_id, scan_id FROM artifacts
+           WHERE format IN ('rgb', 'image/jpeg') ORDER BY artifact_id),
+r AS (SELECT artifact_id,
+             max(CASE WHEN model_id = 'face_detect_v1' AND NOT isnan(float_value) THEN float_value END) AS faces,
+             max(CASE WHEN model_id = 'pose_hr_v1' AND json_valid(json_value)
+                           AND json_extract(json_value, '$.pose_result') IS NOT NULL
+                      THEN CAST(json_extract(json_value, '$.no_of_body_pose_detected') AS INTEGER) END) AS persons
+      FROM artifact_results WHERE model_id IN ('face_detect_v1', 'pose_hr_v1') GROUP BY artifact_id),
+x AS (SELECT r.artifact_id, s.scan_type, r.faces, r.persons,
+             CASE WHEN s.scan_type IN (100, 200) AND NOT coalesce(r.faces = 1, false) THEN 'face_count'
+                  WHEN NOT coalesce(r.persons = 1, false) THEN 'person_count' END AS reject_reason
+      FROM r JOIN a USING (artifact_id) LEFT JOIN scans s ON s.scan_id = a.scan_id)
+SELECT artifact_id, scan_type, faces, persons, reject_reason IS NULL AS accepted, reject_reason FROM x
+"""

@@ -32,7 +32,8 @@ def _norm(v):
 def _same(a, b, tol: float) -> bool:
     a, b = _norm(a), _norm(b)
     if isinstance(a, list) or isinstance(b, list):
-        return list(a) == list(b)
+        a, b = list(a), list(b)
+        return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     import datetime as _dt
     if isinstance(a, _dt.date) and isinstance(b, _dt.datetime) and not isinstance(a, _dt.datetime):
         b = b.date()
