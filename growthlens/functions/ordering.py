@@ -55,3 +55,36 @@ def global_position(df: DataFrame, order: Sequence[str], partition: Sequence[str
     return (numbered.join(offsets, [*partition, "__bucket"])
             .withColumn(name, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
             .drop("__bucket", "__rn", "__offset"))
+
+
+def range_position(df: DataFrame, order: Sequence[str], partition: Sequence[str], buckets: int = 64,
+                   name: str = "position", total: str | None = None) -> DataFrame:
+    """Add ``name``: the zero-based position of each row in ``order`` within ``partition``.
+
+    For orders led by a numeric or time column that is not a uniform hash: rows
+    are cut into ``buckets`` equal ranges of that column between the group's
+    minimum and maximum, numbered within (group, range), and offset by the sizes
+    of the earlier ranges.  Each task then holds one range of one group, and the
+    offset windows see at most ``buckets`` rows per group.
+    """
+    partition = list(partition)
+    lead = F.col(order[0])
+    if dict(df.dtypes).get(order[0], "").startswith("timestamp"):
+        lead = F.unix_micros(lead.cast("timestamp"))
+    lead = lead.cast("double")
+    with_key = df.withColumn("__k", lead)
+    bounds = with_key.groupBy(*partition).agg(F.min("__k").alias("__lo"), F.max("__k").alias("__hi"))
+    span = F.col("__hi") - F.col("__lo")
+    bucket = F.when(span > 0, F.least(F.floor((F.col("__k") - F.col("__lo")) / span * buckets),
+                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    b = with_key.join(bounds, partition).withColumn("__bucket", bucket).drop("__lo", "__hi")
+    counts = b.groupBy(*partition, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    cum = Window.partitionBy(*partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("__n").over(Window.partitionBy(*partition)).alias(total)] if total else []
+    offsets = counts.select(*partition, "__bucket", F.coalesce(F.sum("__n").over(cum), F.lit(0)).alias("__offset"),
+                            *extra)
+    inner = Window.partitionBy(*partition, "__bucket").orderBy(*[F.col(c) for c in order])
+    numbered = b.withColumn("__rn", F.row_number().over(inner))
+    return (numbered.join(offsets, [*partition, "__bucket"])
+            .withColumn(name, (F.col("__offset") + F.col("__rn") - 1).cast("long"))
+            .drop("__k", "__bucket", "__rn", "__offset"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.ordering import global_position, seeded_hash, unit_uniform
+from growthlens.functions.ordering import global_position, range_position, seeded_hash, unit_uniform
 from growthlens.operators import catalog as cat
 from growthlens.sources import tables as t
 
@@ -26,24 +26,34 @@ def _frame_groups(spark: SparkSession, root: str) -> DataFrame:
 _GROUP = ("person_id", "scan_type", "scan_date")
 
 
+def _positions(spark: SparkSession, root: str, require_order: bool) -> DataFrame:
+    f = _frame_groups(spark, root)
+    if require_order:
+        f = f.filter(F.col("order_number").isNotNull())
+    return range_position(f.select(*_GROUP, "artifact_id", "captured_at", "order_number"),
+                          ["captured_at", "order_number", "artifact_id"], _GROUP, name="pos", total="N")
+
+
 def sliding_samples(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Every run of ``n`` consecutive depth frames per (person, scan type, scan date)."""
-    f = _frame_groups(spark, root).filter(F.col("order_number").isNotNull())
-    order = Window.partitionBy(*_GROUP).orderBy("captured_at", "order_number", "artifact_id")
-    ahead = order.rowsBetween(0, n - 1)
-    return (f.select(*_GROUP, (F.row_number().over(order) - 1).alias("start"),
-                     F.collect_list("artifact_id").over(ahead).alias("artifact_ids"))
-            .filter(F.size("artifact_ids") == n)
-            .select(*_GROUP, F.col("start").cast("int").alias("start"), "artifact_ids"))
+    """Every run of ``n`` consecutive depth frames per (person, scan type, scan date).
+
+    Frames get exact positions within their group from range buckets; each frame
+    is copied to the (at most ``n``) samples it belongs to, and every sample
+    gathers its ``n`` frames, so no task holds more than one bucket of a group.
+    """
+    p = _positions(spark, root, require_order=True).filter(F.col("N") >= n)
+    starts = F.filter(F.sequence(F.col("pos") - (n - 1), F.col("pos")),
+                      lambda s: (s >= 0) & (s <= F.col("N") - n))
+    members = p.select(*_GROUP, "artifact_id", "pos", F.explode(starts).alias("start"))
+    return (members.groupBy(*_GROUP, "start")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "artifact_id"))).alias("__s"))
+            .select(*_GROUP, F.col("start").cast("int").alias("start"),
+                    F.transform("__s", lambda x: x["artifact_id"]).alias("artifact_ids")))
 
 
 def systematic_samples(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """``n`` evenly spaced frames per group: positions skip//2 + i*skip with skip = N // n."""
-    f = _frame_groups(spark, root)
-    order = Window.partitionBy(*_GROUP).orderBy("captured_at", "order_number", "artifact_id")
-    whole = Window.partitionBy(*_GROUP)
-    f = f.select(*_GROUP, "artifact_id", (F.row_number().over(order) - 1).alias("pos"),
-                 F.count(F.lit(1)).over(whole).alias("N"))
+    f = _positions(spark, root, require_order=False)
     skip = F.floor(F.col("N") / n)
     rel = F.col("pos") - F.floor(skip / 2)
     chosen = f.filter((F.col("N") >= n) & (rel >= 0) & (rel % skip == 0) & (rel / skip < n))
