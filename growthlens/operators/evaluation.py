@@ -134,20 +134,22 @@ def mae_by_scan_type(preds: DataFrame) -> DataFrame:
 
 
 def error_histogram(preds: DataFrame, bins: int = 49, upper: float = 20.0) -> DataFrame:
-    """Counts of abs_error per model in ``bins`` equal bins on [0, upper], the last closed; bin -1 counts overflow."""
+    """Counts of abs_error per model in ``bins`` equal bins on [0, upper], the last closed; bin -1 counts overflow.
+
+    Each row gets its bin once; a pivot over the fixed bin list turns the
+    (model, bin) counts into one row per model, so empty bins come out as 0
+    without joining a grid of all bins.
+    """
     ae = F.col("abs_error")
     idx = (F.when(ae > upper, F.lit(-1))
            .when(ae == upper, F.lit(bins - 1))
            .otherwise(F.floor(ae * bins / upper).cast("int")))
-    aggs = [F.count_if(idx == i).alias(f"__b{i}") for i in range(-1, bins)]
-    g = preds.groupBy("model_id").agg(*[a for a in aggs])
-    width = upper / bins
-    structs = [F.struct(F.lit(-1).alias("bin"), F.lit(None).cast("double").alias("lo"),
-                        F.lit(None).cast("double").alias("hi"), F.col("__b-1").alias("count"))]
-    structs += [F.struct(F.lit(i).alias("bin"), F.lit(upper * i / bins).alias("lo"),
-                         F.lit(upper * (i + 1) / bins).alias("hi"), F.col(f"__b{i}").alias("count"))
-                for i in range(bins)]
-    del width
+    values = list(range(-1, bins))
+    g = preds.select("model_id", idx.alias("bin")).groupBy("model_id").pivot("bin", values).count()
+    structs = [F.struct(F.lit(i).alias("bin"),
+                        (F.lit(upper * i / bins) if i >= 0 else F.lit(None).cast("double")).alias("lo"),
+                        (F.lit(upper * (i + 1) / bins) if i >= 0 else F.lit(None).cast("double")).alias("hi"),
+                        F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias("count")) for i in values]
     return g.select("model_id", _explode_structs(structs))
 
 
