@@ -423,3 +423,34 @@ def lift_keypoints(d: np.ndarray, conf: np.ndarray, fx, fy, cx, cy, pose, floor:
         out.append((px, py, float(wp[0]), float(wp[1] - (floor or 0.0)), float(wp[2]), float(conf[px, py]),
                     float(abs(px - x0) + abs(py - y0))))
     return out
+
+
+def height_from_mask(d: np.ndarray, mask: np.ndarray, fx, fy, cx, cy, pose, floor: float | None,
+                     pitch_deg: float | None) -> tuple[float | None, str | None]:
+    """Height from a supplied person mask (mask grid ``mask[x, y]``, any size).
+
+    Rejects a mask touching the first column.  The depth is resampled to the mask
+    size, every mask pixel is placed at the child distance (the least depth under
+    the mask) and the highest of those points above the floor gives the height,
+    corrected for camera pitch: ``(1 + 0.05 sin(pitch)) * (top - floor) * 100 + 0.25``.
+    """
+    if floor is None:
+        return None, "no_floor"
+    mw, mh = mask.shape
+    sel = mask > 0.5
+    if not sel.any():
+        return None, "empty_mask"
+    if sel[0, :].any():
+        return None, "mask_at_edge"
+    w, h = d.shape
+    r = resample(d, mw, mh) if (mw, mh) != (w, h) else d
+    under = r[sel & (r > 0)]
+    if under.size == 0:
+        return None, "no_depth_under_mask"
+    dist = float(under.min())
+    sx, sy = mw / w, mh / h
+    flat = np.full(mask.shape, dist)
+    p = rigid_points(flat, fx * sx, fy * sy, (cx - w / 2) * sx + mw / 2, (cy - h / 2) * sy + mh / 2, pose_matrix(pose))
+    top = p[..., 1][sel].max()
+    tilt = 1 + 0.05 * math.sin(math.radians(pitch_deg or 0.0))
+    return float(tilt * (top - floor) * 100 + 0.25), None

@@ -493,3 +493,24 @@ def lift_joints(spark: SparkSession, root: str, colour_size=COLOUR_SIZE) -> Data
               ("distance_px", "double", pa.float64())]
     return _map(rows, _lift_kernel(*colour_size), fields,
                 arrays={"depth": np.float64, "confidence": np.float64, "kx": np.float64, "ky": np.float64})
+
+
+def _mask_height_kernel(row):
+    if row["fx"] is None or row["mask"] is None:
+        return [{"file_path": row["file_path"], "height_cm": None, "reject_reason": "no_intrinsics_or_mask"}]
+    d = dk.grid(row["depth"], row["width"], row["height"])
+    mask = np.asarray(row["mask"], dtype=np.float64).reshape(row["mask_width"], row["mask_height"])
+    info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    pitch, _ = dk.camera_angles(row["pose"])
+    hcm, reason = dk.height_from_mask(d, mask, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"],
+                                      info["floor"], pitch)
+    return [{"file_path": row["file_path"], "height_cm": hcm, "reject_reason": reason}]
+
+
+def height_from_masks(frames: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per frame with a supplied person mask (file_path, mask_width, mask_height, mask): height or a reject reason."""
+    rows = frames.select(*KERNEL_INPUT).join(masks.select("file_path", "mask_width", "mask_height", "mask"), "file_path")
+    return _map(rows, _mask_height_kernel,
+                [("file_path", "string", pa.string()), ("height_cm", "double", pa.float64()),
+                 ("reject_reason", "string", pa.string())],
+                arrays={"depth": np.float64, "mask": np.float64})
