@@ -34,6 +34,7 @@ def is_valid_number(c: Column | str) -> Column:
 
 
 def nan_to_null(c: Column | str) -> Column:
+    """NULL in place of NaN."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(~F.isnan(c), c)
 

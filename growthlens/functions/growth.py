@@ -20,6 +20,7 @@ def _sd(l: Column, m: Column, s: Column, k: float) -> Column:
 
 
 def lms_zscore(y: Column, l: Column, m: Column, s: Column, places: int = 2) -> Column:
+    """The LMS z-score of ``y`` with linear extension beyond +-3 SD, rounded half-even."""
     z = (F.pow(y / m, l) - F.lit(1.0)) / (l * s)
     sd3, sd2 = _sd(l, m, s, 3.0), _sd(l, m, s, 2.0)
     sdm3, sdm2 = _sd(l, m, s, -3.0), _sd(l, m, s, -2.0)

@@ -36,6 +36,7 @@ LABEL_OTHER, LABEL_FLOOR, LABEL_INVALID = 0, 1, 3
 
 
 def grid(depth: np.ndarray, width: int, height: int) -> np.ndarray:
+    """A flat frame array (index x * height + y) as a (width, height) grid."""
     return np.asarray(depth, dtype=np.float64).reshape(width, height)
 
 
@@ -50,6 +51,7 @@ def smooth(d: np.ndarray) -> np.ndarray:
 
 
 def pose_matrix(pose) -> np.ndarray:
+    """The 4x4 pose matrix of a header pose (qx, qy, qz, qw, px, py, pz); identity without a pose."""
     if pose is None:
         return np.eye(4)
     qx, qy, qz, qw, px, py, pz = (float(v) for v in pose)
@@ -135,6 +137,7 @@ def components(mask: np.ndarray, d: np.ndarray, step: float = SEGMENT_STEP_M) ->
 
 
 def region_boxes(roots: np.ndarray) -> pd.DataFrame:
+    """Pixel count and bounding box of each component root."""
     w, h = roots.shape
     xs, ys = np.nonzero(roots >= 0)
     if xs.size == 0:

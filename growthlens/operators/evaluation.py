@@ -37,6 +37,7 @@ def same_day_truth(manual: DataFrame, required: Sequence[str] = ("height",),
 
 
 def scan_keys(scans: DataFrame) -> DataFrame:
+    """Scan id, child, scan type and calendar date of each scan."""
     return scans.select("scan_id", "person_id", "scan_type",
                         F.to_date("started_at").alias("scan_date"))
 
@@ -108,12 +109,14 @@ def accuracy_by_category(errors: DataFrame, category: Column, values: Sequence,
 
 
 def accuracy_by_sex(errors: DataFrame, persons: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Percent within ``tolerance`` per model, scan type and sex (female, male, unknown)."""
     sexes = persons.select("person_id", clean_sex("sex", unknown="unknown").alias("sex"))
     e = errors.join(sexes, "person_id", "left").withColumn("sex", F.coalesce("sex", F.lit("unknown")))
     return accuracy_by_category(e, F.col("sex"), ["female", "male", "unknown"], "sex", tolerance)
 
 
 def accuracy_by_age(errors: DataFrame, max_years: int = 5, tolerance: float = 1.0) -> DataFrame:
+    """Percent within ``tolerance`` per model, scan type and yearly age bucket."""
     years = F.when((F.col("age_days") >= 0) & (F.col("age_days") < max_years * 365),
                    F.floor(F.col("age_days") / 365).cast("int"))
     return accuracy_by_category(errors, years, list(range(max_years)), "age_years", tolerance)

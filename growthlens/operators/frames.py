@@ -39,6 +39,7 @@ def list_column(values: list, value_type: pa.DataType) -> pa.Array:
 
 
 def column_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """An Arrow record batch from output rows (dicts), list columns built from NumPy arrays."""
     cols = []
     for field in schema:
         vals = [r.get(field.name) for r in rows]
@@ -78,6 +79,7 @@ def frame_mapper(kernel: Callable[[dict], list[dict]], schema: pa.Schema,
 
 
 def spark_to_arrow_schema(ddl_fields: list[tuple[str, pa.DataType]]) -> pa.Schema:
+    """An Arrow schema from (name, type) pairs."""
     return pa.schema(ddl_fields)
 
 

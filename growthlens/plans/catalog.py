@@ -99,6 +99,7 @@ def pair_frames_nearest_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_sample_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each depth artifact's training-sample path from child code, scan type, capture time and order."""
     arts = t.depth_artifacts(spark, root).filter(F.col("order_number").isNotNull())
     scans = t.read_table(spark, root, "scans").select("scan_id", "scan_type")
     persons = t.read_table(spark, root, "persons").select("person_id", "qr_code")
@@ -108,6 +109,7 @@ def build_sample_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_artifact_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Root, kind, child code, epoch, scan type and frame index parsed from every artifact path."""
     return t.artifacts(spark, root).select("artifact_id", *cat.path_fields(F.col("file_path")))
 
 

@@ -27,6 +27,7 @@ def ingest_depth_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Capture files that do not decode, with the reason."""
     return cp.capture_rejects(spark, root)
 
 
@@ -99,6 +100,7 @@ def pose_angles(pose: Column = None) -> tuple[Column, Column]:
 
 
 def camera_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Pitch and heading in degrees of every posed frame with a valid position."""
     f = with_pose_terms(cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid")))
     pitch, heading = pose_angles()
     return f.select("file_path", pitch.alias("pitch"), heading.alias("heading"))
@@ -142,6 +144,7 @@ def _smooth_kernel(row):
 
 
 def smooth_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Every decoded frame smoothed: mean of each pixel and its four neighbours, 0 next to a missing reading."""
     return _map(_kernel_frames(spark, root), _smooth_kernel,
                 [("file_path", "string", pa.string()), ("width", "int", pa.int32()),
                  ("height", "int", pa.int32()), ("smoothed", "array<double>", pa.list_(pa.float64()))])
@@ -233,6 +236,7 @@ def frame_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def floor_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per frame, the floor height and the number of near-vertical-normal points it was taken from."""
     return frame_analysis(spark, root).select("file_path", "floor", "n_floor_points")
 
 
@@ -249,6 +253,7 @@ def segment_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_child(spark: SparkSession, root: str) -> DataFrame:
+    """Per frame, the region chosen as the child and whether it is fully visible."""
     a = frame_analysis(spark, root)
     child = F.get(F.filter("regions", lambda r: r["region"] == F.col("child_region")), 0)
     return a.select("file_path", "child_region", child["min_x"].alias("min_x"), child["min_y"].alias("min_y"),
@@ -320,10 +325,12 @@ RESAMPLE_FIELDS = [("file_path", "string", pa.string()), ("width", "int", pa.int
 
 
 def resample_frames(frames: DataFrame, width: int = 240, height: int = 180) -> DataFrame:
+    """Frames bilinearly resized to width x height with rescaled intrinsics."""
     return _map(frames.select(*KERNEL_INPUT), _resample_kernel(width, height), RESAMPLE_FIELDS)
 
 
 def resample_depth(spark: SparkSession, root: str, width: int = 240, height: int = 180) -> DataFrame:
+    """Every decoded frame resized to width x height, blanking samples across depth steps."""
     return resample_frames(cp.accepted_frames(spark, root), width, height)
 
 

@@ -35,6 +35,7 @@ def unscorable_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_nutrition(spark: SparkSession, root: str) -> DataFrame:
+    """Underweight, stunting and acute-malnutrition classes of every scored manual measurement."""
     return gr.classify_nutrition(scored_measurements(spark, root))
 
 

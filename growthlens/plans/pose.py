@@ -16,6 +16,7 @@ SCAN_TOLERANCES_CM = (0.2, 0.4, 0.6, 1.0, 1.2, 1.4, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0
 
 
 def parsed_pose(spark: SparkSession, root: str) -> DataFrame:
+    """Pose results with the parsed document, parse status and number of persons."""
     return ps.parse_pose(t.results(spark, root, model_id="pose_hr_v1"))
 
 
@@ -25,6 +26,7 @@ def ingest_pose_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pose_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Pose results whose document does not parse, with the reason."""
     return parsed_pose(spark, root).filter(~F.col("parsed")).select("result_id", F.col("reject_reason").alias("reason"))
 
 
@@ -37,38 +39,47 @@ def joint_scores_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summarize_poses(spark: SparkSession, root: str) -> DataFrame:
+    """Per pose result and person: persons detected, mean joint score and missing joint pairs."""
     return po.summarize_people(parsed_pose(spark, root))
 
 
 def missing_keypoint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Misses per joint pair over all parsed pose results, with totals and extremes."""
     return po.missing_keypoint_report(parsed_pose(spark, root))
 
 
 def pose_person_boxes(spark: SparkSession, root: str, threshold: float = 0.9) -> DataFrame:
+    """Confident person boxes grown to the model aspect ratio, as centre and scale."""
     return po.person_boxes(parsed_pose(spark, root), threshold)
 
 
 def parsed_skeletons(spark: SparkSession, root: str) -> DataFrame:
+    """Skeleton files parsed into joint arrays with a reject reason."""
     return sk.parse_skeletons(t.read_table(spark, root, "skeletons"))
 
 
 def accepted_skeletons(spark: SparkSession, root: str) -> DataFrame:
+    """Skeleton files with exactly 17 well-formed joint lines."""
     return parsed_skeletons(spark, root).filter(F.col("reject_reason").isNull())
 
 
 def ingest_skeletons(spark: SparkSession, root: str) -> DataFrame:
+    """One row per accepted skeleton file and joint."""
     return sk.skeleton_joints(parsed_skeletons(spark, root))
 
 
 def skeleton_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Skeleton files that are not accepted, with the reason."""
     return sk.skeleton_rejects(parsed_skeletons(spark, root))
 
 
 def measure_height_from_pose(spark: SparkSession, root: str) -> DataFrame:
+    """Per skeleton: chain length, standing confidence, posture and height."""
     return po.height_from_pose(accepted_skeletons(spark, root)).drop("scan_id")
 
 
 def bone_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 46 bone features of every accepted skeleton."""
     return po.bone_features(accepted_skeletons(spark, root)).drop("scan_id")
 
 
@@ -109,6 +120,7 @@ def scan_height_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_height_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Scans whose skeleton frames are all invalid."""
     f = _scan_frames(spark, root)
     return (f.groupBy("scan_id").agg(F.count_if("__valid").alias("__n"))
             .filter(F.col("__n") == 0).select("scan_id", F.lit("no_valid_frame").alias("reason")))

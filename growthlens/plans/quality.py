@@ -74,6 +74,7 @@ def curate_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements failing validation, with the first failed check."""
     return validated_measurements(spark, root).filter(F.col("reason").isNotNull()).select("measurement_id", "reason")
 
 

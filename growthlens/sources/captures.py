@@ -167,5 +167,6 @@ def accepted_frames(spark, root: str) -> DataFrame:
 
 
 def capture_rejects(spark, root: str) -> DataFrame:
+    """Capture files that do not decode, with the reason."""
     return all_frames(spark, root).filter(F.col("reject_reason").isNotNull()) \
         .select("file_path", F.col("reject_reason").alias("reason"))

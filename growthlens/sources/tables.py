@@ -25,6 +25,7 @@ def artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def depth_artifacts(spark: SparkSession, root: str, processed_only: bool = False) -> DataFrame:
+    """Depth-capture artifacts (optionally only processed ones), upload retries removed."""
     df = read_table(spark, root, "artifacts").filter(F.col("format").isin(*DEPTH_FORMATS))
     if processed_only:
         df = df.filter(F.col("status") == 204)
@@ -32,6 +33,7 @@ def depth_artifacts(spark: SparkSession, root: str, processed_only: bool = False
 
 
 def colour_artifacts(spark: SparkSession, root: str, processed_only: bool = False) -> DataFrame:
+    """Colour-image artifacts (optionally only processed ones), upload retries removed."""
     df = read_table(spark, root, "artifacts").filter(F.col("format").isin(*COLOUR_FORMATS))
     if processed_only:
         df = df.filter(F.col("status") == 204)
@@ -44,6 +46,7 @@ def measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manual_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Manual (ground-truth) measurements, exact repeats removed."""
     return (read_table(spark, root, "measurements")
             .filter(F.col("type") == "manual")
             .dropDuplicates(["measurement_id"]))
