@@ -269,13 +269,16 @@ def box_blur(d: np.ndarray, half: int) -> np.ndarray:
     return s / (k * k)
 
 
-def knn_grid(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def knn_grid(points: np.ndarray, k: int, max_pairs: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Exact k nearest neighbours (self included, ties by lower index) of each point.
 
     Multi-level grid search: points are hashed into cubic cells; a point compares
-    only with the 27 cells around its own, which is exact when its k-th distance is
-    below the cell size (any point outside is at least one cell away).  Points that
-    fail move to the next level with cells twice as large, until none is left.
+    only with the points of the 27 cells around its own, which is exact when its
+    k-th distance is below the cell size (any point outside is at least one cell
+    away).  Points that fail move to the next level with cells twice as large.
+    Each level is vectorised: the candidate lists of all query points are laid
+    out as one flat array (in chunks of at most ``max_pairs`` pairs), and one
+    lexicographic sort by (query, distance, index) gives every point's nearest.
     """
     n = len(points)
     kk = min(k, n)
@@ -283,57 +286,62 @@ def knn_grid(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros((n, 0), np.int64), np.zeros((n, 0))
     lo = points.min(0)
     extent = float(max(np.max(points.max(0) - lo), 1e-9))
-    # Start from cells holding about a quarter of k points on average.
+    # Start where a point's own cell holds about k / 2 points on average.
     cell = extent
-    for _ in range(60):
-        keys = _cell_keys(points, lo, cell)
-        if np.unique(keys).size * max(kk // 4, 1) >= n or cell < 1e-9:
+    for _ in range(80):
+        _, occ = np.unique(_cell_keys(points, lo, cell), return_counts=True)
+        if float((occ.astype(np.float64) ** 2).sum()) / n <= kk / 2 or cell < 1e-9:
             break
         cell /= 2.0
     nbr_idx = np.zeros((n, kk), np.int64)
     nbr_dist = np.zeros((n, kk))
     todo = np.arange(n)
-    offsets = np.array([(i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)])
+    offsets = np.array([(i, j, l) for i in (-1, 0, 1) for j in (-1, 0, 1) for l in (-1, 0, 1)], dtype=np.int64)
     while todo.size:
-        if cell > 2 * extent:
-            cell = np.inf
-        cells = np.zeros((n, 3), np.int64) if np.isinf(cell) else np.floor((points - lo) / cell).astype(np.int64)
+        final = cell > 2 * extent
+        if final:
+            cells = np.zeros((n, 3), np.int64)
+        else:
+            cells = np.floor((points - lo) / cell).astype(np.int64)
         keys = _pack(cells)
         order = np.argsort(keys, kind="stable")
         skeys = keys[order]
-        uniq, start = np.unique(skeys, return_index=True)
-        stop = np.append(start[1:], n)
-        where = dict(zip(uniq.tolist(), zip(start.tolist(), stop.tolist())))
-        tkeys = keys[todo]
-        torder = np.argsort(tkeys, kind="stable")
-        groups = np.split(todo[torder], np.nonzero(np.diff(tkeys[torder]))[0] + 1)
-        failed = []
-        for members in groups:
-            c0 = cells[members[0]]
-            block = [where.get(int(x)) for x in _pack(c0 + offsets)]
-            cand = np.sort(np.concatenate([order[a:b] for a, b in (r for r in block if r)]))
-            if cand.size < kk:
-                failed.append(members)
+        qkeys = _pack((cells[todo][:, None, :] + offsets[None, :, :]).reshape(-1, 3)).reshape(len(todo), 27)
+        if final:
+            qkeys = qkeys[:, 13:14]                      # one cell holds everything
+        starts = np.searchsorted(skeys, qkeys, "left")
+        counts = np.searchsorted(skeys, qkeys, "right") - starts
+        totals = counts.sum(axis=1)
+        failed = [todo[totals < kk]]
+        ok = totals >= kk
+        q_all, st_all, ct_all, tot_all = todo[ok], starts[ok], counts[ok], totals[ok]
+        bounds = np.searchsorted(np.cumsum(tot_all), np.arange(0, int(tot_all.sum()) + max_pairs, max_pairs),
+                                 side="right")
+        bounds = np.unique(np.clip(np.append(bounds, len(q_all)), 0, len(q_all)))
+        prev = 0
+        for b in bounds:
+            if b <= prev:
                 continue
-            for c in range(0, members.size, 256):
-                chunk = members[c:c + 256]
-                dist = np.sqrt(((points[chunk][:, None, :] - points[cand][None, :, :]) ** 2).sum(-1))
-                part = np.argpartition(dist, kk - 1, axis=1)[:, :kk] if cand.size > kk else \
-                    np.broadcast_to(np.arange(cand.size), (chunk.size, cand.size))
-                pd_ = np.take_along_axis(dist, part, 1)
-                kth = pd_.max(axis=1)
-                # Exact ties at the k-th distance need the full candidate order.
-                sel = np.lexsort((np.broadcast_to(cand, dist.shape), dist), axis=1)[:, :kk] \
-                    if (dist == kth[:, None]).sum(axis=1).max() > 1 else \
-                    np.take_along_axis(part, np.lexsort((cand[part], pd_), axis=1), 1)
-                nd = np.take_along_axis(dist, sel, 1)
-                nbr_idx[chunk] = cand[sel]
-                nbr_dist[chunk] = nd
-                if not np.isinf(cell):
-                    bad = nd[:, -1] >= cell
-                    if bad.any():
-                        failed.append(chunk[bad])
+            b = max(b, prev + 1)
+            q, st, ct = q_all[prev:b], st_all[prev:b].ravel(), ct_all[prev:b].ravel()
+            prev = b
+            m = int(ct.sum())
+            seg = np.repeat(np.arange(len(ct)), ct)
+            pos = np.arange(m) - np.repeat(np.cumsum(ct) - ct, ct) + st[seg]
+            cand = order[pos]
+            qi = seg // qkeys.shape[1]
+            dist = np.sqrt(((points[q[qi]] - points[cand]) ** 2).sum(axis=1))
+            o = np.lexsort((cand, dist, qi))
+            qi, dist, cand = qi[o], dist[o], cand[o]
+            first = np.searchsorted(qi, np.arange(len(q)), "left")
+            take = first[:, None] + np.arange(kk)[None, :]
+            nbr_idx[q] = cand[take]
+            nbr_dist[q] = dist[take]
+            if not final:
+                failed.append(q[dist[take[:, -1]] >= cell])
         todo = np.concatenate(failed) if failed else np.zeros(0, np.int64)
+        if final:
+            break
         cell *= 2.0
     return nbr_idx, nbr_dist
 

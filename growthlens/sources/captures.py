@@ -87,7 +87,15 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     out = {name: [] for name in _ARROW_SCHEMA.names}
 
     def flush():
-        batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+        from growthlens.operators.frames import list_column
+        cols = []
+        for field in _ARROW_SCHEMA:
+            vals = out[field.name]
+            if field.name in ("depth", "confidence"):
+                cols.append(list_column(vals, field.type.value_type))
+            else:
+                cols.append(pa.array(vals, type=field.type))
+        batch = pa.RecordBatch.from_arrays(cols, schema=_ARROW_SCHEMA)
         for v in out.values():
             v.clear()
         return batch
@@ -120,9 +128,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def decode_captures(captures: DataFrame) -> DataFrame:
-    """Decoded frames of every capture file; undecodable files keep a ``reject_reason``."""
+    """Decoded frames of every capture file; undecodable files keep a ``reject_reason``.
+
+    Captures are spread over at least the cluster's default parallelism before
+    decoding: a catalog stored in few large files would otherwise decode (and run
+    every later frame kernel) in a handful of tasks.  The compressed files are
+    what moves, never the decoded frames; a catalog already read in many
+    partitions is left as it is.
+    """
     from growthlens.operators.frames import map_in_arrow
-    return map_in_arrow(captures.select("file_path", "content"), _decode_batches, FRAME_SCHEMA)
+    caps = captures.select("file_path", "content")
+    target = caps.sparkSession.sparkContext.defaultParallelism
+    if caps.rdd.getNumPartitions() < target:
+        caps = caps.repartition(target, "file_path")
+    return map_in_arrow(caps, _decode_batches, FRAME_SCHEMA)
 
 
 def depth_intrinsics(devices: DataFrame) -> DataFrame:
