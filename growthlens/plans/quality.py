@@ -83,7 +83,9 @@ def merge_curated(spark: SparkSession, updates: DataFrame, table_path: str) -> s
 
     The table is a folder of versions ``version=<n>``; a merge writes version n+1
     as the old rows without an update plus the updates, so readers of version n are
-    never disturbed and merging the same input again gives the same content.
+    never disturbed and merging the same input again gives the same content.  Only
+    versions whose write committed (a ``_SUCCESS`` marker) count, so a merge that
+    died half-way is simply redone.
     """
     import os
     jvm = spark.sparkContext._jvm
@@ -93,7 +95,7 @@ def merge_curated(spark: SparkSession, updates: DataFrame, table_path: str) -> s
     if fs.exists(path):
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("version="):
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 versions.append(int(name.split("=", 1)[1]))
     latest = max(versions) if versions else None
     merged = updates.select(*CURATED_COLUMNS)
@@ -102,7 +104,7 @@ def merge_curated(spark: SparkSession, updates: DataFrame, table_path: str) -> s
         merged = old.join(updates.select("measurement_id"), "measurement_id", "left_anti") \
             .select(*CURATED_COLUMNS).unionByName(merged)
     target = os.path.join(table_path, f"version={(latest or 0) + 1}")
-    merged.repartition("measurement_id").write.mode("errorifexists").parquet(target)
+    merged.repartition("measurement_id").write.mode("overwrite").parquet(target)
     return target
 
 
