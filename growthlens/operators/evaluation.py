@@ -136,24 +136,25 @@ def mae_by_scan_type(preds: DataFrame) -> DataFrame:
     return art.select(*cols).unionByName(scan.select(*cols))
 
 
-def error_histogram(preds: DataFrame, bins: int = 49, upper: float = 20.0) -> DataFrame:
+def error_histogram(preds: DataFrame, bins: int = 49, upper: float = 20.0, column: str = "abs_error",
+                    by: Sequence[str] = ("model_id",)) -> DataFrame:
     """Counts of abs_error per model in ``bins`` equal bins on [0, upper], the last closed; bin -1 counts overflow.
 
     Each row gets its bin once; a pivot over the fixed bin list turns the
     (model, bin) counts into one row per model, so empty bins come out as 0
     without joining a grid of all bins.
     """
-    ae = F.col("abs_error")
+    ae = F.col(column)
     idx = (F.when(ae > upper, F.lit(-1))
            .when(ae == upper, F.lit(bins - 1))
            .otherwise(F.floor(ae * bins / upper).cast("int")))
     values = list(range(-1, bins))
-    g = preds.select("model_id", idx.alias("bin")).groupBy("model_id").pivot("bin", values).count()
+    g = preds.filter(ae.isNotNull()).select(*by, idx.alias("bin")).groupBy(*by).pivot("bin", values).count()
     structs = [F.struct(F.lit(i).alias("bin"),
                         (F.lit(upper * i / bins) if i >= 0 else F.lit(None).cast("double")).alias("lo"),
                         (F.lit(upper * (i + 1) / bins) if i >= 0 else F.lit(None).cast("double")).alias("hi"),
                         F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias("count")) for i in values]
-    return g.select("model_id", _explode_structs(structs))
+    return g.select(*by, _explode_structs(structs))
 
 
 def rank_errors(preds: DataFrame, k: int = 20) -> DataFrame:
