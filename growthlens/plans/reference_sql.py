@@ -774,3 +774,43 @@ x AS (SELECT r.artifact_id, s.scan_type, r.faces, r.persons,
       FROM r JOIN a USING (artifact_id) LEFT JOIN scans s ON s.scan_id = a.scan_id)
 SELECT artifact_id, scan_type, faces, persons, reject_reason IS NULL AS accepted, reject_reason FROM x
 """
+
+HEIGHT_ERRORS_WITH_POSE_SCORES = _pred("height", "height") + """,
+dep AS (SELECT artifact_id, scan_id, round(device_seconds, 2) AS t FROM art
+        WHERE format IN ('depth', 'application/zip') AND status = 204),
+col AS (SELECT artifact_id AS colour_id, scan_id, round(device_seconds, 2) AS t FROM art
+        WHERE format IN ('rgb', 'image/jpeg') AND status = 204),
+pose AS (SELECT result_id AS pose_result_id, artifact_id AS colour_id, json_value,
+                CAST(json_extract(json_value, '$.no_of_body_pose_detected') AS INTEGER) AS n_persons
+         FROM artifact_results WHERE model_id = 'pose_hr_v1' AND json_valid(json_value)
+           AND json_extract(json_value, '$.pose_result') IS NOT NULL)
+SELECT pred.result_id AS depth_result_id, pose.pose_result_id, pred.model_id, pred.abs_error, pose.n_persons,
+       CAST(json_extract(pose.json_value, '$.pose_result[0].body_pose_score') AS DOUBLE) AS body_pose_score, """ + \
+    ",\n       ".join(f"TRY_CAST(json_extract(pose.json_value, '$.pose_result[0].key_points_prob[{i}].{j}.score') AS DOUBLE)"
+                     f" AS score_{j}" for i, j in enumerate(_JOINT_NAMES)) + """
+FROM pred JOIN dep USING (artifact_id) JOIN col ON col.scan_id = dep.scan_id AND col.t = dep.t
+JOIN pose ON pose.colour_id = col.colour_id
+"""
+
+FILTER_IMPACT = f"""WITH {_BASE}, {_truth("height")},
+colour AS (SELECT scan_id, order_number, min(artifact_id) AS colour_id FROM art
+           WHERE format IN ('rgb', 'image/jpeg') AND order_number IS NOT NULL GROUP BY scan_id, order_number),
+standing AS (SELECT artifact_id AS colour_id, max(float_value) AS score FROM artifact_results
+             WHERE model_id = 'standing_laying_v2' GROUP BY artifact_id),
+rows_ AS (
+  SELECT a.artifact_id, a.scan_id, s.scan_type, r.float_value, t.truth,
+         coalesce(CASE CAST(floor(s.scan_type / 100) AS INTEGER) WHEN 1 THEN st.score WHEN 2 THEN 1 - st.score END
+                  <= 0.9, false) AS dropped
+  FROM artifact_results r JOIN art a USING (artifact_id) JOIN scan s ON s.scan_id = a.scan_id
+  JOIN truth t ON t.person_id = s.person_id AND t.d = s.d
+  LEFT JOIN colour c ON c.scan_id = a.scan_id AND c.order_number = a.order_number
+  LEFT JOIN standing st ON st.colour_id = c.colour_id
+  WHERE r.model_id = 'height_depth_a' AND r.float_value IS NOT NULL AND NOT isnan(r.float_value)
+    AND a.format IN ('depth', 'application/zip'))
+SELECT scan_id, scan_type, count(DISTINCT artifact_id) AS n_artifacts,
+       count(DISTINCT artifact_id) FILTER (WHERE dropped) AS n_dropped,
+       abs(any_value(truth) - avg(float_value)) AS error_before,
+       abs(any_value(truth) - avg(float_value) FILTER (WHERE NOT dropped)) AS error_after,
+       count(*) FILTER (WHERE NOT dropped) = 0 AS emptied
+FROM rows_ GROUP BY scan_id, scan_type
+"""
