@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from growthlens.session import checkpoint_root
 from growthlens.sources import pose as ps
-from growthlens.sources import tables as t
 
 
 def _paths(spark: SparkSession, root: str, job: str, output: str | None) -> tuple[str, str]:

@@ -1,13 +1,11 @@
 """Depth capture decoding and frame geometry on frames built by the test."""
 
-import math
 
 import numpy as np
 import pytest
 
 from growthlens.operators import depth as dk
 from growthlens.plans import depth as pd_
-from growthlens.plans import pointcloud as pp
 from growthlens.sources.captures import decode_capture
 from tests.minicatalog import FRAME_H, FRAME_W, POSE, capture_bytes, frame_depth_mm
 

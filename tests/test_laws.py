@@ -3,8 +3,6 @@
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from growthlens.plans import catalog as pc
 from growthlens.plans import evaluation as pe

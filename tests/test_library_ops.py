@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from growthlens.operators import catalog as cat
 from growthlens.operators import cleaning as cl

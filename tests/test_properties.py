@@ -2,10 +2,8 @@
 
 from datetime import datetime, timedelta
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from growthlens.functions.ordering import global_position, range_position, seeded_hash
 from growthlens.operators import catalog as cat
