@@ -243,4 +243,4 @@ def write_report(df: DataFrame, path: str, key: str = "model_id", places: int =
     """Write a report as CSV with one folder per model, doubles rounded half-even."""
     rounded = df.select(*[F.bround(F.col(f.name), places).alias(f.name) if f.dataType.simpleString() == "double"
                           else F.col(f.name) for f in df.schema.fields])
-    rounded.write.mode("overwrite").partitionBy(key).option("header", True).csv(path)
+    rounded.write.mode("errorifexists").partitionBy(key).option("header", True).csv(path)

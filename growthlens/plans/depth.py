@@ -33,8 +33,8 @@ def capture_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def write_frames(frames: DataFrame, rejects: DataFrame, path: str) -> None:
     """Write the frame table and its rejects; accepted plus rejected equals the input files."""
-    frames.write.mode("overwrite").parquet(f"{path}/frames")
-    rejects.write.mode("overwrite").parquet(f"{path}/rejects")
+    frames.write.mode("errorifexists").parquet(f"{path}/frames")
+    rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
 
 
 def attach_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +448,7 @@ def export_frame_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 def write_geometry(docs: DataFrame, path: str) -> None:
     """Write the documents as text, one folder per kind; each task writes its own files."""
-    docs.select("kind", "document").write.mode("overwrite").partitionBy("kind").text(path)
+    docs.select("kind", "document").write.mode("errorifexists").partitionBy("kind").text(path)
 
 
 COLOUR_SIZE = (1920, 1080)
@@ -521,3 +521,23 @@ def height_from_masks(frames: DataFrame, masks: DataFrame) -> DataFrame:
                 [("file_path", "string", pa.string()), ("height_cm", "double", pa.float64()),
                  ("reject_reason", "string", pa.string())],
                 arrays={"depth": np.float64, "mask": np.float64})
+
+
+def _frame_height_kernel(row):
+    out = {"file_path": row["file_path"], "floor": None, "height_cm": None, "reject_reason": row["reject_reason"],
+           "pitch": None, "heading": None}
+    if row["reject_reason"] is None:
+        d = dk.grid(row["depth"], row["width"], row["height"])
+        info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+        out.update(floor=info["floor"], height_cm=info["height_cm"], reject_reason=info["reject_reason"])
+        if row["pose"] is not None:
+            out["pitch"], out["heading"] = dk.camera_angles(row["pose"])
+    return [out]
+
+
+def frame_heights(frames: DataFrame) -> DataFrame:
+    """Per decoded (or rejected) frame row: floor, height, reject reason and camera angles, in one kernel pass."""
+    return _map(frames.select(*KERNEL_INPUT, "reject_reason"), _frame_height_kernel,
+                [("file_path", "string", pa.string()), ("floor", "double", pa.float64()),
+                 ("height_cm", "double", pa.float64()), ("reject_reason", "string", pa.string()),
+                 ("pitch", "double", pa.float64()), ("heading", "double", pa.float64())])

@@ -84,27 +84,31 @@ def merge_curated(spark: SparkSession, updates: DataFrame, table_path: str) -> s
     The table is a folder of versions ``version=<n>``; a merge writes version n+1
     as the old rows without an update plus the updates, so readers of version n are
     never disturbed and merging the same input again gives the same content.  Only
-    versions whose write committed (a ``_SUCCESS`` marker) count, so a merge that
-    died half-way is simply redone.
+    versions whose write committed (a ``_SUCCESS`` marker) are read, and a new
+    version always takes a fresh number, so a merge that died half-way is redone
+    beside its leftovers without deleting anything.
     """
     import os
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    committed, taken = [], [0]
     if fs.exists(path):
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    latest = max(versions) if versions else None
+            if name.startswith("version="):
+                number = int(name.split("=", 1)[1])
+                taken.append(number)
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    committed.append(number)
+    latest = max(committed) if committed else None
     merged = updates.select(*CURATED_COLUMNS)
     if latest is not None:
         old = spark.read.parquet(os.path.join(table_path, f"version={latest}"))
         merged = old.join(updates.select("measurement_id"), "measurement_id", "left_anti") \
             .select(*CURATED_COLUMNS).unionByName(merged)
-    target = os.path.join(table_path, f"version={(latest or 0) + 1}")
-    merged.repartition("measurement_id").write.mode("overwrite").parquet(target)
+    target = os.path.join(table_path, f"version={max(taken) + 1}")
+    merged.repartition("measurement_id").write.mode("errorifexists").parquet(target)
     return target
 
 

@@ -54,7 +54,7 @@ def ship_package(spark: SparkSession) -> None:
     path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/pyfiles/growthlens-{digest}.zip")
     fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        out = fs.create(path, True)
+        out = fs.create(path, False)
         out.write(bytearray(data))
         out.close()
     sc.addPyFile(path.toString())

@@ -138,9 +138,10 @@ def decode_captures(captures: DataFrame) -> DataFrame:
     """
     from growthlens.operators.frames import map_in_arrow
     caps = captures.select("file_path", "content")
-    target = caps.sparkSession.sparkContext.defaultParallelism
-    if caps.rdd.getNumPartitions() < target:
-        caps = caps.repartition(target, "file_path")
+    if not caps.isStreaming:
+        target = caps.sparkSession.sparkContext.defaultParallelism
+        if caps.rdd.getNumPartitions() < target:
+            caps = caps.repartition(target, "file_path")
     return map_in_arrow(caps, _decode_batches, FRAME_SCHEMA)
 
 

@@ -1,16 +1,18 @@
 """Structured Streaming jobs over files arriving in the catalog folder.
 
-Each job reads a table folder as a file stream, writes through ``foreachBatch``
-into per-batch folders (a retried batch overwrites its own folder, so a restart
-never duplicates output) and keeps offsets and state in a checkpoint below
-``spark.checkpoint.dir``.  ``run_*`` functions start the stream, process what is
-available and return the sink table; they can be stopped and re-run at any
-time against the same checkpoint.
+Each job reads a table of the catalog folder as a file stream and keeps its
+offsets (and any de-duplication state) in a checkpoint below
+``spark.checkpoint.dir``.  Append-only results go to Spark's file sink, which
+commits every micro-batch exactly once through its metadata log, so a job that
+is stopped, or loses executors, and is started again neither loses nor repeats
+rows, and never deletes anything.  ``run``-style functions process what is
+available and return the sink table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,55 +38,58 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
             .option("pathGlobFilter", f"{name}*.parquet").parquet(root))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _read_batches(spark: SparkSession, path: str, schema_df: DataFrame) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema_df.schema)
-    return spark.read.option("basePath", path).parquet(path).drop("batch")
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+def _to_files(df: DataFrame, path: str, checkpoint: str) -> None:
+    """Append a stream to Parquet files at ``path`` through the exactly-once file sink."""
+    _await(df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+           .trigger(availableNow=True).start(path))
+
+
+def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_artifact_catalog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Ingest artifact uploads into a catalog table: upload retries dropped, late uploads kept.
 
-    Each micro-batch drops its own repeats and anti-joins the rows already in the
-    catalog from earlier batches before appending its folder.
+    Streaming de-duplication on artifact_id keeps the ids seen so far in the state
+    store (no watermark, so a retry is caught however late it comes).
     """
     checkpoint, out = _paths(spark, root, "stream_artifact_catalog", output)
-    catalog = f"{out}/catalog"
     stream = table_stream(spark, root, "artifacts")
-    static_schema = spark.read.parquet(f"{root.rstrip('/')}/artifacts.parquet")
+    _to_files(stream.dropDuplicates(["artifact_id"]), f"{out}/catalog", checkpoint)
+    return _read_sink(spark, f"{out}/catalog", stream.schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["artifact_id"])
-        if _exists(spark, catalog):
-            seen = (spark.read.option("basePath", catalog).parquet(catalog)
-                    .filter(F.col("batch") != batch_id).select("artifact_id"))
-            new = new.join(seen, "artifact_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{catalog}/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    return _read_batches(spark, catalog, static_schema)
+LAG_SCHEMA = "capture_date date, format string, n_frames bigint, n_late bigint, max_lag_hours double"
 
 
 def stream_upload_lag(spark: SparkSession, root: str, output: str | None = None,
                       late_hours: float = 24.0) -> DataFrame:
     """Frames received and late uploads per capture day and format, counted once per artifact.
 
-    Streaming de-duplication keeps the seen artifact ids in the state store; the
-    grouped counts are emitted in complete mode and each batch overwrites the
-    report, so restarts neither lose nor double count.
+    Streaming de-duplication keeps the seen artifact ids in the state store and
+    the grouped counts are emitted in complete mode.  Each micro-batch writes the
+    whole report to a fresh attempt folder and marks it committed; the report is
+    the latest committed batch, so a re-run batch only adds a folder.
     """
     checkpoint, out = _paths(spark, root, "stream_upload_lag", output)
     report = f"{out}/report"
@@ -96,61 +101,69 @@ def stream_upload_lag(spark: SparkSession, root: str, output: str | None = None,
                                                   F.max("lag_hours").alias("max_lag_hours"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(report)
+        batch.write.mode("errorifexists").parquet(f"{report}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+
+    _await(agg.writeStream.outputMode("complete").foreachBatch(publish)
+           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _latest_committed(spark, report, LAG_SCHEMA)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+
+def _latest_committed(spark: SparkSession, report: str, schema: str) -> DataFrame:
+    """The newest batch folder holding a committed attempt (a ``_SUCCESS`` marker)."""
     if not _exists(spark, report):
-        return spark.createDataFrame([], "capture_date date, format string, n_frames bigint, n_late bigint, "
-                                         "max_lag_hours double")
-    return spark.read.parquet(report)
+        return spark.createDataFrame([], schema)
+    jvm = spark.sparkContext._jvm
+    _, fs = _fs(spark, report)
+    batches = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(report))
+                      if st.getPath().getName().startswith("batch=")), key=lambda p: p.getName(), reverse=True)
+    for b in batches:
+        for st in fs.listStatus(b):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                return spark.read.schema(schema).parquet(st.getPath().toString())
+    return spark.createDataFrame([], schema)
 
 
 KEYPOINT_SCHEMA = ("result_id bigint, artifact_id bigint, person_index int, joint int, joint_name string, x double, "
                    "y double, score double, body_pose_score double, bbox_confidence double, n_persons int")
+QUARANTINE_SCHEMA = "result_id bigint, reason string"
 
 
 def stream_pose_results(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Flatten pose results into joint rows as they are written; unparsable documents go to quarantine."""
+    """Flatten pose results into joint rows as they are written; unparsable documents go to quarantine.
+
+    Two file-sink queries share the source: keypoint rows and quarantined
+    documents, each with its own checkpoint.
+    """
     checkpoint, out = _paths(spark, root, "stream_pose_results", output)
-    rows_path, quarantine = f"{out}/keypoints", f"{out}/quarantine"
-    s = table_stream(spark, root, "artifact_results").filter(F.col("model_id") == "pose_hr_v1")
+    parsed = ps.parse_pose(table_stream(spark, root, "artifact_results").filter(F.col("model_id") == "pose_hr_v1"))
+    _to_files(ps.keypoint_rows(parsed), f"{out}/keypoints", f"{checkpoint}/keypoints")
+    _to_files(parsed.filter(~F.col("parsed")).select("result_id", F.col("reject_reason").alias("reason")),
+              f"{out}/quarantine", f"{checkpoint}/quarantine")
+    return _read_sink(spark, f"{out}/keypoints", KEYPOINT_SCHEMA)
+
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = ps.parse_pose(batch).persist()
-        ps.keypoint_rows(parsed).write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
-        (parsed.filter(~F.col("parsed")).select("result_id", F.col("reject_reason").alias("reason"))
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        parsed.unpersist()
+def pose_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The quarantined pose documents written by :func:`stream_pose_results`."""
+    _, out = _paths(spark, root, "stream_pose_results", output)
+    return _read_sink(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
-    _run(s.writeStream.foreachBatch(sink), checkpoint)
-    return _read_batches(spark, rows_path, spark.createDataFrame([], KEYPOINT_SCHEMA))
+
+HEIGHT_SCHEMA = "file_path string, floor double, height_cm double, reject_reason string, pitch double, heading double"
 
 
 def stream_frame_heights(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Decode capture files as they arrive and emit each frame's geometric height and camera angles."""
+    """Decode capture files as they arrive and emit each frame's geometric height and camera angles.
+
+    Decoding and one geometry kernel (which also passes rejected files through
+    with their reason) run inside the stream; the catalog side is a stream-static
+    join, and results go to the exactly-once file sink.
+    """
     from growthlens.plans import depth as pdp
     from growthlens.sources import captures as cp
     checkpoint, out = _paths(spark, root, "stream_frame_heights", output)
-    heights = f"{out}/heights"
     catalog = cp.frame_catalog(spark, root)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        dec = cp.decode_captures(batch).join(catalog, "file_path", "left")
-        frames = dec.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
-                            (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy"))
-        ok = frames.filter(F.col("reject_reason").isNull())
-        a = pdp.analyse_frames(ok)
-        posed = pdp.with_pose_terms(ok.select("file_path", "pose"))
-        pitch, heading = pdp.pose_angles()
-        angles = posed.select("file_path", F.when(F.col("pose").isNotNull(), pitch).alias("pitch"),
-                              F.when(F.col("pose").isNotNull(), heading).alias("heading"))
-        res = (a.select("file_path", "floor", "height_cm", "reject_reason").join(angles, "file_path", "left")
-               .unionByName(frames.filter(F.col("reject_reason").isNotNull())
-                            .select("file_path", F.lit(None).cast("double").alias("floor"),
-                                    F.lit(None).cast("double").alias("height_cm"), "reject_reason",
-                                    F.lit(None).cast("double").alias("pitch"), F.lit(None).cast("double").alias("heading"))))
-        res.write.mode("overwrite").parquet(f"{heights}/batch={batch_id}")
-
-    _run(table_stream(spark, root, "captures").writeStream.foreachBatch(sink), checkpoint)
-    return _read_batches(spark, heights, spark.createDataFrame(
-        [], "file_path string, floor double, height_cm double, reject_reason string, pitch double, heading double"))
+    dec = cp.decode_captures(table_stream(spark, root, "captures")).join(catalog, "file_path", "left")
+    frames = dec.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
+                        (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy"))
+    _to_files(pdp.frame_heights(frames), f"{out}/heights", checkpoint)
+    return _read_sink(spark, f"{out}/heights", HEIGHT_SCHEMA)
