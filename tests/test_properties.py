@@ -55,3 +55,20 @@ def test_positions_equal_ranks(spark, rows, seed):
             expected = grp.sort_values(keys)["id"].tolist()
             assert grp.sort_values("position")["id"].tolist() == expected
             assert sorted(grp["position"]) == list(range(len(grp))) and (grp["n"] == len(grp)).all()
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(1, 120), st.integers(1, 25), st.integers(0, 10_000), st.booleans())
+def test_grid_knn_equals_brute_force(n, k, seed, rounded):
+    import numpy as np
+
+    from growthlens.operators.depth import knn_grid
+    rng = np.random.default_rng(seed)
+    pts = rng.random((n, 3)) * rng.choice([0.01, 1.0, 50.0], size=3)
+    pts[: n // 3] *= 20                                  # a far, sparse cluster
+    if rounded:
+        pts = np.round(pts, 1)                           # exact ties and duplicate points
+    idx, dist = knn_grid(pts, k)
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    want = np.lexsort((np.broadcast_to(np.arange(n), d.shape), d), axis=1)[:, :min(k, n)]
+    assert (idx == want).all() and np.allclose(dist, np.take_along_axis(d, want, 1))
