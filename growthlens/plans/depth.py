@@ -430,8 +430,38 @@ def _export_kernel(row):
     return [{"file_path": row["file_path"], "kind": "points", "n_items": int(valid.sum()), "document": buf.getvalue()}]
 
 
-def export_frame_geometry(spark: SparkSession, root: str) -> DataFrame:
-    """One OBJ document per frame (points with normals, floor at zero) and per skeleton (joints and bones)."""
+def _mesh_kernel(row):
+    if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None:
+        return []
+    import io
+    d = dk.grid(row["depth"], row["width"], row["height"])
+    info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    p = dk.rigid_points(d, row["fx"], row["fy"], row["cx"], row["cy"], dk.pose_matrix(row["pose"]))
+    index, faces = dk.triangulate(d)
+    order = np.argsort(index[index >= 0])
+    pts = p[index >= 0][order]
+    pts[:, 1] -= info["floor"] or 0.0
+    w, h = d.shape
+    xs, ys = np.nonzero(index >= 0)
+    uv = np.stack([xs / max(w - 1, 1), ys / max(h - 1, 1)], axis=1)[order]
+    buf = io.StringIO()
+    buf.write(f"# {row['file_path']}\n")
+    np.savetxt(buf, pts, fmt="v %.5f %.5f %.5f")
+    np.savetxt(buf, uv, fmt="vt %.5f %.5f")
+    np.savetxt(buf, faces + 1, fmt="f %d %d %d")
+    return [{"file_path": row["file_path"], "kind": "mesh", "n_items": int(len(faces)), "document": buf.getvalue()}]
+
+
+def export_frame_meshes(frames: DataFrame) -> DataFrame:
+    """One textured OBJ mesh per frame: vertices above the floor, texture coordinates and triangles."""
+    return _map(frames.select(*KERNEL_INPUT), _mesh_kernel,
+                [("file_path", "string", pa.string()), ("kind", "string", pa.string()),
+                 ("n_items", "int", pa.int32()), ("document", "string", pa.string())])
+
+
+def export_frame_geometry(spark: SparkSession, root: str, meshes: bool = False) -> DataFrame:
+    """One OBJ document per frame (points with normals, floor at zero) and per skeleton (joints and bones);
+    with ``meshes`` also a textured triangle mesh per frame."""
     from growthlens.operators.pose import JOINT_PAIRS
     from growthlens.plans.pose import accepted_skeletons
     frames = _map(_kernel_frames(spark, root), _export_kernel,
@@ -443,7 +473,10 @@ def export_frame_geometry(spark: SparkSession, root: str) -> DataFrame:
     edges = F.array(*[F.lit(f"l {a + 1} {b + 1}") for a, b in JOINT_PAIRS])
     skel = sk.select("file_path", F.lit("skeleton").alias("kind"), F.size("joints").alias("n_items"),
                      F.concat_ws("\n", F.concat(verts, edges)).alias("document"))
-    return frames.unionByName(skel)
+    out = frames.unionByName(skel)
+    if meshes:
+        out = out.unionByName(export_frame_meshes(cp.accepted_frames(spark, root)))
+    return out
 
 
 def write_geometry(docs: DataFrame, path: str) -> None:

@@ -151,3 +151,22 @@ def test_height_of_a_synthetic_scene():
     assert info["floor"] is not None
     assert info["reject_reason"] in (None, "not_fully_visible")
     assert info["regions"], "the box is a region above the floor"
+
+
+def test_mesh_and_point_documents(spark, mini):
+    docs = {(r.file_path, r.kind): r for r in pd_.export_frame_geometry(spark, mini, meshes=True).collect()}
+    mesh = docs[(GOOD, "mesh")]
+    lines = mesh.document.splitlines()
+    n_v = sum(1 for l in lines if l.startswith("v "))
+    faces = [tuple(int(v) for v in l.split()[1:]) for l in lines if l.startswith("f ")]
+    assert len(faces) == mesh.n_items and all(1 <= i <= n_v for f in faces for i in f)
+    assert ("skeletons/10/2000.obj", "skeleton") in docs
+
+
+def test_bone_feature_options(spark, mini):
+    from growthlens.operators.pose import JOINT_PAIRS, bone_features
+    from growthlens.plans.pose import accepted_skeletons
+    sk = accepted_skeletons(spark, mini)
+    assert len(bone_features(sk).first().features) == 46
+    wide = bone_features(sk, bones=JOINT_PAIRS, with_confidence=True, with_distance=True).first().features
+    assert len(wide) == 19 * 4 + 2 + 17 + 17
