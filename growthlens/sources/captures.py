@@ -145,6 +145,22 @@ def decode_captures(captures: DataFrame) -> DataFrame:
     return map_in_arrow(caps, _decode_batches, FRAME_SCHEMA)
 
 
+def read_capture_files(spark, path: str, glob: str = "*.depth") -> DataFrame:
+    """Capture files from a storage tree as (file_path relative to ``path``, modified_at, length, content).
+
+    Uses the binary-file source, so files are listed and read in parallel by the
+    executors; decode the result with :func:`decode_captures`.  Zero-byte files
+    are not listed by Spark's file sources; the catalog comparison
+    (``reconcile_capture_files``) reports them as missing.
+    """
+    base = path.rstrip("/").split(":", 1)[-1] if path.startswith("file:") else path.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+             .load(path))
+    start = F.instr(F.col("path"), base + "/") + len(base) + 1
+    rel = F.col("path").substr(start, F.length("path"))
+    return files.select(rel.alias("file_path"), F.col("modificationTime").alias("modified_at"), "length", "content")
+
+
 def depth_intrinsics(devices: DataFrame) -> DataFrame:
     """Normalised depth intrinsics per device from its calibration text (falling back to its columns).
 

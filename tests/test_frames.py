@@ -170,3 +170,18 @@ def test_bone_feature_options(spark, mini):
     assert len(bone_features(sk).first().features) == 46
     wide = bone_features(sk, bones=JOINT_PAIRS, with_confidence=True, with_distance=True).first().features
     assert len(wide) == 19 * 4 + 2 + 17 + 17
+
+
+def test_capture_files_from_a_folder_tree(spark, scratch):
+    import os
+
+    from growthlens.sources.captures import decode_captures, read_capture_files
+    folder = os.path.join(scratch, "store", "scans", "q-9", "100")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "depth_q-9_1_100_001.depth"), "wb") as fh:
+        fh.write(capture_bytes())
+    with open(os.path.join(folder, "depth_q-9_1_100_002.depth"), "wb") as fh:
+        fh.write(b"PK\x03\x04 broken")                  # a corrupt upload, made up for the test
+    files = read_capture_files(spark, os.path.join(scratch, "store"))
+    got = {r.file_path: r.reject_reason for r in decode_captures(files).collect()}
+    assert got == {"scans/q-9/100/depth_q-9_1_100_001.depth": None, "scans/q-9/100/depth_q-9_1_100_002.depth": "not_zip"}
