@@ -465,3 +465,24 @@ def height_from_mask(d: np.ndarray, mask: np.ndarray, fx, fy, cx, cy, pose, floo
     top = p[..., 1][sel].max()
     tilt = 1 + 0.05 * math.sin(math.radians(pitch_deg or 0.0))
     return float(tilt * (top - floor) * 100 + 0.25), None
+
+
+def pca_normals(points: np.ndarray, k: int = 30, radius: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """Unit normals from the up to ``k`` nearest neighbours within ``radius`` (the point included):
+    the eigenvector of the smallest eigenvalue of their covariance.  Returns normals and neighbour counts;
+    points with fewer than 3 neighbours get a zero normal."""
+    n = len(points)
+    if n == 0:
+        return np.zeros((0, 3)), np.zeros(0, np.int64)
+    idx, dist = knn_grid(points, k)
+    inside = dist <= radius
+    counts = inside.sum(axis=1)
+    nb = points[idx]                                              # (n, k, 3)
+    w = inside[..., None].astype(np.float64)
+    mean = (nb * w).sum(axis=1) / np.maximum(counts, 1)[:, None]
+    centred = (nb - mean[:, None, :]) * w
+    cov = np.einsum("nki,nkj->nij", centred, centred) / np.maximum(counts, 1)[:, None, None]
+    _, vecs = np.linalg.eigh(cov)
+    normals = vecs[:, :, 0]
+    normals[counts < 3] = 0.0
+    return normals, counts

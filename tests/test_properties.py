@@ -72,3 +72,13 @@ def test_grid_knn_equals_brute_force(n, k, seed, rounded):
     d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
     want = np.lexsort((np.broadcast_to(np.arange(n), d.shape), d), axis=1)[:, :min(k, n)]
     assert (idx == want).all() and np.allclose(dist, np.take_along_axis(d, want, 1))
+
+
+def test_pca_normals_of_a_plane():
+    import numpy as np
+
+    from growthlens.operators.depth import pca_normals
+    g = np.stack(np.meshgrid(np.arange(10) * 0.02, np.arange(10) * 0.02), -1).reshape(-1, 2)
+    pts = np.column_stack([g[:, 0], np.full(len(g), 0.5), g[:, 1]])     # a level plane y = 0.5
+    n, c = pca_normals(pts, k=30, radius=0.1)
+    assert (c >= 3).all() and np.allclose(np.abs(n[:, 1]), 1.0)
