@@ -130,18 +130,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def decode_captures(captures: DataFrame) -> DataFrame:
     """Decoded frames of every capture file; undecodable files keep a ``reject_reason``.
 
-    Captures are spread over at least the cluster's default parallelism before
-    decoding: a catalog stored in few large files would otherwise decode (and run
-    every later frame kernel) in a handful of tasks.  The compressed files are
+    Captures are spread over a few tasks per core before decoding when they arrive
+    in fewer partitions than cores: a catalog stored in few large files would
+    otherwise decode (and run every later frame kernel) in a handful of tasks.  The compressed files are
     what moves, never the decoded frames; a catalog already read in many
     partitions is left as it is.
     """
     from growthlens.operators.frames import map_in_arrow
     caps = captures.select("file_path", "content")
     if not caps.isStreaming:
-        target = caps.sparkSession.sparkContext.defaultParallelism
-        if caps.rdd.getNumPartitions() < target:
-            caps = caps.repartition(target, "file_path")
+        cores = caps.sparkSession.sparkContext.defaultParallelism
+        if caps.rdd.getNumPartitions() < cores:
+            # Round-robin over a few tasks per core balances frames whose kernels
+            # take seconds each; Spark sorts locally first, so a re-run is identical.
+            caps = caps.repartition(4 * cores)
     return map_in_arrow(caps, _decode_batches, FRAME_SCHEMA)
 
 
