@@ -814,3 +814,11 @@ SELECT scan_id, scan_type, count(DISTINCT artifact_id) AS n_artifacts,
        count(*) FILTER (WHERE NOT dropped) = 0 AS emptied
 FROM rows_ GROUP BY scan_id, scan_type
 """
+
+# The fixed linear test model: 11.35 plus 100 times each of the 11 bone lengths
+# (every fourth feature); the other weights are 0.
+LINEAR_SKELETON_SCORES = f"""WITH b AS ({BONE_FEATURES})
+SELECT artifact_id, 'linear_test' AS model_id,
+       11.35 + 100 * (""" + " + ".join(f"features[{4 * i + 4}]" for i in range(11)) + """) AS predicted
+FROM b
+"""
