@@ -331,14 +331,11 @@ def knn_grid(points: np.ndarray, k: int, max_pairs: int = 4_000_000) -> tuple[np
             cand = order[pos]
             qi = seg // qkeys.shape[1]
             dist = np.sqrt(((points[q[qi]] - points[cand]) ** 2).sum(axis=1))
-            o = np.lexsort((cand, dist, qi))
-            qi, dist, cand = qi[o], dist[o], cand[o]
-            first = np.searchsorted(qi, np.arange(len(q)), "left")
-            take = first[:, None] + np.arange(kk)[None, :]
-            nbr_idx[q] = cand[take]
-            nbr_dist[q] = dist[take]
+            sel_idx, sel_dist = _select_nearest(qi, dist, cand, len(q), kk, max_pairs)
+            nbr_idx[q] = sel_idx
+            nbr_dist[q] = sel_dist
             if not final:
-                failed.append(q[dist[take[:, -1]] >= cell])
+                failed.append(q[sel_dist[:, -1] >= cell])
         todo = np.concatenate(failed) if failed else np.zeros(0, np.int64)
         if final:
             break
@@ -346,6 +343,49 @@ def knn_grid(points: np.ndarray, k: int, max_pairs: int = 4_000_000) -> tuple[np
     return nbr_idx, nbr_dist
 
 
+def _select_nearest(qi: np.ndarray, dist: np.ndarray, cand: np.ndarray, nq: int, kk: int, max_pairs: int):
+    """The ``kk`` smallest (distance, index) candidates of each query, sorted.
+
+    Candidates arrive grouped by query (``qi`` non-decreasing).  They are laid
+    into a padded (query x candidate) matrix and the k-th distance is found with a
+    partial partition; rows with exact ties at the k-th distance, and matrices too
+    uneven to pad, fall back to a full lexicographic sort.
+    """
+    counts = np.bincount(qi, minlength=nq)
+    width = int(counts.max())
+    if nq * width > 4 * max_pairs:
+        o = np.lexsort((cand, dist, qi))
+        first = np.searchsorted(qi[o], np.arange(nq), "left")
+        take = first[:, None] + np.arange(kk)[None, :]
+        return cand[o][take], dist[o][take]
+    row_start = np.cumsum(counts) - counts
+    col = np.arange(len(qi)) - row_start[qi]
+    d = np.full((nq, width), np.inf)
+    c = np.full((nq, width), np.iinfo(np.int64).max, dtype=np.int64)
+    d[qi, col] = dist
+    c[qi, col] = cand
+    kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+    below = d < kth[:, None]
+    at = d == kth[:, None]
+    simple = (below.sum(axis=1) + at.sum(axis=1)) == kk
+    out_idx = np.empty((nq, kk), np.int64)
+    out_dist = np.empty((nq, kk))
+    rows = np.nonzero(simple)[0]
+    if rows.size:
+        mask = (below | at)[rows]
+        ds = d[rows][mask].reshape(len(rows), kk)
+        cs = c[rows][mask].reshape(len(rows), kk)
+        order = np.lexsort((cs, ds), axis=1)
+        out_idx[rows] = np.take_along_axis(cs, order, 1)
+        out_dist[rows] = np.take_along_axis(ds, order, 1)
+    rest = np.nonzero(~simple)[0]
+    if rest.size:
+        order = np.lexsort((c[rest], d[rest]), axis=1)[:, :kk]
+        out_idx[rest] = np.take_along_axis(c[rest], order, 1)
+        out_dist[rest] = np.take_along_axis(d[rest], order, 1)
+    return out_idx, out_dist
+
+
 def _pack(cells: np.ndarray) -> np.ndarray:
     cells = np.atleast_2d(cells)
     return (cells[:, 0] * 2_000_003 + cells[:, 1]) * 2_000_029 + cells[:, 2]
