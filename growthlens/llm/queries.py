@@ -15,6 +15,7 @@ from growthlens.llm.bpe import decode, encode
 from growthlens.llm.exact import exact_groups
 from growthlens.llm.lempel_ziv import remove_repeated_words
 from growthlens.llm.packing import pack
+from growthlens.llm.quality import held_out, score, train
 from growthlens.llm.simhash import near_groups
 from growthlens.llm.suffixes import remove_repeated_bytes
 
@@ -65,3 +66,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as pieces of training sequences of at most 1024 tokens, each piece with the checksum of its ids."""
     out = pack(_documents(spark, folder), _vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end=0)
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it was held out of training, its quality score and the class at a cut-off of 0.7."""
+    docs = _documents(spark, folder)
+    network = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return score(docs.select("doc_id", "text"), network).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
