@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from growthlens.llm.bpe import decode, encode
 from growthlens.llm.exact import exact_groups
 from growthlens.llm.lempel_ziv import remove_repeated_words
+from growthlens.llm.neighbours import nearest
 from growthlens.llm.packing import pack
+from growthlens.llm.pages import main_texts
 from growthlens.llm.quality import held_out, score, train
 from growthlens.llm.simhash import near_groups
 from growthlens.llm.suffixes import remove_repeated_bytes
@@ -74,3 +76,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     network = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score(docs.select("doc_id", "text"), network).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return main_texts(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    out = nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+    return out.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
