@@ -216,8 +216,9 @@ def repeated_windows(docs: DataFrame, search: Search, finish: Callable, schema:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(2 * parts)).cast("int").alias("block"), "doc_id", "text",
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-tasks // 4)  # names are far fewer than units: fewer receivers, so fewer and larger messages
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(2 * tasks)).cast("int").alias("block"), "doc_id", "text",
                          *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
 
     def prepare(table):
