@@ -79,7 +79,7 @@ def sample_path(qr: Column, scan_type: Column, scan_id: Column, captured_at: Col
     time_text = F.translate(F.date_format(captured_at, "yyyy-MM-dd HH:mm:ss.SSSSSS"), " :.", "---")
     return F.concat(F.lit("scans/"), qr, F.lit("/"), scan_type.cast("string"), F.lit("/pc_"),
                     scan_id.cast("string"), F.lit("_"), time_text, F.lit("_"), scan_type.cast("string"),
-                    F.lit("_"), F.lpad(order.cast("string"), 3, "0"))
+                    F.lit("_"), F.format_string("%03d", order))
 
 
 def pair_by_name(files: DataFrame, path: str = "file_path") -> DataFrame:

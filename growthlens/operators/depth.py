@@ -400,11 +400,14 @@ BLUR_HALF_WIDTH_PX = 10
 
 
 def anonymize(d: np.ndarray, fx, fy, cx, cy, pose, radius: float = HEAD_RADIUS_M,
-              half: int = BLUR_HALF_WIDTH_PX) -> tuple[np.ndarray, int]:
-    """Blur the head: pixels within L1 ``radius`` of the child's highest point get a box mean of depth."""
+              half: int = BLUR_HALF_WIDTH_PX) -> tuple[np.ndarray | None, int]:
+    """Blur the head: pixels within L1 ``radius`` of the child's highest point get a box mean of depth.
+
+    Where no head is found, there is no frame to hand out (None).
+    """
     info = analyse_frame(d, fx, fy, cx, cy, pose)
     if info["child_region"] is None:
-        return d, 0
+        return None, 0
     p = rigid_points(d, fx, fy, cx, cy, pose_matrix(pose))
     roots = components((info["labels"].reshape(d.shape) == LABEL_OTHER) & (d > 0), d)
     child = roots == info["child_region"]

@@ -74,8 +74,11 @@ def unscorable_reasons(scored: DataFrame, sex: str = "sex_code") -> DataFrame:
             .groupBy("indicator", "reason").count())
 
 
-def classify_nutrition(scored: DataFrame) -> DataFrame:
-    """Underweight and stunting classes from z_wfa / z_lhfa; acute malnutrition from z_wfs and MUAC."""
+def classify_nutrition(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Underweight and stunting classes from z_wfa / z_lhfa; acute malnutrition from z_wfs and MUAC.
+
+    keep: further columns to hand through.
+    """
     zw, mu = F.col("z_wfs"), F.col("muac")
     acute = (F.when((zw < -3) | (mu < 11.5), F.lit("SAM"))
              .when((zw < -2) | (mu < 12.5), F.lit("MAM"))
@@ -83,7 +86,7 @@ def classify_nutrition(scored: DataFrame) -> DataFrame:
     return scored.select("measurement_id", "person_id", "z_wfa", "z_lhfa", "z_wfs", "muac",
                          nutrition_class(F.col("z_wfa")).alias("underweight"),
                          nutrition_class(F.col("z_lhfa")).alias("stunting"),
-                         acute.alias("acute"))
+                         acute.alias("acute"), *keep)
 
 
 STUNTING_CLASSES = ("healthy", "moderate", "severe")

@@ -266,3 +266,50 @@ def artifact_catalog(spark: SparkSession, root: str, category: str | None = "Tra
     return out.select("artifact_id", "scan_id", F.col("scan_person_id").alias("person_id"), "scan_type",
                       "scan_version", "order_number", "format", "file_path", "captured_at", "device_model",
                       "age_days", "sex", "height", "weight", "muac", "tag", "qr_code", "data_category")
+
+
+def order_pairs(spark: SparkSession, root: str, tolerance: int = 1) -> DataFrame:
+    """Each depth frame with the colour frame of its scan at the nearest order number, or with none.
+
+    Every order number within ``tolerance`` is looked up by equality.  Ties go to the
+    lower order number, then the lower artifact id.  ``same_person`` tells pairs whose
+    frames name different children from good ones; it is null without a partner.
+    """
+    depth = (t.depth_artifacts(spark, root).filter(F.col("order_number").isNotNull())
+             .select(F.col("artifact_id").alias("depth_artifact_id"), "scan_id", F.col("order_number").alias("__at"),
+                     F.col("person_id").alias("__child"), F.col("file_path").alias("depth_path")))
+    colour = (t.colour_artifacts(spark, root).filter(F.col("order_number").isNotNull())
+              .groupBy("scan_id", F.col("order_number").alias("__order"))
+              .agg(F.min(F.struct("artifact_id", "person_id", "file_path")).alias("__frame")))
+    near = depth.withColumn("__order", F.explode(F.sequence(F.col("__at") - tolerance, F.col("__at") + tolerance)))
+    found = near.join(colour, ["scan_id", "__order"]).groupBy("depth_artifact_id").agg(
+        F.min(F.struct(F.abs(F.col("__order") - F.col("__at")).alias("far"), F.col("__order"), F.col("__frame"))).alias("__best"))
+    return depth.join(found, "depth_artifact_id", "left").select(
+        "depth_artifact_id", F.col("__best.__frame.artifact_id").alias("rgb_artifact_id"), "scan_id",
+        (F.col("__best.__order") - F.col("__at")).cast("int").alias("order_gap"), "depth_path",
+        F.col("__best.__frame.file_path").alias("rgb_path"), (F.col("__best.__frame.person_id") == F.col("__child")).alias("same_person"))
+
+
+def pair_frames_nearest_order(spark: SparkSession, root: str, tolerance: int = 1) -> DataFrame:
+    """Each depth frame with the colour frame of its scan at the nearest order number within a tolerance."""
+    return order_pairs(spark, root, tolerance).filter("same_person").drop("same_person")
+
+
+def write_order_pairs(spark: SparkSession, root: str, path: str, tolerance: int = 1) -> int:
+    """Write pairs and pairs of different children under ``path``; return the number of depth frames without a partner."""
+    pairs = order_pairs(spark, root, tolerance)
+    for name, keep in (("pairs", "same_person"), ("rejects", "not same_person")):
+        pairs.filter(keep).drop("same_person").write.mode("errorifexists").parquet(f"{path}/{name}")
+    return pairs.filter("rgb_artifact_id is null").count()
+
+
+def artifacts_with_files(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog artifacts whose depth capture or skeleton file exists, with the path of that file."""
+    arts = t.artifacts(spark, root).select("artifact_id", "scan_id", "person_id", "file_path")
+    captures = t.read_table(spark, root, "captures").select("file_path").distinct()
+    skeletons = t.read_table(spark, root, "skeletons").select(F.col("file_path").alias("stored_path")).distinct()
+    named = skeletons.withColumn("artifact_id", F.regexp_extract("stored_path", r"([^/]+)\.obj$", 1).try_cast("long"))
+    columns = ["artifact_id", "stored_path", "kind", "scan_id", "person_id"]
+    with_capture = arts.join(captures, "file_path").withColumn("stored_path", F.col("file_path")).withColumn("kind", F.lit("capture"))
+    with_skeleton = arts.join(named, "artifact_id").withColumn("kind", F.lit("skeleton"))
+    return with_capture.select(*columns).union(with_skeleton.select(*columns))

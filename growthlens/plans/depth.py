@@ -372,19 +372,23 @@ def triangulate_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anonymize_kernel(row):
-    if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None:
-        return []
-    d = dk.grid(row["depth"], row["width"], row["height"])
-    out, n = dk.anonymize(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    out, n, reason = None, 0, "unknown camera"
+    if not any(row[k] is None for k in ("fx", "fy", "cx", "cy")):
+        d = dk.grid(row["depth"], row["width"], row["height"])
+        out, n = dk.anonymize(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+        reason = None if n else "no head found"
     return [{"file_path": row["file_path"], "width": row["width"], "height": row["height"], "n_blurred": n,
-             "depth": out.ravel()}]
+             "withheld": reason, "depth": None if reason else out.ravel()}]
 
 
 def anonymize_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames with the child's head blurred (box mean of depth within 0.3 m of the head top) for export."""
+    """Frames with the child's head blurred (box mean of depth within 0.3 m of the head top) for export.
+
+    A frame in which no head is found is withheld: ``depth`` is null and ``withheld`` says why.
+    """
     return _map(_kernel_frames(spark, root), _anonymize_kernel,
                 [("file_path", "string", pa.string()), ("width", "int", pa.int32()), ("height", "int", pa.int32()),
-                 ("n_blurred", "int", pa.int32()), ("depth", "array<double>", pa.list_(pa.float64()))])
+                 ("n_blurred", "int", pa.int32()), ("withheld", "string", pa.string()), ("depth", "array<double>", pa.list_(pa.float64()))])
 
 
 def _augment_kernel(copies: int, seed: int):

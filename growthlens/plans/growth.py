@@ -181,7 +181,34 @@ def nutrition_kpi_study(spark: SparkSession, root: str, height_model: str = "hei
          .filter(F.col("filter").isNotNull())
          .select(F.coalesce("view", F.lit("all")).alias("view"), F.coalesce("cohort", F.lit("all")).alias("cohort"),
                  "filter", "tp", "fp", "tn", "fn"))
+    each = lambda name, values: F.explode(F.array(*[F.lit(v) for v in values])).alias(name)
+    grid = (spark.range(1).select(each("view", [v for v, _ in STUDY_VIEWS] + ["all"])).select("view", each("cohort", ["young", "old", "all"]))
+            .select("view", "cohort", each("filter", [n for n, _, _ in STUDY_FILTERS])))
+    g = grid.join(g, ["view", "cohort", "filter"], "left").fillna(0, ["tp", "fp", "tn", "fn"])
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
     r = lambda x, y: F.when(y != 0, x / y)
     return g.select("*", r(tp, tp + fn).alias("sensitivity"), r(tn, tn + fp).alias("specificity"),
                     r(tp, tp + fp).alias("precision"), r(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def nutrition_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    """Share of measured children who are stunted, underweight or acutely malnourished, per quarter, sex and age group.
+
+    A child counts once per quarter, with its latest measurement.
+    """
+    m = scored_measurements(spark, root)
+    inside = lambda c, lo, hi: F.coalesce((F.col(c) > lo) & (F.col(c) <= hi), F.lit(True))
+    m = (m.filter(F.col("age_days").between(1, 1825) & inside("height", 45, 120) & inside("weight", 0, 40))
+         .withColumn("quarter_start", F.trunc("measured_at", "quarter"))
+         .withColumn("sex_group", F.coalesce("sex_code", F.lit("unknown")))
+         .withColumn("age_group", F.when(F.col("age_days") <= 730, F.lit("up_to_730")).otherwise(F.lit("above_730"))))
+    groups = ("quarter_start", "sex_group", "age_group")
+    classes = ("underweight", "stunting", "acute")
+    last = (gr.classify_nutrition(m, keep=(*groups, "measured_at")).groupBy("person_id", "quarter_start")
+            .agg(F.max_by(F.struct("sex_group", "age_group", *classes), F.struct("measured_at", "measurement_id")).alias("r"))
+            .select("quarter_start", "r.*"))
+    share = lambda c, *found: F.avg(F.when(F.col(c).isNotNull(), F.col(c).isin(*found).cast("double"))) * 100
+    return (last.groupBy("quarter_start", F.col("sex_group").alias("sex"), "age_group")
+            .agg(F.count(F.lit(1)).alias("n_children"), share("stunting", "moderate", "severe").alias("pct_stunted"),
+                 share("underweight", "moderate", "severe").alias("pct_underweight"),
+                 share("acute", "MAM", "SAM").alias("pct_acute"), share("acute", "SAM").alias("pct_sam")))

@@ -94,7 +94,7 @@ def score_skeletons_linear(spark: SparkSession, root: str, intercept: float | No
 def posture_by_scan(spark: SparkSession, root: str) -> DataFrame:
     """Mean standing confidence of each scan's valid skeletons."""
     h = po.height_from_pose(accepted_skeletons(spark, root))
-    valid = h.filter((F.col("length") != 0) & is_finite("standing_confidence"))
+    valid = h.filter(F.col("length") != 0)
     return (valid.groupBy("scan_id").agg(F.count(F.lit(1)).alias("n_frames"),
                                          F.avg("standing_confidence").alias("mean_standing_confidence"))
             .withColumn("standing", F.col("mean_standing_confidence") > 0.5))

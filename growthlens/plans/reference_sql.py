@@ -389,7 +389,7 @@ WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts ORDER BY artifact_i
 SELECT a.artifact_id,
        'scans/' || p.qr_code || '/' || s.scan_type || '/pc_' || a.scan_id || '_'
        || translate(strftime(a.captured_at, '%Y-%m-%d %H:%M:%S.%f'), ' :.', '---')
-       || '_' || s.scan_type || '_' || lpad(CAST(a.order_number AS VARCHAR), 3, '0') AS sample_path
+       || '_' || s.scan_type || '_' || printf('%03d', a.order_number) AS sample_path
 FROM a JOIN scans s USING (scan_id) JOIN persons p ON p.person_id = a.person_id
 WHERE a.format IN ('depth', 'application/zip') AND a.order_number IS NOT NULL
 """
@@ -668,8 +668,7 @@ s AS (SELECT DISTINCT CAST(regexp_extract(file_path, '([^/]+)\\.[^./]*$', 1) AS
 SELECT scan_id, count(*) AS n_frames, avg(standing_confidence) AS mean_standing_confidence,
        avg(standing_confidence) > 0.5 AS standing
 FROM h JOIN s USING (artifact_id)
-WHERE length <> 0 AND standing_confidence IS NOT NULL AND NOT isnan(standing_confidence)
-  AND NOT isinf(standing_confidence)
+WHERE length <> 0
 GROUP BY scan_id
 """
 
@@ -822,3 +821,42 @@ SELECT artifact_id, 'linear_test' AS model_id,
        11.35 + 100 * (""" + " + ".join(f"features[{4 * i + 4}]" for i in range(11)) + """) AS predicted
 FROM b
 """
+
+FRAMES_PAIRED_BY_ORDER = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts ORDER BY artifact_id),
+p AS (SELECT d.artifact_id AS depth_artifact_id, c.artifact_id AS rgb_artifact_id, d.scan_id,
+             CAST(c.order_number - d.order_number AS INTEGER) AS order_gap, d.file_path AS depth_path, c.file_path AS rgb_path,
+             d.person_id = c.person_id AS same,
+             row_number() OVER (PARTITION BY d.artifact_id ORDER BY abs(c.order_number - d.order_number), c.order_number,
+                                c.artifact_id) AS k
+      FROM a d JOIN a c ON c.scan_id = d.scan_id AND abs(c.order_number - d.order_number) <= 1
+      WHERE d.format IN ('depth', 'application/zip') AND c.format IN ('rgb', 'image/jpeg'))
+SELECT depth_artifact_id, rgb_artifact_id, scan_id, order_gap, depth_path, rgb_path FROM p WHERE k = 1 AND same
+"""
+
+ARTIFACTS_WITH_FILES = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts ORDER BY artifact_id)
+SELECT artifact_id, file_path AS stored_path, 'capture' AS kind, scan_id, person_id FROM a
+WHERE file_path IN (SELECT file_path FROM captures)
+UNION ALL
+SELECT artifact_id, s.file_path, 'skeleton', scan_id, person_id
+FROM a JOIN (SELECT DISTINCT file_path FROM skeletons) s
+  ON CAST(artifact_id AS VARCHAR) = regexp_extract(s.file_path, '([^/]+)\\.obj$', 1)
+"""
+
+NUTRITION_PREVALENCE = f"""
+WITH c AS ({CLASSIFY_NUTRITION}), z AS ({GROWTH_ZSCORES}),
+m AS (SELECT DISTINCT ON (measurement_id) * FROM measurements ORDER BY measurement_id),
+r AS (SELECT c.*, CAST(date_trunc('quarter', m.measured_at) AS DATE) AS quarter_start, coalesce(z.sex, 'unknown') AS sex,
+             CASE WHEN z.age_days <= 730 THEN 'up_to_730' ELSE 'above_730' END AS age_group,
+             row_number() OVER (PARTITION BY c.person_id, date_trunc('quarter', m.measured_at)
+                                ORDER BY m.measured_at DESC, measurement_id DESC) AS k
+      FROM c JOIN z USING (measurement_id) JOIN m USING (measurement_id)
+      WHERE z.age_days BETWEEN 1 AND 1825 AND (m.height IS NULL OR (m.height > 45 AND m.height <= 120))
+        AND (m.weight IS NULL OR (m.weight > 0 AND m.weight <= 40)))
+SELECT quarter_start, sex, age_group, count(*) AS n_children,
+       100 * avg(CAST(stunting <> 'healthy' AS INTEGER)) AS pct_stunted,
+       100 * avg(CAST(underweight <> 'healthy' AS INTEGER)) AS pct_underweight,
+       100 * avg(CAST(acute <> 'healthy' AS INTEGER)) AS pct_acute, 100 * avg(CAST(acute = 'SAM' AS INTEGER)) AS pct_sam
+FROM r WHERE k = 1 GROUP BY ALL
+"""
