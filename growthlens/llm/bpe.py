@@ -27,6 +27,7 @@ from growthlens.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE, _LETTER, _NUMBER, _SIGN = range(4)
 _STEP = 1 << 20
+_ROWS = 1 << 17
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +91,12 @@ def gather(flat: np.ndarray, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarr
     """The chosen rows of a ragged array, joined, and their offsets."""
     size = np.diff(at)[rows]
     out = np.append(0, np.cumsum(size))
-    return flat[np.repeat(at[:-1][rows] - out[:-1], size) + np.arange(out[-1])], out
+    joined = np.empty(out[-1], flat.dtype)
+    for i in range(0, len(rows), _ROWS):
+        j = min(i + _ROWS, len(rows))
+        shift = np.repeat(at[:-1][rows[i:j]] - out[i:j], size[i:j])
+        joined[out[i]:out[j]] = flat[shift + np.arange(out[i], out[j])]
+    return joined, out
 
 
 class Vocabulary:
@@ -177,8 +183,8 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 2 * parts
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts, blocks = -(-tasks // 2), 4 * tasks
 
     def pack(batches):
         for batch in batches:
