@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import sys
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from growthlens.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE, _LETTER, _NUMBER, _SIGN = range(4)
-_STEP = 1 << 20
+_STEP = 1 << 18
 _ROWS = 1 << 17
 
 
@@ -103,9 +103,8 @@ class Vocabulary:
     """A byte-level BPE vocabulary given as the content of a rank file: base64 token and rank per line."""
 
     def __init__(self, content: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-        make = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self._listed, self._whole = make("listed", r"[^\x00]+|\x00"), make("whole", r"(?s:.+)")
+        self._content = content
+        ranks = self._ranks()
         self._zero = ranks[b"\0"]
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -113,11 +112,24 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.at = np.append(0, np.cumsum([len(t) for t in tokens]))
 
+    def _ranks(self) -> dict[bytes, int]:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, self._content.splitlines())}
+
+    @cached_property
+    def _listed(self) -> tiktoken.Encoding:
+        """Merges the words of a list that zero bytes separate."""
+        return tiktoken.Encoding("listed", pat_str=r"[^\x00]+|\x00", mergeable_ranks=self._ranks(), special_tokens={})
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        """Merges a text as one word; only for words that hold a zero byte."""
+        return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self._ranks(), special_tokens={})
+
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the words, joined, and their offsets.  A word is merged as one piece."""
         odd = {i: self._whole.encode_ordinary(w.decode()) for i, w in enumerate(words) if b"\0" in w}
         text = b"\0".join([b"" if i in odd else w for i, w in enumerate(words)] if odd else words).decode()
-        ids = np.array(self._listed.encode_ordinary(text), np.uint32)
+        ids = self._listed.encode_to_numpy(text, disallowed_special=())
         zero = np.flatnonzero(ids == self._zero)
         at = np.append(0, zero - np.arange(len(zero))) if words else np.zeros(0, np.int64)
         ids = np.delete(ids, zero)
