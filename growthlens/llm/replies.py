@@ -68,10 +68,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     columns are ignored, and of rows that repeat an identifier one is used.  Returns
     ``conversation_id`` (its first message), ``position`` (from 0), ``message_id``,
     ``parent_id`` (null for a first message), ``depth`` and ``text``.  A message that
-    quotes nothing known starts a conversation; a null text counts as empty.
+    quotes nothing known starts a conversation; a null text counts as empty.  Messages
+    without an identifier have no place in the order and are left out.
     """
     ship_package(messages.sparkSession)
-    rows = messages.select("message_id", "text").dropDuplicates(["message_id"])
+    rows = messages.filter("message_id is not null").select("message_id", "text").dropDuplicates(["message_id"])
     parts = cut_lineage(rows.mapInArrow(_passages, "message_id long, level int, key long, size long").distinct())
     authors = parts.filter("level = 0").groupBy("key").agg(F.min("message_id").alias("parent_id"))
     likely = (parts.filter("level > 0").join(authors, "key").filter("parent_id < message_id")
