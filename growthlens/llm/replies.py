@@ -1,10 +1,11 @@
 """Conversations from messages that quote each other, linked by what they quote.
 
 Quoted lines start with one ``>`` per level.  Own and quoted passages are normalised
-and hashed; a quoted passage points to the earliest message that wrote it.  A message
+and hashed; a quoted passage points to the last message before that wrote it, so
+greetings that many messages share do not tie their conversations together.  A message
 answers the one that wrote most of what it quotes at the lowest level.  Chains of
-answers are followed by doubling, so long threads take few rounds.  The result holds
-each message's own words only, in the order of the replies.
+answers are followed by doubling, each only until it reaches its first message.  The
+result holds each message's own words only, in the order of the replies.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.ordering import range_position
@@ -48,8 +49,8 @@ def _keys(lines: list[str]) -> dict[int, int]:
 
 def _passages(batches):
     for batch in batches:
-        found = [(i, level, k, n) for i, t in zip(batch["message_id"].to_pylist(), batch["text"].to_pylist())
-                 for level, lines in quote_levels(t or "") for k, n in _keys(lines).items()]
+        found = [(i, *part) for i, t in zip(batch["message_id"].to_pylist(), batch["text"].to_pylist())
+                 for part in dict.fromkeys((level, k, n) for level, lines in quote_levels(t or "") for k, n in _keys(lines).items())]
         columns = zip(*found) if found else [()] * 4
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
                               ["message_id", "level", "key", "size"])
@@ -61,6 +62,38 @@ def _own_words(batches):
         yield pa.record_batch([batch["message_id"], pa.array(own, pa.string())], ["message_id", "text"])
 
 
+def last_authors(parts: DataFrame) -> DataFrame:
+    """Each quoted passage of ``parts`` with ``parent_id``, the last message before it that wrote that passage.
+
+    parts: ``message_id``, ``level``, ``key``, ``size`` and ``block``, which numbers ranges of
+    ``message_id`` in rising order.  A passage that very many messages share is searched
+    block by block, so no task holds all its rows.
+    """
+    wrote = F.max(F.when(F.col("level") == 0, F.col("message_id")))
+    earlier = Window.partitionBy("key", "block").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (parts.groupBy("key", "block").agg(wrote.alias("last"))
+              .select("key", "block", F.max("last").over(blocks).alias("before")))
+    return (parts.withColumn("near", wrote.over(earlier)).filter("level > 0").join(before, ["key", "block"])
+            .withColumn("parent_id", F.coalesce("near", "before")).filter("parent_id is not null")
+            .select("message_id", "level", "size", "parent_id"))
+
+
+def first_messages(links: DataFrame) -> DataFrame:
+    """Per linked message the first one of its chain, ``top``, and the number of ``steps`` to it.
+
+    links: ``message_id`` and a smaller ``parent_id``.
+    """
+    answered = links.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("open"))
+    chains = cut_lineage(links.join(answered, "parent_id", "left").select(
+        "message_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("steps"), F.coalesce("open", F.lit(False)).alias("open")))
+    while chains.filter("open").limit(1).count():
+        above = chains.toDF("top", "next", "more", "on")
+        longer = chains.filter("open").join(above, "top").select("message_id", "next", F.col("steps") + F.col("more"), "on")
+        chains = cut_lineage(chains.filter("not open").union(longer))
+    return chains.drop("open")
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """Every message in its conversation, without quotations.
 
@@ -73,24 +106,14 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     ship_package(messages.sparkSession)
     rows = messages.filter("message_id is not null").select("message_id", "text").dropDuplicates(["message_id"])
-    parts = cut_lineage(rows.mapInArrow(_passages, "message_id long, level int, key long, size long").distinct())
-    authors = parts.filter("level = 0").groupBy("key").agg(F.min("message_id").alias("parent_id"))
-    likely = (parts.filter("level > 0").join(authors, "key").filter("parent_id < message_id")
-              .groupBy("message_id", "parent_id").agg(F.min("level").alias("level"), F.sum("size").alias("size")))
-    parents = likely.groupBy("message_id").agg(F.min(F.struct("level", -F.col("size"), "parent_id"))["parent_id"].alias("parent_id"))
-    links = cut_lineage(parents.withColumn("steps", F.lit(1).cast("long")))
-    chains = links.toDF("message_id", "top", "steps")
-    while True:
-        above = chains.toDF("top", "next", "more")
-        chains = cut_lineage(chains.join(above, "top", "left").select(
-            "message_id", F.coalesce("next", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.col("next").isNotNull().alias("moved")))
-        moved = chains.filter("moved").limit(1).count()
-        chains = chains.drop("moved")
-        if not moved:
-            break
+    found = rows.mapInArrow(_passages, "message_id long, level int, key long, size long")
+    parts = cut_lineage(found.repartitionByRange("message_id").withColumn("block", F.spark_partition_id()))
+    likely = last_authors(parts).groupBy("message_id", "parent_id").agg(F.min("level").alias("level"), F.sum("size").alias("size"))
+    parents = likely.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "parent_id"))["parent_id"].alias("parent_id"))
+    links = cut_lineage(parents)
+    chains = first_messages(links)
     own = rows.mapInArrow(_own_words, "message_id long, text string")
-    out = (own.join(links.drop("steps"), "message_id", "left").join(chains, "message_id", "left")
+    out = (own.join(links, "message_id", "left").join(chains, "message_id", "left")
            .select(F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "parent_id",
                    F.coalesce("steps", F.lit(0)).alias("depth"), "text"))
     return range_position(out, ["message_id"], ["conversation_id"]).select(

@@ -31,5 +31,13 @@ def test_a_long_thread(spark):
     assert {(r.conversation_id, r.position, r.depth, r.text) for r in conversations(df).collect()} == {(0, i, i, f"word {i}") for i in range(40)}
 
 
+def test_shared_greetings_keep_conversations_apart(spark):
+    """Made-up mails: many conversations start with the same words; each answer belongs to the last one before it."""
+    df = spark.createDataFrame([(4 * i + j, t) for i in range(50) for j, t in enumerate(("Hello.", "> Hello.\nYes?", ">> Hello.\n> Yes?\nNo."))]
+                               + [(None, "> Hello.")], "message_id long, text string").repartition(7)
+    got = {(r.message_id, r.conversation_id, r.parent_id, r.position) for r in conversations(df).collect()}
+    assert got == {(4 * i + j, 4 * i, 4 * i + j - 1 if j else None, j) for i in range(50) for j in range(3)}
+
+
 def test_no_rows(spark):
     assert conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
