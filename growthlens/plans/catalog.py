@@ -313,3 +313,50 @@ def artifacts_with_files(spark: SparkSession, root: str) -> DataFrame:
     with_capture = arts.join(captures, "file_path").withColumn("stored_path", F.col("file_path")).withColumn("kind", F.lit("capture"))
     with_skeleton = arts.join(named, "artifact_id").withColumn("kind", F.lit("skeleton"))
     return with_capture.select(*columns).union(with_skeleton.select(*columns))
+
+
+def merge_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Give children registered more than once under one sticker code one id and one Train/Test group.
+
+    A child with any registration in Test is held out with all of them.  Blank codes
+    identify nobody, so such registrations stay children of their own.
+    """
+    persons = (t.read_table(spark, root, "persons").dropDuplicates(["person_id"])
+               .select("person_id", F.when(F.col("qr_code").rlike(r"\S"), F.col("qr_code")).alias("code"), F.col("data_category").alias("own")))
+    known = F.when(F.col("own").isin("Train", "Test"), F.col("own"))
+    shared = (persons.filter("code is not null").groupBy("code")
+              .agg(F.min("person_id").alias("first"), F.count(F.lit(1)).alias("n"), F.min(known).alias("group")))
+    category = F.when(F.col("code").isNull(), known).otherwise(F.col("group"))  # 'Test' sorts before 'Train'
+    return persons.join(shared, "code", "left").select(
+        "person_id", F.coalesce("first", "person_id").alias("child_id"), F.coalesce("n", F.lit(1)).cast("long").alias("n_registrations"),
+        category.alias("data_category"), (~category.eqNullSafe(F.col("own"))).alias("moved"))
+
+
+def reviewed_frames(spark: SparkSession, root: str, category: str = "Train") -> DataFrame:
+    """Depth frames of a Train/Test group with encoded labels and the ``reason`` why one is unfit for training, if any."""
+    m = t.manual_measurements(spark, root).filter(
+        F.col("age_days").between(182.5, 1825) & F.col("weight").isNotNull() & ~F.isnan("weight") & ~F.isnan("height"))
+    truth = ev.same_day_truth(m, columns=("measurement_id", "age_days", "height", "weight", "muac"))
+    persons = t.read_table(spark, root, "persons").filter(F.col("data_category") == category).select(
+        "person_id", colfn.sex_code("sex").alias("sex"))
+    scans = (t.read_table(spark, root, "scans").select("scan_id", "person_id", "scan_type", F.to_date("started_at").alias("scan_date"))
+             .join(persons, "person_id").join(truth, ["person_id", "scan_date"], "left"))
+    reason = (F.when(~F.coalesce(F.col("tag").isin("good", "bad"), F.lit(False)), "tag")
+              .when(~F.coalesce(F.col("scan_type").isin(100, 101, 102, 200, 201, 202), F.lit(False)), "scan_type")
+              .when(F.col("sex").isNull(), "sex").when(F.col("measurement_id").isNull(), "label"))
+    return t.depth_artifacts(spark, root).select("artifact_id", "scan_id", "tag").join(scans, "scan_id").select(
+        "artifact_id", "scan_id", "person_id", "scan_type", F.col("scan_type").isin(100, 101, 102).alias("standing"),
+        (F.col("tag") == "good").cast("int").alias("quality"), (F.col("sex") == "M").cast("int").alias("sex_code"),
+        "age_days", "height", "weight", "muac", reason.alias("reason"))
+
+
+def select_quality_cohort(spark: SparkSession, root: str, category: str = "Train") -> DataFrame:
+    """Reviewed depth frames fit for training a quality model: tagged good or bad, with a same-day measurement."""
+    return reviewed_frames(spark, root, category).filter("reason is null").drop("reason")
+
+
+def write_quality_cohort(spark: SparkSession, root: str, path: str, category: str = "Train") -> None:
+    """Write the accepted frames, and the others with the first reason against each, under ``path``."""
+    frames = reviewed_frames(spark, root, category)
+    frames.filter("reason is null").drop("reason").write.mode("errorifexists").parquet(f"{path}/accepted")
+    frames.filter("reason is not null").select("artifact_id", "reason").write.mode("errorifexists").parquet(f"{path}/rejects")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.columns import posture_of, sex_code
@@ -212,3 +212,20 @@ def nutrition_prevalence(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_children"), share("stunting", "moderate", "severe").alias("pct_stunted"),
                  share("underweight", "moderate", "severe").alias("pct_underweight"),
                  share("acute", "MAM", "SAM").alias("pct_acute"), share("acute", "SAM").alias("pct_sam")))
+
+
+def growth_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    """Every child's visits in order, with the height gained and the change in z-scores since the visit before.
+
+    A visit is a day with a plausible manual measurement; the earliest one of the day
+    stands for it, so a child has at most one row per calendar day.
+    """
+    m = t.manual_measurements(spark, root).filter(
+        (F.col("height") > 45) & (F.col("height") <= 120) & (F.col("weight").isNull() | ((F.col("weight") > 0) & (F.col("weight") <= 40))))
+    visits = ev.same_day_truth(m).withColumnRenamed("scan_date", "visit_date").join(_persons_sex(spark, root), "person_id", "left")
+    z = gr.score_growth(visits, t.read_table(spark, root, "growth_standards"), indicators=("lhfa", "wfs"))
+    by_date = Window.partitionBy("person_id").orderBy("visit_date")
+    since = lambda c: F.col(c) - F.lag(c).over(by_date)
+    return z.select("person_id", "visit_date", F.row_number().over(by_date).alias("visit_number"), "measurement_id", "height",
+                    "z_lhfa", "z_wfs", F.date_diff("visit_date", F.lag("visit_date").over(by_date)).alias("days_since_previous"),
+                    since("height").alias("height_gain"), since("z_lhfa").alias("change_lhfa"), since("z_wfs").alias("change_wfs"))

@@ -860,3 +860,46 @@ SELECT quarter_start, sex, age_group, count(*) AS n_children,
        100 * avg(CAST(acute <> 'healthy' AS INTEGER)) AS pct_acute, 100 * avg(CAST(acute = 'SAM' AS INTEGER)) AS pct_sam
 FROM r WHERE k = 1 GROUP BY ALL
 """
+
+GROWTH_TRAJECTORIES = f"""
+WITH g AS ({GROWTH_ZSCORES}),
+d AS (
+  SELECT DISTINCT ON (m.person_id, CAST(m.measured_at AS DATE)) m.person_id, CAST(m.measured_at AS DATE) AS visit_date,
+         m.measurement_id, m.height, g.z_lhfa, g.z_wfs
+  FROM measurements m JOIN g USING (measurement_id)
+  WHERE m.type = 'manual' AND m.height > 45 AND m.height <= 120 AND (m.weight IS NULL OR (m.weight > 0 AND m.weight <= 40))
+  ORDER BY m.person_id, CAST(m.measured_at AS DATE), m.measured_at, m.measurement_id)
+SELECT person_id, visit_date, CAST(row_number() OVER w AS INTEGER) AS visit_number, measurement_id, height, z_lhfa, z_wfs,
+       CAST(visit_date - lag(visit_date) OVER w AS INTEGER) AS days_since_previous, height - lag(height) OVER w AS height_gain,
+       z_lhfa - lag(z_lhfa) OVER w AS change_lhfa, z_wfs - lag(z_wfs) OVER w AS change_wfs
+FROM d WINDOW w AS (PARTITION BY person_id ORDER BY visit_date)
+"""
+
+MERGED_REGISTRATIONS = r"""
+WITH p AS (
+  SELECT DISTINCT ON (person_id) person_id, data_category,
+         CASE WHEN regexp_matches(qr_code, '\S') THEN 'code ' || qr_code ELSE 'person ' || person_id END AS child
+  FROM persons ORDER BY person_id),
+c AS (
+  SELECT person_id, data_category AS own, min(person_id) OVER w AS child_id, count(*) OVER w AS n_registrations,
+         count(*) FILTER (data_category = 'Test') OVER w AS tests, count(*) FILTER (data_category = 'Train') OVER w AS trains
+  FROM p WINDOW w AS (PARTITION BY child)),
+r AS (SELECT *, CASE WHEN tests > 0 THEN 'Test' WHEN trains > 0 THEN 'Train' END AS data_category FROM c)
+SELECT person_id, child_id, n_registrations, data_category, data_category IS DISTINCT FROM own AS moved FROM r
+"""
+
+QUALITY_COHORT = """
+WITH a AS (SELECT DISTINCT ON (artifact_id) * FROM artifacts WHERE format IN ('depth', 'application/zip') ORDER BY artifact_id),
+m AS (
+  SELECT DISTINCT ON (person_id, CAST(measured_at AS DATE)) *, CAST(measured_at AS DATE) AS day FROM measurements
+  WHERE type = 'manual' AND height IS NOT NULL AND weight IS NOT NULL AND NOT isnan(height) AND NOT isnan(weight)
+    AND age_days BETWEEN 182.5 AND 1825
+  ORDER BY person_id, CAST(measured_at AS DATE), measured_at, measurement_id)
+SELECT a.artifact_id, a.scan_id, s.person_id, s.scan_type, s.scan_type < 200 AS standing,
+       CASE a.tag WHEN 'good' THEN 1 ELSE 0 END AS quality,
+       CASE WHEN lower(trim(p.sex)) IN ('m', 'male') THEN 1 ELSE 0 END AS sex_code, m.age_days, m.height, m.weight, m.muac
+FROM a JOIN scans s USING (scan_id) JOIN persons p ON p.person_id = s.person_id
+JOIN m ON m.person_id = s.person_id AND m.day = CAST(s.started_at AS DATE)
+WHERE p.data_category = 'Train' AND a.tag IN ('good', 'bad') AND s.scan_type IN (100, 101, 102, 200, 201, 202)
+  AND lower(trim(p.sex)) IN ('f', 'female', 'm', 'male')
+"""
