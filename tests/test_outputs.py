@@ -42,3 +42,13 @@ def test_roc_points_run_from_corner_to_corner(spark):
     assert len(points) == 101 and (points[0].true_positive_rate, points[0].false_positive_rate) == (1.0, 1.0)
     direct = lambda t, a: sum(s >= t for _, x, s in rows if x == a) / sum(x == a for _, x, _ in rows)
     assert points[50].true_positive_rate == direct(0.5, True) and points[50].false_positive_rate == direct(0.5, False)
+
+
+def test_quality_cohort_accepts_or_rejects_every_candidate(spark, data_dir, tmp_path):
+    from growthlens.plans import catalog
+    root = f"{data_dir}/sf0.001"
+    catalog.write_quality_cohort(spark, root, str(tmp_path / "cohort"))
+    accepted, rejects = (spark.read.parquet(str(tmp_path / "cohort" / n)) for n in ("accepted", "rejects"))
+    ids = [r.artifact_id for r in accepted.select("artifact_id").union(rejects.select("artifact_id")).collect()]
+    assert len(ids) == len(set(ids)) == catalog.reviewed_frames(spark, root).count() > 0
+    assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"tag", "scan_type", "sex", "label"}
