@@ -78,3 +78,11 @@ def norm_version(c: Column | str) -> Column:
     """App version trimmed and lower-cased."""
     c = F.col(c) if isinstance(c, str) else c
     return F.lower(F.trim(c))
+
+
+def height_reject_reason(height: Column | str, scan_type: Column | str) -> Column:
+    """Why a height in centimetres is not plausible for a scan type; NULL when it is."""
+    h = F.col(height) if isinstance(height, str) else height
+    t = F.col(scan_type) if isinstance(scan_type, str) else scan_type
+    return (F.when(~is_valid_number(h), F.lit("not_a_number")).when(h < 45, F.lit("too_small"))
+            .when(h > 130, F.lit("too_large")).when(t.between(200, 299) & (h > 100), F.lit("lying_too_large")))

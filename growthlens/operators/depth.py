@@ -7,14 +7,9 @@ pose (quaternion qx qy qz qw and position px py pz).
 The pose matrix M (row-major 4x4) holds the transpose of the quaternion's
 rotation matrix in its top-left 3x3 block, ``(-px, -py, -pz, 1)`` as its last
 row and zeros in the last column of the first three rows; without a pose it is
-the identity.  With camera coordinates ``v = (-d (x - cx) / fx, -d (y - cy) / fy, d, 1)``:
-
-* the exported world point of a pixel (``world_points``) is
-  ``w = M . v`` taken as ``(w0 / |w3|, -w1 / |w3|, w2)``, the layout the catalog's
-  point exports use;
-* the geometry steps (floor, child, height) use the rigid motion of the device,
-  ``v . M = R v - p`` (``rigid_points``), in which the floor is a level plane and
-  heights come out in metres above it.
+the identity.  With camera coordinates ``v = (-d (x - cx) / fx, -d (y - cy) / fy, d, 1)``
+the world point of a pixel is ``v . M = R v - p``, the rigid motion of the device: the
+floor is a level plane and heights come out in metres above it.
 """
 
 from __future__ import annotations
@@ -73,18 +68,6 @@ def world_points(d: np.ndarray, fx: float, fy: float, cx: float, cy: float, m: n
     w, h = d.shape
     x = np.arange(w, dtype=np.float64)[:, None]
     y = np.arange(h, dtype=np.float64)[None, :]
-    v = (-d * (x - cx) / fx, -d * (y - cy) / fy, d, np.ones_like(d))
-    out = [m[i, 0] * v[0] + m[i, 1] * v[1] + m[i, 2] * v[2] + m[i, 3] * v[3] for i in range(4)]
-    s = np.abs(out[3])
-    s[s == 0] = 1.0
-    return np.stack([out[0] / s, -(out[1] / s), out[2]], axis=-1)
-
-
-def rigid_points(d: np.ndarray, fx: float, fy: float, cx: float, cy: float, m: np.ndarray) -> np.ndarray:
-    """Points moved by the device pose as a rigid motion (v . M), y up; shape (width, height, 3)."""
-    w, h = d.shape
-    x = np.arange(w, dtype=np.float64)[:, None]
-    y = np.arange(h, dtype=np.float64)[None, :]
     v = (-d * (x - cx) / fx, -d * (y - cy) / fy, d)
     out = [v[0] * m[0, j] + v[1] * m[1, j] + v[2] * m[2, j] + m[3, j] for j in range(3)]
     return np.stack(out, axis=-1)
@@ -160,7 +143,7 @@ def analyse_frame(d: np.ndarray, fx, fy, cx, cy, pose) -> dict:
     m = pose_matrix(pose)
     s = smooth(d)
     svalid = s > 0
-    sp = rigid_points(s, fx, fy, cx, cy, m)
+    sp = world_points(s, fx, fy, cx, cy, m)
     floor, n_fp = floor_level(sp, svalid)
     out["floor"], out["n_floor_points"] = floor, n_fp
     labels = np.full(d.shape, LABEL_OTHER, dtype=np.int32)
@@ -199,7 +182,7 @@ def analyse_frame(d: np.ndarray, fx, fy, cx, cy, pose) -> dict:
     if not visible:
         out["reject_reason"] = "not_fully_visible"
         return out
-    raw = rigid_points(d, fx, fy, cx, cy, m)
+    raw = world_points(d, fx, fy, cx, cy, m)
     top = raw[..., 1][roots == child["region"]].max()
     out["height_cm"] = float((top - floor) * 100.0)
     return out
@@ -408,7 +391,7 @@ def anonymize(d: np.ndarray, fx, fy, cx, cy, pose, radius: float = HEAD_RADIUS_M
     info = analyse_frame(d, fx, fy, cx, cy, pose)
     if info["child_region"] is None:
         return None, 0
-    p = rigid_points(d, fx, fy, cx, cy, pose_matrix(pose))
+    p = world_points(d, fx, fy, cx, cy, pose_matrix(pose))
     roots = components((info["labels"].reshape(d.shape) == LABEL_OTHER) & (d > 0), d)
     child = roots == info["child_region"]
     ys = np.where(child, p[..., 1], -np.inf)
@@ -467,7 +450,7 @@ def lift_keypoints(d: np.ndarray, conf: np.ndarray, fx, fy, cx, cy, pose, floor:
     xs, ys = np.nonzero(d >= min_depth)          # sorted by x, then y
     if xs.size == 0:
         return [None] * len(kx)
-    p = rigid_points(d, fx, fy, cx, cy, pose_matrix(pose))
+    p = world_points(d, fx, fy, cx, cy, pose_matrix(pose))
     out = []
     for x0, y0 in zip(kx, ky):
         cost = np.trunc(np.abs(xs - x0) + np.abs(ys - y0) + 10.0 * d[xs, ys])
@@ -479,6 +462,17 @@ def lift_keypoints(d: np.ndarray, conf: np.ndarray, fx, fy, cx, cy, pose, floor:
     return out
 
 
+def capture_conditions(d: np.ndarray, fx, fy, cx, cy, pose) -> tuple[float | None, float | None]:
+    """Height of the camera above the floor and the least depth of anything standing on it, in metres."""
+    s = smooth(d)
+    p = world_points(s, fx, fy, cx, cy, pose_matrix(pose))
+    floor, _ = floor_level(p, s > 0)
+    if floor is None:
+        return None, None
+    above = (s > 0) & (p[..., 1] - floor >= FLOOR_MARGIN_M)
+    return -float(pose[5]) - floor, float(d[above].min()) if above.any() else None
+
+
 def height_from_mask(d: np.ndarray, mask: np.ndarray, fx, fy, cx, cy, pose, floor: float | None,
                      pitch_deg: float | None) -> tuple[float | None, str | None]:
     """Height from a supplied person mask (mask grid ``mask[x, y]``, any size).
@@ -504,7 +498,7 @@ def height_from_mask(d: np.ndarray, mask: np.ndarray, fx, fy, cx, cy, pose, floo
     dist = float(under.min())
     sx, sy = mw / w, mh / h
     flat = np.full(mask.shape, dist)
-    p = rigid_points(flat, fx * sx, fy * sy, (cx - w / 2) * sx + mw / 2, (cy - h / 2) * sy + mh / 2, pose_matrix(pose))
+    p = world_points(flat, fx * sx, fy * sy, (cx - w / 2) * sx + mw / 2, (cy - h / 2) * sy + mh / 2, pose_matrix(pose))
     top = p[..., 1][sel].max()
     tilt = 1 + 0.05 * math.sin(math.radians(pitch_deg or 0.0))
     return float(tilt * (top - floor) * 100 + 0.25), None

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from growthlens.functions.columns import height_reject_reason
 from growthlens.operators import depth as dk
 from growthlens.operators import evaluation as ev
 from growthlens.operators.frames import frame_mapper, map_in_arrow
@@ -39,7 +40,7 @@ def write_frames(frames: DataFrame, rejects: DataFrame, path: str) -> None:
 
 def attach_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Every capture file with its device's depth intrinsics scaled to pixels of the decoded size."""
-    f = cp.all_frames(spark, root)
+    f = cp.all_frames(spark, root, pixels=False)
     return f.select("file_path", "device_id", "width", "height", "fx", "fy", "cx", "cy")
 
 
@@ -99,16 +100,21 @@ def pose_angles(pose: Column = None) -> tuple[Column, Column]:
     return pitch, heading
 
 
+def _posed_headers(spark: SparkSession, root: str) -> DataFrame:
+    frames = cp.accepted_frames(spark, root, pixels=False)
+    return frames.filter(F.col("pose").isNotNull() & F.col("pose_valid"))
+
+
 def camera_geometry(spark: SparkSession, root: str) -> DataFrame:
     """Pitch and heading in degrees of every posed frame with a valid position."""
-    f = with_pose_terms(cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid")))
+    f = with_pose_terms(_posed_headers(spark, root))
     pitch, heading = pose_angles()
     return f.select("file_path", pitch.alias("pitch"), heading.alias("heading"))
 
 
 def camera_motion(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: last and total camera movement and turn between consecutive posed frames."""
-    f = with_pose_terms(cp.accepted_frames(spark, root).filter(F.col("pose").isNotNull() & F.col("pose_valid")))
+    f = with_pose_terms(_posed_headers(spark, root))
     arts = t.artifacts(spark, root).select("artifact_id", "order_number")
     _, heading = pose_angles()
     f = f.join(arts, "artifact_id").select("scan_id", "artifact_id", "order_number", heading.alias("heading"),
@@ -156,30 +162,23 @@ def pixel_points(spark: SparkSession, root: str) -> DataFrame:
     The pose terms are computed once per frame before the pixels are exploded,
     so the per-pixel expression stays small enough for whole-stage codegen.
     """
-    f = with_pose_terms(cp.accepted_frames(spark, root)
-                        .filter(F.col("fx").isNotNull() & F.col("fy").isNotNull() & F.col("cx").isNotNull()
-                                & F.col("cy").isNotNull() & F.col("pose_valid")))
+    f = with_pose_terms(cp.accepted_frames(spark, root).filter("pose_valid").dropna(subset=["fx", "fy", "cx", "cy"]))
     qx, qy, qz, qw, px, py, pz = _pose_terms()
     has = F.col("pose").isNotNull()
     r = [[1 - 2 * (qy * qy + qz * qz), 2 * (qx * qy - qz * qw), 2 * (qx * qz + qy * qw)],
          [2 * (qx * qy + qz * qw), 1 - 2 * (qx * qx + qz * qz), 2 * (qy * qz - qx * qw)],
          [2 * (qx * qz - qy * qw), 2 * (qy * qz + qx * qw), 1 - 2 * (qx * qx + qy * qy)]]
-    ident = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
-    # M[i][j] = R[j][i] for i, j < 3 and its last row is (-p, 1); identity without a pose.
-    terms = [F.when(has, r[j][i]).otherwise(F.lit(ident[i][j])).alias(f"m{i}{j}") for i in range(3) for j in range(3)]
-    terms += [F.when(has, -c).otherwise(F.lit(0.0)).alias(f"t{k}") for k, c in enumerate((px, py, pz))]
+    terms = [F.when(has, r[i][j]).otherwise(F.lit(float(i == j))).alias(f"r{i}{j}") for i in range(3) for j in range(3)]
+    terms += [F.when(has, c).otherwise(F.lit(0.0)).alias(f"p{i}") for i, c in enumerate((px, py, pz))]
     f = f.select("file_path", "height", "fx", "fy", "cx", "cy", *terms, F.posexplode("depth").alias("i", "depth")) \
         .filter(F.col("depth") > 0)
     x = F.floor(F.col("i") / F.col("height"))
     y = F.col("i") % F.col("height")
     d = F.col("depth")
     v = [-d * (x - F.col("cx")) / F.col("fx"), -d * (y - F.col("cy")) / F.col("fy"), d]
-    w = [sum(F.col(f"m{i}{j}") * v[j] for j in range(3)) for i in range(3)]
-    w3 = sum(F.col(f"t{j}") * v[j] for j in range(3)) + 1
-    s = F.when(F.abs(w3) == 0, F.lit(1.0)).otherwise(F.abs(w3))
+    w = [sum(F.col(f"r{i}{j}") * v[j] for j in range(3)) - F.col(f"p{i}") for i in range(3)]
     return f.select("file_path", x.cast("int").alias("x"), y.cast("int").alias("y"), "depth",
-                    (w[0] / s).alias("wx"), (-(w[1] / s)).alias("wy"), w[2].alias("wz"),
-                    F.col("i").cast("int").alias("point_index"))
+                    w[0].alias("wx"), w[1].alias("wy"), w[2].alias("wz"), F.col("i").cast("int").alias("point_index"))
 
 
 def world_points(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +191,7 @@ def _normals_kernel(row):
         return []
     d = dk.grid(row["depth"], row["width"], row["height"])
     s = dk.smooth(d)
-    p = dk.rigid_points(s, row["fx"], row["fy"], row["cx"], row["cy"], dk.pose_matrix(row["pose"]))
+    p = dk.world_points(s, row["fx"], row["fy"], row["cx"], row["cy"], dk.pose_matrix(row["pose"]))
     n = dk.normals(p, s > 0)
     return [{"file_path": row["file_path"], "width": row["width"], "height": row["height"],
              "nx": n[..., 0].ravel(), "ny": n[..., 1].ravel(), "nz": n[..., 2].ravel()}]
@@ -265,23 +264,15 @@ def height_from_depth(spark: SparkSession, root: str) -> DataFrame:
     return frame_analysis(spark, root).select("file_path", "floor", "height_cm", "reject_reason")
 
 
-def _gate_reason(v: Column, scan_type: Column) -> Column:
-    lying = scan_type.between(200, 299)
-    return (F.when(v.isNull() | F.isnan(v), F.lit("not_a_number")).when(v < 45, F.lit("too_small"))
-            .when(v > 130, F.lit("too_large")).when(lying & (v > 100), F.lit("lying_too_large")))
-
-
+SCAN_KEYS = (("scan_id", "bigint", pa.int64()), ("scan_type", "int", pa.int32()),
+             ("person_id", "bigint", pa.int64()), ("scan_date", "date", pa.date32()))
 GEOMETRY_TOLERANCES_CM = (0.2, 0.4, 0.6, 1.0, 1.2, 1.4, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0)
 
 
 def geometric_scan_heights(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: median gated geometric height, spread, frames, camera pitch, truth and error."""
-    a = frame_analysis(spark, root).select("file_path", "height_cm", "reject_reason")
-    f = with_pose_terms(cp.accepted_frames(spark, root)
-                        .select("file_path", "scan_id", "scan_type", "person_id", "scan_date", "pose"))
-    pitch, _ = pose_angles()
-    rows = a.join(f, "file_path").withColumn("pitch", pitch)
-    rows = rows.withColumn("gate", F.coalesce("reject_reason", _gate_reason(F.col("height_cm"), F.col("scan_type"))))
+    rows = frame_heights(cp.accepted_frames(spark, root), keep=SCAN_KEYS)
+    rows = rows.withColumn("gate", F.coalesce("reject_reason", height_reject_reason("height_cm", "scan_type")))
     ok = rows.filter(F.col("gate").isNull() & F.col("scan_id").isNotNull())
     truth = ev.same_day_truth(t.manual_measurements(spark, root), required=("height",))
     g = ok.groupBy("scan_id", "scan_type", "person_id", "scan_date").agg(
@@ -422,8 +413,8 @@ def _export_kernel(row):
     info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
     m = dk.pose_matrix(row["pose"])
     s = dk.smooth(d)
-    p = dk.rigid_points(d, row["fx"], row["fy"], row["cx"], row["cy"], m)
-    n = dk.normals(dk.rigid_points(s, row["fx"], row["fy"], row["cx"], row["cy"], m), s > 0)
+    p = dk.world_points(d, row["fx"], row["fy"], row["cx"], row["cy"], m)
+    n = dk.normals(dk.world_points(s, row["fx"], row["fy"], row["cx"], row["cy"], m), s > 0)
     valid = d > 0
     pts = p[valid]
     pts[:, 1] -= info["floor"] or 0.0
@@ -440,7 +431,7 @@ def _mesh_kernel(row):
     import io
     d = dk.grid(row["depth"], row["width"], row["height"])
     info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
-    p = dk.rigid_points(d, row["fx"], row["fy"], row["cx"], row["cy"], dk.pose_matrix(row["pose"]))
+    p = dk.world_points(d, row["fx"], row["fy"], row["cx"], row["cy"], dk.pose_matrix(row["pose"]))
     index, faces = dk.triangulate(d)
     order = np.argsort(index[index >= 0])
     pts = p[index >= 0][order]
@@ -521,15 +512,14 @@ def lift_joints(spark: SparkSession, root: str, colour_size=COLOUR_SIZE) -> Data
     from growthlens.plans.pose import ingest_pose_results
     kp = ingest_pose_results(spark, root).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     colour = t.colour_artifacts(spark, root).select(F.col("artifact_id"), "scan_id", "order_number")
-    frames = cp.accepted_frames(spark, root).join(t.artifacts(spark, root).select("artifact_id", "order_number"),
-                                                  "artifact_id")
-    depth = (frames.filter(F.col("order_number").isNotNull())
+    orders = t.artifacts(spark, root).select("artifact_id", "order_number").filter(F.col("order_number").isNotNull())
+    depth = (cp.accepted_frames(spark, root, pixels=False).join(orders, "artifact_id")
              .groupBy("scan_id", "order_number").agg(F.min("file_path").alias("file_path")))
     per_frame = (kp.join(colour, "artifact_id").join(depth, ["scan_id", "order_number"])
                  .groupBy("file_path")
                  .agg(F.collect_list(F.concat_ws(":", "result_id", "person_index", "joint")).alias("keys"),
                       F.collect_list("x").alias("kx"), F.collect_list("y").alias("ky")))
-    rows = frames.select(*KERNEL_INPUT, "confidence").join(per_frame, "file_path")
+    rows = cp.accepted_frames(spark, root).select(*KERNEL_INPUT, "confidence").join(per_frame, "file_path")
     fields = [("file_path", "string", pa.string()), ("result_id", "bigint", pa.int64()),
               ("person_index", "int", pa.int32()), ("joint", "int", pa.int32()), ("px", "int", pa.int32()),
               ("py", "int", pa.int32()), ("x", "double", pa.float64()), ("y", "double", pa.float64()),
@@ -561,7 +551,7 @@ def height_from_masks(frames: DataFrame, masks: DataFrame) -> DataFrame:
 
 
 def _frame_height_kernel(row):
-    out = {"file_path": row["file_path"], "floor": None, "height_cm": None, "reject_reason": row["reject_reason"],
+    out = row | {"file_path": row["file_path"], "floor": None, "height_cm": None, "reject_reason": row["reject_reason"],
            "pitch": None, "heading": None}
     if row["reject_reason"] is None:
         d = dk.grid(row["depth"], row["width"], row["height"])
@@ -572,9 +562,36 @@ def _frame_height_kernel(row):
     return [out]
 
 
-def frame_heights(frames: DataFrame) -> DataFrame:
-    """Per decoded (or rejected) frame row: floor, height, reject reason and camera angles, in one kernel pass."""
-    return _map(frames.select(*KERNEL_INPUT, "reject_reason"), _frame_height_kernel,
+def frame_heights(frames: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Per decoded (or rejected) frame row: floor, height, reject reason and camera angles, in one kernel pass.
+
+    ``keep``: columns to hand through, each as (name, Spark type, Arrow type).
+    """
+    return _map(frames.select(*KERNEL_INPUT, "reject_reason", *[name for name, _, _ in keep]), _frame_height_kernel,
                 [("file_path", "string", pa.string()), ("floor", "double", pa.float64()),
                  ("height_cm", "double", pa.float64()), ("reject_reason", "string", pa.string()),
-                 ("pitch", "double", pa.float64()), ("heading", "double", pa.float64())])
+                 ("pitch", "double", pa.float64()), ("heading", "double", pa.float64()), *keep])
+
+
+def _conditions_kernel(row):
+    d = dk.grid(row["depth"], row["width"], row["height"])
+    height, distance = dk.capture_conditions(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
+    if distance is None:
+        return []
+    return [{"scan_id": row["scan_id"], "camera_height": height, "child_distance": distance}]
+
+
+def scan_capture_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Per scan: median height of the phone above the floor and median distance of the child, in centimetres.
+
+    Frames need a device pose and known intrinsics; the old 180 x 135 format is left out, and so
+    are frames without a floor or without anything standing on it.
+    """
+    frames = cp.accepted_frames(spark, root).filter(
+        F.col("pose").isNotNull() & F.col("pose_valid") & F.col("scan_id").isNotNull()
+        & ~((F.col("width") == 180) & (F.col("height") == 135))).dropna(subset=["fx", "fy", "cx", "cy"])
+    rows = _map(frames.select(*KERNEL_INPUT, "scan_id"), _conditions_kernel,
+                [("scan_id", "bigint", pa.int64()), ("camera_height", "double", pa.float64()),
+                 ("child_distance", "double", pa.float64())])
+    return rows.groupBy("scan_id").agg(F.count(F.lit(1)).alias("n_frames"),
+                                       *[(F.median(c) * 100).alias(c) for c in ("camera_height", "child_distance")])

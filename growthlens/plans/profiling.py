@@ -31,8 +31,9 @@ def profile_measurements(spark: SparkSession, root: str, columns=PROFILE_COLUMNS
         "column_name", "n", "mean", "stddev", "min", "q1", "median", "q3", "max", "n_persons")
 
 
-def _artifact_attributes(spark: SparkSession, root: str) -> DataFrame:
-    arts = t.artifacts(spark, root).select("artifact_id", "scan_id", "person_id")
+def _scan_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Number of artifacts per scan and child, with what is known of the scan, the child and the device."""
+    arts = (t.artifacts(spark, root).groupBy("scan_id", "person_id").agg(F.count(F.lit(1)).alias("n_artifacts")))
     scans = t.read_table(spark, root, "scans").select(
         "scan_id", "scan_type", "scan_version", "device_id", F.to_date("started_at").alias("scan_date"))
     persons = t.read_table(spark, root, "persons").select("person_id", "sex", "birth_date")
@@ -43,13 +44,13 @@ def _artifact_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def value_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Counts per attribute value at artifact, scan and person level."""
-    a = _artifact_attributes(spark, root)
+    a = _scan_attributes(spark, root)
     years = F.floor(F.datediff("scan_date", "birth_date") / 365)
     attrs = [("age_years", years), ("sex", F.col("sex")), ("device", F.col("model")),
              ("version", F.col("scan_version")), ("scan_type", F.col("scan_type"))]
-    long = a.select("artifact_id", "scan_id", "person_id", F.inline(F.array(*[
+    long = a.select("scan_id", "person_id", "n_artifacts", F.inline(F.array(*[
         F.struct(F.lit(n).alias("attribute"), c.cast("string").alias("value")) for n, c in attrs])))
-    g = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("artifact"),
+    g = long.groupBy("attribute", "value").agg(F.sum("n_artifacts").alias("artifact"),
                                                F.count_distinct("scan_id").alias("scan"),
                                                F.count_distinct("person_id").alias("person"))
     return g.select(F.inline(F.array(*[F.struct(F.lit(lv).alias("level"), F.col("attribute"), F.col("value"),
@@ -58,10 +59,11 @@ def value_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_type_age_table(spark: SparkSession, root: str, years=5) -> DataFrame:
     """Artifact counts by scan type and whole years of age 0 to 4, zero-filled."""
-    a = _artifact_attributes(spark, root).filter(F.col("birth_date").isNotNull())
+    a = _scan_attributes(spark, root).filter(F.col("birth_date").isNotNull())
     y = F.floor(F.datediff("scan_date", "birth_date") / 365)
     a = a.withColumn("__y", y).filter(F.col("__y").between(0, years - 1))
-    return a.groupBy("scan_type").agg(*[F.count_if(F.col("__y") == i).alias(f"y{i}") for i in range(years)])
+    return a.groupBy("scan_type").agg(*[F.sum(F.when(F.col("__y") == i, F.col("n_artifacts")).otherwise(0)).alias(f"y{i}")
+                                        for i in range(years)])
 
 
 def approx_error_quantiles(spark: SparkSession, root: str, quantiles=(0.5, 0.9, 0.95, 0.99),

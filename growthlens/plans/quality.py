@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import is_valid_number, posture_of
+from growthlens.functions.columns import height_reject_reason, posture_of
 from growthlens.sources import pose as ps
 from growthlens.sources import tables as t
 
@@ -117,10 +117,7 @@ def gate_height_results(spark: SparkSession, root: str) -> DataFrame:
     res = t.results(spark, root, model_prefix="height").select("result_id", "artifact_id", "model_id", "float_value")
     scans = t.read_table(spark, root, "scans").select("scan_id", "scan_type")
     arts = t.artifacts(spark, root).select("artifact_id", "scan_id")
-    v = F.col("float_value")
-    lying = F.col("scan_type").between(200, 299)
-    reason = (F.when(~is_valid_number(v), F.lit("not_a_number")).when(v < 45, F.lit("too_small"))
-              .when(v > 130, F.lit("too_large")).when(lying & (v > 100), F.lit("lying_too_large")))
+    reason = height_reject_reason("float_value", "scan_type")
     return (res.join(arts, "artifact_id", "left").join(scans, "scan_id", "left")
             .select("result_id", "artifact_id", "model_id", "scan_type", "float_value",
                     reason.isNull().alias("accepted"), reason.alias("reject_reason")))

@@ -7,6 +7,7 @@ bucket rather than in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.ordering import global_position, range_position, seeded_hash, unit_uniform
 from growthlens.operators import catalog as cat
+from growthlens.session import checkpoint_root
 from growthlens.sources import tables as t
 
 
@@ -137,13 +139,17 @@ def draw_training_samples(spark: SparkSession, root: str, size: int = 1000, sequ
     """Draws with replacement: a child, one of its measures, then frames within ``max_hours`` of it.
 
     Each level is drawn uniformly by a seeded hash modulo the number of
-    candidates, looked up by dense index with equi-joins.
+    candidates, looked up by dense index with equi-joins.  The eligible pairs of measure
+    and frame are written to the folder in ``spark.checkpoint.dir`` once and read from there.
     """
     depth = t.depth_artifacts(spark, root).select("artifact_id", "person_id", "captured_at")
     m = (t.manual_measurements(spark, root).filter(F.col("height").isNotNull())
          .select("measurement_id", "person_id", "measured_at"))
     pairs = cat.within_interval(depth, m, "person_id", "captured_at", "measured_at", max_hours * 3600) \
         .select("measurement_id", "person_id", "artifact_id")
+    target = f"{checkpoint_root(spark)}/eligible-{uuid.uuid4().hex}"
+    pairs.write.parquet(target)
+    pairs = spark.read.parquet(target)
     # Dense indexes of a measurement's frames and of a child's measurements, numbered per
     # hash bucket so a child with very many rows is spread over many tasks.
     arts = global_position(pairs.withColumn("__h", seeded_hash(seed, "artifact_id")), ["__h", "artifact_id"],

@@ -25,14 +25,10 @@ from pyspark.sql import functions as F
 
 from growthlens.sources import tables as t
 
-FRAME_SCHEMA = ("file_path string, width int, height int, depth_scale double, max_confidence double, "
-                "pose array<double>, pose_valid boolean, depth array<double>, confidence array<float>, "
-                "reject_reason string")
-
-_ARROW_SCHEMA = pa.schema([
-    ("file_path", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("depth_scale", pa.float64()),
-    ("max_confidence", pa.float64()), ("pose", pa.list_(pa.float64())), ("pose_valid", pa.bool_()),
-    ("depth", pa.list_(pa.float64())), ("confidence", pa.list_(pa.float32())), ("reject_reason", pa.string())])
+HEADER_FIELDS = [("width", "int", pa.int32()), ("height", "int", pa.int32()), ("depth_scale", "double", pa.float64()),
+                 ("max_confidence", "double", pa.float64()), ("pose", "array<double>", pa.list_(pa.float64())),
+                 ("pose_valid", "boolean", pa.bool_())]
+PIXEL_FIELDS = [("depth", "array<double>", pa.list_(pa.float64())), ("confidence", "array<float>", pa.list_(pa.float32()))]
 
 OUTPUT_ROWS_PER_BATCH = 16
 
@@ -53,8 +49,8 @@ def parse_header(line: bytes):
         return None
 
 
-def decode_capture(content: bytes | None):
-    """Decode one capture; returns (fields, reject_reason)."""
+def decode_capture(content: bytes | None, pixels: bool = True):
+    """Decode one capture; returns (fields, reject_reason), without the pixel arrays if ``pixels`` is false."""
     if not content:
         return None, "empty"
     try:
@@ -72,6 +68,9 @@ def decode_capture(content: bytes | None):
     body = data[nl + 1:]
     if len(body) < w * h * 3:
         return None, "short_body"
+    valid = None if pose is None else any(v != 0.0 for v in pose[4:7])
+    if not pixels:
+        return (w, h, scale, maxconf, pose, valid), None
     px = np.frombuffer(body, dtype=np.uint8, count=w * h * 3).reshape(h, w, 3)
     raw = (px[:, :, 0].astype(np.float64) * 256 + px[:, :, 1]) * scale
     depth = np.ascontiguousarray(raw[::-1, :].T)  # [x, y]
@@ -79,72 +78,52 @@ def decode_capture(content: bytes | None):
     depth[:, 0] = 0.0
     conf = np.ascontiguousarray((px[:, :, 2].astype(np.float32) / np.float32(maxconf))[::-1, :].T) \
         if maxconf else np.zeros((w, h), np.float32)
-    valid = None if pose is None else any(v != 0.0 for v in pose[4:7])
     return (w, h, scale, maxconf, pose, valid, depth.ravel(), conf.ravel()), None
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out = {name: [] for name in _ARROW_SCHEMA.names}
-
-    def flush():
-        from growthlens.operators.frames import list_column
-        cols = []
-        for field in _ARROW_SCHEMA:
-            vals = out[field.name]
-            if field.name in ("depth", "confidence"):
-                cols.append(list_column(vals, field.type.value_type))
-            else:
-                cols.append(pa.array(vals, type=field.type))
-        batch = pa.RecordBatch.from_arrays(cols, schema=_ARROW_SCHEMA)
-        for v in out.values():
-            v.clear()
-        return batch
-
-    for batch in batches:
-        paths = batch.column("file_path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            fields, reason = decode_capture(contents[i].as_py())
-            out["file_path"].append(path)
-            out["reject_reason"].append(reason)
-            if fields is None:
-                for name in ("width", "height", "depth_scale", "max_confidence", "pose", "pose_valid", "depth",
-                             "confidence"):
-                    out[name].append(None)
-            else:
-                w, h, scale, maxconf, pose, valid, depth, conf = fields
-                out["width"].append(w)
-                out["height"].append(h)
-                out["depth_scale"].append(scale)
-                out["max_confidence"].append(maxconf)
-                out["pose"].append(pose)
-                out["pose_valid"].append(valid if pose is not None else True)
-                out["depth"].append(depth)
-                out["confidence"].append(conf)
-            if len(out["file_path"]) >= OUTPUT_ROWS_PER_BATCH:
-                yield flush()
-    if out["file_path"]:
-        yield flush()
-
-
-def decode_captures(captures: DataFrame) -> DataFrame:
+def _decoder(schema: pa.Schema, pixels: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from growthlens.operators.frames import column_batch
+        names = schema.names[1:-1]
+        rows = []
+        for batch in batches:
+            contents = batch.column("content")
+            for i, path in enumerate(batch.column("file_path").to_pylist()):
+                fields, reason = decode_capture(contents[i].as_py(), pixels)
+                row = dict(zip(names, fields)) if fields else {}
+                if fields and row["pose"] is None:
+                    row["pose_valid"] = True
+                rows.append(row | {"file_path": path, "reject_reason": reason})
+                if len(rows) >= OUTPUT_ROWS_PER_BATCH:
+                    yield column_batch(rows, schema)
+                    rows = []
+        if rows:
+            yield column_batch(rows, schema)
+    return run
+
+
+def decode_captures(captures: DataFrame, pixels: bool = True, min_partitions: int | None = None) -> DataFrame:
     """Decoded frames of every capture file; undecodable files keep a ``reject_reason``.
 
-    Captures are spread over a few tasks per core before decoding when they arrive
-    in fewer partitions than cores: a catalog stored in few large files would
-    otherwise decode (and run every later frame kernel) in a handful of tasks.  The compressed files are
-    what moves, never the decoded frames; a catalog already read in many
-    partitions is left as it is.
+    pixels: whether to return the depth and confidence arrays; without them each file is
+    still checked as a whole, but only its header leaves the task.
+
+    min_partitions: captures in fewer partitions than this (default: the number of cores) are
+    dealt over a few tasks per core first, as a catalog stored in few large files would otherwise
+    decode, and run every later frame kernel, in a handful of tasks.  The compressed files are what
+    moves, never the decoded frames.
     """
     from growthlens.operators.frames import map_in_arrow
+    fields = [("file_path", "string", pa.string()), *HEADER_FIELDS, *(PIXEL_FIELDS if pixels else []),
+              ("reject_reason", "string", pa.string())]
     caps = captures.select("file_path", "content")
     if not caps.isStreaming:
         cores = caps.sparkSession.sparkContext.defaultParallelism
-        if caps.rdd.getNumPartitions() < cores:
-            # Round-robin over a few tasks per core balances frames whose kernels
-            # take seconds each; Spark sorts locally first, so a re-run is identical.
+        if caps.rdd.getNumPartitions() < (cores if min_partitions is None else min_partitions):
+            # Spark sorts locally before dealing rows out, so a re-run task gives identical rows.
             caps = caps.repartition(4 * cores)
-    return map_in_arrow(caps, _decode_batches, FRAME_SCHEMA)
+    return map_in_arrow(caps, _decoder(pa.schema([(n, at) for n, _, at in fields]), pixels),
+                        ", ".join(f"{n} {st}" for n, st, _ in fields))
 
 
 def read_capture_files(spark, path: str, glob: str = "*.depth") -> DataFrame:
@@ -185,10 +164,10 @@ def frame_catalog(spark, root: str) -> DataFrame:
     return arts.join(scans, "scan_id", "left").join(dev, "device_id", "left")
 
 
-def all_frames(spark, root: str) -> DataFrame:
+def all_frames(spark, root: str, pixels: bool = True) -> DataFrame:
     """Every capture decoded (or rejected) and joined to its catalog entry with pixel intrinsics."""
     caps = t.read_table(spark, root, "captures")
-    dec = decode_captures(caps)
+    dec = decode_captures(caps, pixels)
     f = dec.join(frame_catalog(spark, root), "file_path", "left")
     return f.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
                     (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy")) \
@@ -199,12 +178,12 @@ FRAME_COLUMNS = ("file_path", "artifact_id", "width", "height", "depth_scale", "
                  "pose_valid", "fx", "fy", "cx", "cy", "depth", "confidence")
 
 
-def accepted_frames(spark, root: str) -> DataFrame:
+def accepted_frames(spark, root: str, pixels: bool = True) -> DataFrame:
     """Decoded frames (the frame table), with their scan keys kept for later joins."""
-    return all_frames(spark, root).filter(F.col("reject_reason").isNull())
+    return all_frames(spark, root, pixels).filter(F.col("reject_reason").isNull())
 
 
 def capture_rejects(spark, root: str) -> DataFrame:
     """Capture files that do not decode, with the reason."""
-    return all_frames(spark, root).filter(F.col("reject_reason").isNotNull()) \
+    return all_frames(spark, root, pixels=False).filter(F.col("reject_reason").isNotNull()) \
         .select("file_path", F.col("reject_reason").alias("reason"))

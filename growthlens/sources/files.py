@@ -111,7 +111,7 @@ def load_growth_standards(spark: SparkSession, files: dict[tuple[str, str], str]
 
 def read_training_dataset(spark: SparkSession, root: str, version: str | None = None,
                           targets: Sequence[str] = ("height",), scan_types: Sequence[int] | None = None) -> DataFrame:
-    """Samples of a published dataset with the chosen targets; the default version is the last by name.
+    """Samples of a published dataset with the chosen targets; the default version is the last finished one by name.
 
     A scan-type choice prunes the ``scan_type=`` partitions at listing time.
     """
@@ -119,8 +119,8 @@ def read_training_dataset(spark: SparkSession, root: str, version: str | None =
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(root)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
-        version = names[-1]
+        written = [st.getPath() for st in fs.listStatus(path) if st.isDirectory()]
+        version = max(p.getName() for p in written if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "manifest")))
     df = spark.read.parquet(f"{root.rstrip('/')}/{version}/samples")
     if scan_types is not None:
         df = df.filter(F.col("scan_type").isin(*scan_types))

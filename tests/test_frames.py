@@ -93,6 +93,24 @@ def test_world_points_match_numpy(spark, mini):
         assert v == pytest.approx(tuple(p[x, y]), rel=1e-9, abs=1e-12)
 
 
+def test_world_points_are_a_rigid_motion():
+    m = dk.pose_matrix((0.5, 0, 0, 0.8660254, 0, 1, 0))
+    p = dk.world_points(np.ones((3, 3)), 100.0, 100.0, 1.0, 1.0, m)
+    assert p[1, 1] == pytest.approx((0, -1.8660254, 0.5), abs=1e-6)
+    v = dk.world_points(np.ones((3, 3)), 100.0, 100.0, 1.0, 1.0, np.eye(4))
+    assert np.linalg.norm(p[0, 0] - p[2, 1]) == pytest.approx(np.linalg.norm(v[0, 0] - v[2, 1]))
+
+
+def test_capture_conditions_of_a_built_scene():
+    # a level floor 1.5 m below the camera, and a wall 3 m ahead
+    w, h, f = 60, 80, 60.0
+    slope = np.maximum((np.arange(h) - h / 2) / f, 1e-9)
+    d = np.tile(np.minimum(3.0, 1.5 / slope), (w, 1))
+    height, distance = dk.capture_conditions(d, f, f, w / 2, h / 2, (0, 0, 0, 1, 0.1, 0.2, 0.3))
+    assert height == pytest.approx(1.5, abs=0.02)
+    assert distance == pytest.approx(3.0, abs=0.15)
+
+
 def test_orient_frames_turns(spark, mini):
     rows = {r.file_path: r for r in pd_.orient_frames(spark, mini).collect()}
     d = frame_depth_mm() * 0.001
