@@ -29,6 +29,36 @@ def within_interval(left: DataFrame, right: DataFrame, key: str, left_time: str,
     return l.join(r, [key, "__day"]).filter(gap <= max_seconds).drop("__day")
 
 
+def nearest_measure(left: DataFrame, right: DataFrame, key: str, time: str, order: str) -> DataFrame:
+    """Each left row with the right row of its ``key`` nearest in ``time``, however far, as the struct ``nearest``.
+
+    Equal distances go to the earlier right row, equal times to the one with the smaller
+    ``order``; left rows without any right row are dropped.  Rows are scanned per key and
+    day.  A day without an earlier or later right row looks into a table of each day's first
+    and last one, so a key with very many rows is spread over its days.
+    """
+    right = right.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
+    row = F.struct(*[F.col(c) for c in right.columns])
+    r = right.groupBy(key, time).agg(F.min_by(row, order).alias("r")).withColumn("day", F.to_date(time))
+    l = left.filter(F.col(time).isNotNull()).select(key, time, F.to_date(time).alias("day"), F.struct(*left.columns).alias("l"))
+    rows = l.unionByName(r, allowMissingColumns=True)
+    day = Window.partitionBy(key, "day").orderBy(time, F.col("l").isNotNull())
+    rows = rows.select(key, time, "day", "l", F.last("r", True).over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
+                       F.first("r", True).over(day.rowsBetween(0, Window.unboundedFollowing)).alias("after")).filter("l is not null")
+    days = (r.groupBy(key, "day").agg(F.min_by("r", time).alias("first"), F.max_by("r", time).alias("last"))
+            .unionByName(l.select(key, "day").distinct(), allowMissingColumns=True)
+            .groupBy(key, "day").agg(F.first("first", True).alias("first"), F.first("last", True).alias("last")))
+    over = Window.partitionBy(key).orderBy("day")
+    days = days.select(key, "day", F.last("last", True).over(over.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+                       F.first("first", True).over(over.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    rows = rows.join(days, [key, "day"]).select(time, "l", F.coalesce("before", "earlier").alias("before"),
+                                                F.coalesce("after", "later").alias("after"))
+    to_before = seconds_between(time, f"before.{time}")
+    to_after = seconds_between(f"after.{time}", time)
+    near = F.when(F.col("after").isNull() | (to_before <= to_after), F.col("before")).otherwise(F.col("after"))
+    return rows.select("l.*", near.alias("nearest")).filter("nearest is not null")
+
+
 def nearest_in_time(depth: DataFrame, colour: DataFrame, group: str = "scan_id",
                     clock: str = "device_seconds") -> DataFrame:
     """As-of join in both directions: each depth row gets the colour row of its group nearest on ``clock``.

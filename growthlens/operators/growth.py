@@ -7,7 +7,7 @@ for a lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.growth import length_key_mm, lms_zscore, nutrition_class, weight_for_size_chart
@@ -74,19 +74,22 @@ def unscorable_reasons(scored: DataFrame, sex: str = "sex_code") -> DataFrame:
             .groupBy("indicator", "reason").count())
 
 
+def acute_class(z_wfs: str, muac: str | None = None) -> Column:
+    """SAM, MAM or healthy from weight-for-size and, where given, arm circumference; NULL without either."""
+    z, m = F.col(z_wfs), F.col(muac) if muac else F.lit(None).cast("double")
+    return (F.when((z < -3) | (m < 11.5), F.lit("SAM")).when((z < -2) | (m < 12.5), F.lit("MAM"))
+            .when(z.isNotNull() | m.isNotNull(), F.lit("healthy")))
+
+
 def classify_nutrition(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Underweight and stunting classes from z_wfa / z_lhfa; acute malnutrition from z_wfs and MUAC.
 
     keep: further columns to hand through.
     """
-    zw, mu = F.col("z_wfs"), F.col("muac")
-    acute = (F.when((zw < -3) | (mu < 11.5), F.lit("SAM"))
-             .when((zw < -2) | (mu < 12.5), F.lit("MAM"))
-             .when(zw.isNotNull() | mu.isNotNull(), F.lit("healthy")))
     return scored.select("measurement_id", "person_id", "z_wfa", "z_lhfa", "z_wfs", "muac",
                          nutrition_class(F.col("z_wfa")).alias("underweight"),
                          nutrition_class(F.col("z_lhfa")).alias("stunting"),
-                         acute.alias("acute"), *keep)
+                         acute_class("z_wfs", "muac").alias("acute"), *keep)
 
 
 STUNTING_CLASSES = ("healthy", "moderate", "severe")

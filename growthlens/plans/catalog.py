@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions import columns as colfn
-from growthlens.functions.columns import norm_version, posture_of
+from growthlens.functions.columns import is_valid_number, norm_version, posture_of
 from growthlens.operators import catalog as cat
 from growthlens.operators import evaluation as ev
 from growthlens.sources import tables as t
@@ -175,6 +175,22 @@ def height_error_by_region(spark: SparkSession, root: str, lon_bounds=(67.0, 90.
         F.percentile("e", 0.5, F.col("w")).alias("median_error"))
 
 
+def height_error_by_region_nearest(spark: SparkSession, root: str, lon_bounds=(67.0, 90.0), splits=(75.0, 79.0)) -> DataFrame:
+    """Height error per app version and longitude band, each app measure against the manual one nearest in time."""
+    m = t.measurements(spark, root).filter(is_valid_number("height"))
+    manual = m.filter((F.col("type") == "manual") & is_valid_number("longitude"))
+    app = m.filter((F.col("type") != "manual") & is_valid_number("latitude"))
+    columns = ("person_id", "measured_at", "measurement_id", "height")
+    pairs = cat.nearest_measure(app.select(*columns, F.trim("type").alias("app_type")), manual.select(*columns, "longitude"),
+                                "person_id", "measured_at", "measurement_id")
+    lon = F.col("nearest.longitude")
+    band = F.when(lon < splits[0], F.lit("below_75")).when(lon <= splits[1], F.lit("75_to_79")).otherwise(F.lit("above_79"))
+    pairs = pairs.filter((lon > lon_bounds[0]) & (lon < lon_bounds[1])).select(
+        "app_type", band.alias("band"), F.abs(F.col("nearest.height") - F.col("height")).alias("e"))
+    return pairs.groupBy("app_type", "band").agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("e").alias("mean_error"),
+                                                 F.median("e").alias("median_error"))
+
+
 JOINTS = ("nose", "left_eye", "right_eye", "left_ear", "right_ear", "left_shoulder", "right_shoulder",
           "left_elbow", "right_elbow", "left_wrist", "right_wrist", "left_hip", "right_hip",
           "left_knee", "right_knee", "left_ankle", "right_ankle")

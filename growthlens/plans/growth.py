@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.columns import posture_of, sex_code
+from growthlens.functions.columns import height_reject_reason, posture_of, sex_code
 from growthlens.operators import evaluation as ev
 from growthlens.operators import growth as gr
 from growthlens.plans.evaluation import height_predictions
@@ -39,6 +41,44 @@ def classify_nutrition(spark: SparkSession, root: str) -> DataFrame:
     return gr.classify_nutrition(scored_measurements(spark, root))
 
 
+def _scan_values(spark: SparkSession, root: str, height_model: str, weight_model: str) -> DataFrame:
+    """Per scan with results of either model: mean accepted height and weight, and the number of heights."""
+    res = t.results(spark, root).filter(F.col("model_id").isin(height_model, weight_model)).select("artifact_id", "model_id", "float_value")
+    arts = t.artifacts(spark, root).select("artifact_id", "scan_id")
+    scans = t.read_table(spark, root, "scans").select("scan_id", "scan_type", "person_id", F.to_date("started_at").alias("scan_date"))
+    v = F.col("float_value")
+    height = F.when((F.col("model_id") == height_model) & height_reject_reason(v, "scan_type").isNull(), v)
+    weight = F.when((F.col("model_id") == weight_model) & ~F.isnan(v) & (v > 0), v)
+    return (res.join(arts, "artifact_id").join(scans, "scan_id").groupBy("scan_id", "person_id", "scan_date")
+            .agg(F.count(height).alias("n_heights"), F.round(F.avg(height), 9).alias("height"), F.round(F.avg(weight), 9).alias("weight")))
+
+
+def diagnose_scans(spark: SparkSession, root: str, height_model: str = "height_depth_a",
+                   weight_model: str = "weight_depth_a") -> DataFrame:
+    """Height, weight, z-scores and acute malnutrition of every scan from its accepted model results."""
+    scans = _scan_values(spark, root, height_model, weight_model).filter("n_heights > 0")
+    persons = t.read_table(spark, root, "persons").select("person_id", "birth_date", sex_code("sex").alias("sex_code"))
+    age = F.datediff("scan_date", "birth_date")
+    scans = scans.join(persons, "person_id", "left").withColumn("age_days", F.when(age >= 0, age))
+    scored = gr.score_growth(scans, t.read_table(spark, root, "growth_standards"))
+    return scored.select("scan_id", "person_id", "age_days", "n_heights", "height", "weight", "z_wfa", "z_lhfa", "z_wfs",
+                         gr.acute_class("z_wfs").alias("acute"))
+
+
+def write_diagnoses(spark: SparkSession, root: str, path: str) -> str:
+    """Write the diagnoses, and the scans without an accepted height, to a new folder below ``path``; returns it.
+
+    Every run writes a whole new set, so readers who take the returned folder see each scan once.
+    """
+    target = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    diagnoses = diagnose_scans(spark, root)
+    diagnoses.write.parquet(f"{target}/diagnoses")
+    done = spark.read.parquet(f"{target}/diagnoses").select("scan_id")
+    (t.read_table(spark, root, "scans").select("scan_id", "person_id").join(done, "scan_id", "left_anti")
+     .withColumn("reason", F.lit("no accepted height")).write.parquet(f"{target}/rejects"))
+    return target
+
+
 def stunting_confusion(spark: SparkSession, root: str, max_age_days: int = 1856,
                        size_limits=(45.0, 120.0)) -> DataFrame:
     """Artifact-level matrix of true against predicted stunting class per height model."""

@@ -903,3 +903,48 @@ JOIN m ON m.person_id = s.person_id AND m.day = CAST(s.started_at AS DATE)
 WHERE p.data_category = 'Train' AND a.tag IN ('good', 'bad') AND s.scan_type IN (100, 101, 102, 200, 201, 202)
   AND lower(trim(p.sex)) IN ('f', 'female', 'm', 'male')
 """
+
+SCAN_DIAGNOSES = f"""
+WITH art AS (SELECT DISTINCT artifact_id, scan_id FROM artifacts),
+r AS (SELECT art.scan_id, model_id, float_value AS v, s.person_id, s.scan_type, CAST(s.started_at AS DATE) AS d
+      FROM artifact_results JOIN art USING (artifact_id) JOIN scans s ON s.scan_id = art.scan_id
+      WHERE float_value IS NOT NULL AND NOT isnan(float_value)),
+h AS (SELECT scan_id, person_id, d, count(*) AS n_heights, round(avg(v), 9) AS height FROM r
+      WHERE model_id = 'height_depth_a' AND v >= 45 AND v <= 130 AND NOT (scan_type BETWEEN 200 AND 299 AND v > 100)
+      GROUP BY ALL),
+w AS (SELECT scan_id, round(avg(v), 9) AS weight FROM r WHERE model_id = 'weight_depth_a' AND v > 0 GROUP BY scan_id),
+measurements AS (
+  SELECT h.scan_id AS measurement_id, h.person_id, 'manual' AS type, n_heights, height, weight,
+         CASE WHEN d >= birth_date THEN CAST(d - birth_date AS INTEGER) END AS age_days
+  FROM h LEFT JOIN w USING (scan_id) LEFT JOIN persons p ON p.person_id = h.person_id),
+z AS ({GROWTH_ZSCORES})
+SELECT measurement_id AS scan_id, z.person_id, z.age_days, n_heights, height, weight, z_wfa, z_lhfa, z_wfs,
+       CASE WHEN z_wfs < -3 THEN 'SAM' WHEN z_wfs < -2 THEN 'MAM' WHEN z_wfs IS NOT NULL THEN 'healthy' END AS acute
+FROM z JOIN measurements USING (measurement_id)
+"""
+
+MALNUTRITION_ALERTS = f"""
+WITH given AS (SELECT DISTINCT ON (measurement_id) * FROM measurements WHERE type = 'manual' ORDER BY measurement_id),
+classed AS (
+  WITH measurements AS (SELECT * REPLACE (CASE WHEN weight > 0 THEN weight END AS weight) FROM given)
+  SELECT * FROM ({CLASSIFY_NUTRITION}) q),
+latest AS (SELECT c.person_id, measurement_id, measured_at, acute,
+                  row_number() OVER (PARTITION BY c.person_id ORDER BY measured_at DESC, measurement_id DESC) AS rn
+           FROM classed c JOIN given USING (measurement_id) WHERE acute IS NOT NULL)
+SELECT person_id, measurement_id, measured_at, acute FROM latest WHERE rn = 1 AND acute <> 'healthy'
+"""
+
+NEAREST_HEIGHT_ERROR_BY_REGION = """
+WITH m AS (SELECT DISTINCT ON (measurement_id) * FROM measurements
+           WHERE height IS NOT NULL AND NOT isnan(height) ORDER BY measurement_id),
+pairs AS (
+  SELECT trim(a.type) AS app_type, b.longitude, abs(b.height - a.height) AS e,
+         row_number() OVER (PARTITION BY a.measurement_id
+                            ORDER BY abs(epoch_us(a.measured_at) - epoch_us(b.measured_at)), b.measured_at, b.measurement_id) AS rn
+  FROM m a JOIN m b USING (person_id)
+  WHERE a.type <> 'manual' AND a.latitude IS NOT NULL AND NOT isnan(a.latitude)
+    AND b.type = 'manual' AND b.longitude IS NOT NULL AND NOT isnan(b.longitude))
+SELECT app_type, CASE WHEN longitude < 75 THEN 'below_75' WHEN longitude <= 79 THEN '75_to_79' ELSE 'above_79' END AS band,
+       count(*) AS n_pairs, avg(e) AS mean_error, median(e) AS median_error
+FROM pairs WHERE rn = 1 AND longitude > 67 AND longitude < 90 GROUP BY ALL
+"""

@@ -167,3 +167,36 @@ def stream_frame_heights(spark: SparkSession, root: str, output: str | None = No
                         (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy"))
     _to_files(pdp.frame_heights(frames), f"{out}/heights", checkpoint)
     return _read_sink(spark, f"{out}/heights", HEIGHT_SCHEMA)
+
+
+ALERT_SCHEMA = "person_id bigint, measurement_id bigint, measured_at timestamp_ntz, acute string"
+
+
+def stream_malnutrition_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Children whose latest manual measurement shows acute malnutrition, kept as measurements arrive.
+
+    The state holds each child's latest classed measurement (one row a child, no watermark), so
+    the order of arrival, late rows and repeats do not matter.  Each micro-batch appends the
+    children it changed; the latest row of a child is its present one, which also makes a batch
+    that ran twice harmless.
+    """
+    from growthlens.functions.columns import sex_code
+    from growthlens.operators import growth as gr
+    from growthlens.sources import tables as t
+    checkpoint, out = _paths(spark, root, "stream_malnutrition_alerts", output)
+    persons = t.read_table(spark, root, "persons").select("person_id", sex_code("sex").alias("sex_code"))
+    m = (table_stream(spark, root, "measurements").filter(F.col("type") == "manual")
+         .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight"))).join(persons, "person_id", "left"))
+    scored = gr.score_growth(m, t.read_table(spark, root, "growth_standards"), indicators=("wfs",))
+    classed = scored.select("person_id", F.struct("measured_at", "measurement_id", gr.acute_class("z_wfs", "muac").alias("acute")).alias("m"))
+    latest = classed.filter("m.acute is not null").groupBy("person_id").agg(F.max("m").alias("m"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select("person_id", "m.measurement_id", "m.measured_at", "m.acute").write.mode("append").parquet(f"{out}/latest")
+
+    _await(latest.writeStream.outputMode("update").foreachBatch(publish)
+           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    rows = _read_sink(spark, f"{out}/latest", ALERT_SCHEMA)
+    present = rows.groupBy("person_id").agg(F.max(F.struct("measured_at", "measurement_id", "acute")).alias("m"))
+    return (present.filter(F.col("m.acute").isin("SAM", "MAM"))
+            .select("person_id", "m.measurement_id", "m.measured_at", "m.acute"))

@@ -3,11 +3,13 @@
 import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from growthlens.operators.catalog import sample_path
 from growthlens.operators.depth import anonymize
-from growthlens.plans import depth, growth, models, pointcloud
+from growthlens.plans import depth, evaluation, growth, models, pointcloud
+from growthlens.streaming import jobs
 
 
 def test_long_order_numbers_are_kept(spark):
@@ -52,3 +54,36 @@ def test_quality_cohort_accepts_or_rejects_every_candidate(spark, data_dir, tmp_
     ids = [r.artifact_id for r in accepted.select("artifact_id").union(rejects.select("artifact_id")).collect()]
     assert len(ids) == len(set(ids)) == catalog.reviewed_frames(spark, root).count() > 0
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"tag", "scan_type", "sex", "label"}
+
+
+def test_error_tables_and_diagnoses_are_written(spark, sf, scratch):
+    evaluation.write_error_tables(spark, sf, f"{scratch}/errors")
+    groups = spark.read.parquet(f"{scratch}/errors/height_errors_by_group")
+    assert spark.read.parquet(f"{scratch}/errors/height_errors_by_artifact").count() == groups.agg(F.sum("n_artifacts")).first()[0] > 0
+    assert spark.read.parquet(f"{scratch}/errors/ensemble").count() > 0
+    first, second = (growth.write_diagnoses(spark, sf, f"{scratch}/scans") for _ in range(2))
+    kept, rejected = (spark.read.parquet(f"{second}/{n}").select("scan_id") for n in ("diagnoses", "rejects"))
+    assert first != second and kept.count() > 0
+    assert kept.union(rejected).distinct().count() == kept.count() + rejected.count() == spark.read.parquet(f"{sf}/scans.parquet").count()
+
+
+def test_a_late_measurement_never_replaces_a_later_one(spark, sf, scratch):
+    """Made-up measurements of one child: ill, then well, then an older row that arrives last."""
+    root = f"{scratch}/catalog"
+    for name in ("persons", "growth_standards"):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    schema = spark.read.parquet(f"{sf}/measurements.parquet").schema
+    day = lambda d: datetime.datetime(2021, 5, d)
+
+    def arrive(name, *rows):
+        full = [tuple({"type": "manual", "recorded_at": r["measured_at"], **r}.get(f.name) for f in schema) for r in rows]
+        pq.write_table(spark.createDataFrame(full, schema).toArrow(), f"{root}/{name}.parquet")
+
+    row = lambda i, person, d, muac: {"measurement_id": i, "person_id": person, "measured_at": day(d), "muac": muac}
+    alerts = lambda: {(r.person_id, r.measurement_id, r.acute) for r in jobs.stream_malnutrition_alerts(spark, root).collect()}
+    arrive("measurements", row(1, 1, 3, 11.0), row(2, 2, 3, 12.0))
+    assert alerts() == {(1, 1, "SAM"), (2, 2, "MAM")}
+    arrive("measurements-2", row(3, 1, 9, 15.0), row(2, 2, 3, 12.0))
+    assert alerts() == {(2, 2, "MAM")}
+    arrive("measurements-3", row(4, 1, 5, 11.0))
+    assert alerts() == {(2, 2, "MAM")} == alerts()
