@@ -210,6 +210,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                                        "sizes": pa.array([np.diff(at).astype(np.int64).tobytes()], _BINARY), "texts": pa.array([_pack(data.tobytes())], _BINARY)})
 
     def unpack(table):
+        pa.default_memory_pool().release_unused()
         rows = table.select(["ids", "sizes", "texts"]).to_pylist()
         join = lambda k: np.frombuffer(b"".join(r[k] for r in rows), np.int64)
         return join("ids"), np.frombuffer(b"".join(_unpack(r["texts"]) for r in rows), np.uint8), np.append(0, np.cumsum(join("sizes")))
@@ -229,6 +230,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                          "sizes": pa.array(sizes, _BINARY), "words": pa.array(words, _BINARY)})
 
     def answer(table):
+        pa.default_memory_pool().release_unused()
         known, asked = {}, []
         for row in table.to_pylist():
             raw, end = _unpack(row["words"]), np.cumsum(np.frombuffer(_unpack(row["sizes"]), np.uint32), dtype=np.int64).tolist()
