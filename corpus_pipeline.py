@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm import exact, packing, quality, simhash, suffixes
@@ -25,22 +26,40 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return quality.score(docs, network).filter("score >= 0.7").select(*docs.columns)
 
 
+def _content(docs: DataFrame) -> Column:
+    """A hash of the whole row that tells a null from an empty value."""
+    return F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+
+
+def _drop_copies(docs: DataFrame, unnamed: int, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents without those whose key ``copies`` returns; of fully equal rows one stays.
+
+    Identifiers can repeat or be null, so rows are told apart by a key of identifier and
+    content, which has the order of the identifiers.  unnamed: the place of a null in it.
+    ``copies`` gets the key as ``doc_id``, and ``text``.
+    """
+    rows = docs.withColumn("row_key", F.struct(F.coalesce("doc_id", F.lit(unnamed)).alias("doc_id"), _content(docs).alias("content")))
+    gone = copies(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"))
+    return rows.dropDuplicates(["row_key"]).join(gone, "row_key", "left_anti").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, that with the largest doc_id."""
-    gone = exact.exact_groups(docs, keep="largest").filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of equal texts, that with the largest doc_id; one without doc_id only if all are."""
+    return _drop_copies(docs, -(1 << 63), lambda rows: exact.exact_groups(rows, keep="largest").filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id."""
-    gone = simhash.near_groups(docs, shingle=4, max_bits=4).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, that with the smallest doc_id; one without doc_id only if all are."""
+    return _drop_copies(docs, (1 << 63) - 1, lambda rows: simhash.near_groups(rows, shingle=4, max_bits=4).filter("doc_id <> component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once; characters cut apart go too."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    out = suffixes.remove_repeated_bytes(docs, length=200, carry=others, text=True).withColumnRenamed("kept", "text")
+    named = docs.withColumnRenamed("doc_id", "given_id")
+    rows = named.withColumn("doc_id", _content(named))
+    out = (suffixes.remove_repeated_bytes(rows, length=200, carry=("given_id", *others), text=True)
+           .drop("doc_id").withColumnsRenamed({"given_id": "doc_id", "kept": "text"}))
     if "n_chars" in others:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

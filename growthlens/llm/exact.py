@@ -23,7 +23,6 @@ from growthlens.session import ship_package
 FAN = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_DIGESTS = "doc_id long, digest long, proof binary"
 
 
 def _digests(batches):
@@ -33,14 +32,14 @@ def _digests(batches):
         data = _LOWER[data].tobytes()
         proofs = [hashlib.sha256(data[a:b]).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
         digests = np.frombuffer(b"".join(proofs), ">i8").reshape(-1, 4)[:, 0].astype(np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "digest": pa.array(digests),
+        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": pa.array(digests),
                                "proof": pa.array(proofs, pa.binary())})
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id``, the first 64 bits of the normalised text's SHA-256, and the whole of it."""
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_digests, _DIGESTS)
+    return docs.select("doc_id", "text").mapInArrow(_digests, f"doc_id {dict(docs.dtypes)['doc_id']}, digest long, proof binary")
 
 
 def merge_runs(digests: DataFrame, keep: str = "smallest", partitions: int = 64) -> DataFrame:
@@ -65,6 +64,7 @@ def merge_runs(digests: DataFrame, keep: str = "smallest", partitions: int = 64)
 def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """Per row its group of equal texts: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``proof``.
 
+    docs: ``doc_id`` (of any type that has an order, structs among them) and ``text``.
     Texts are equal when identical after lower-casing A to Z; null counts as empty, so
     null and empty texts form one group.  Rows that repeat an identifier are all
     marked as kept if theirs is the one that stays.

@@ -47,10 +47,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     def run(batches):
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "print": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "print": pa.array(prints.view(np.int64))})
 
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, print long")
 
 
 def tree_of_block(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +115,7 @@ def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Per row its group of near copies: ``doc_id``, ``print`` and ``component_id``.
 
+    docs: ``doc_id`` (of any type that has an order, structs among them) and ``text``.
     Words are runs of characters other than ASCII white space, after lower-casing A to
     Z.  Two texts are linked if their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the row's own

@@ -34,3 +34,18 @@ def test_stages_take_effect(spark, scratch):
     assert all(x.n_chars == len(x.text) for x in cut.values()) and cut[30].text == clean[30]
     out = corpus_pipeline.run(spark, scratch)
     assert {x.doc_id for x in out.select("doc_id").distinct().collect()} == set(cut)
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, scratch):
+    """Made-up rows that repeat whole, share an identifier or have none."""
+    r = random.Random(5)
+    a, b, c, d, e, f = (" ".join("".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(90)) for _ in range(6))
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, c), (3, c), (None, d), (4, d), (None, e), (None, e), (None, f), (5, f.replace(" ", "\n")), (6, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    far = {(1, a), (2, b), (3, c), (4, d), (None, e), rows[11]}
+    single = corpus_pipeline.drop_exact_copies(spark, docs, scratch).checkpoint()
+    assert {tuple(x) for x in single.collect() if x.doc_id != 6} == far | {(None, f)} and single.count() == 8
+    apart = corpus_pipeline.drop_near_copies(spark, single.union(single), scratch).checkpoint()
+    assert {tuple(x) for x in apart.collect() if x.doc_id != 6} == far and apart.count() == 7
+    cut = corpus_pipeline.cut_repeated_passages(spark, apart, scratch)
+    assert {tuple(x) for x in cut.collect() if x.doc_id != 6} == far and cut.count() == 7
