@@ -5,11 +5,16 @@ hold outside links and page furniture.  The best container's path of tags and cl
 without numbers, is the page's vote.  Spark counts the votes per host.  Then every page
 is read again and the text is taken from the first of its host's winning paths that it
 has, or else from its own best container.
+
+Names such as ``sidebar`` mark furniture, but layouts also name the wrappers of whole
+articles so.  A name therefore counts for nothing on a page where the elements that bear
+it hold the article; forms are judged alike.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,7 +28,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article body center content div main section table tbody td tr".split())
 #: Elements that never hold an article's text, and words of class, id and role that mark such parts.
-FURNITURE = frozenset("aside audio button canvas datalist dialog footer form frame head iframe input menu nav noscript object "
+FURNITURE = frozenset("aside audio button canvas datalist dialog footer frame head iframe input menu nav noscript object "
                       "option script select style svg template textarea title video".split())
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
@@ -32,6 +37,12 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
 ENDS_WITH = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
 
+def marks(names: str) -> dict[str, frozenset[str]]:
+    """The names among those of an element that have words of furniture, with these words."""
+    found = {n.lower(): frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower())) & MARKS for n in names.split()}
+    return {n: words for n, words in found.items() if words}
+
+
 class Page(HTMLParser):
     """The containers of a page and its text in page order."""
 
@@ -41,18 +52,67 @@ class Page(HTMLParser):
         self.use: list[int] = []
         self.open: list[tuple[str, int, bool, bool]] = []
         self.nodes: list[dict] = []
+        self.marked: list[dict] = []
+        self.marked_open: list[tuple[int, int]] = []
+        self.headings: list[int] = []
+        self.articles: dict[str, int] = {}
         self.feed(html)
         self.close()
         while self.open:
             self._end()
+        self._drop_furniture()
 
     def _end(self) -> None:
         tag, node, _, _ = self.open.pop()
         if node >= 0:
             self.nodes[node]["end"] = len(self.parts)
+        if self.marked_open and self.marked_open[-1][0] == len(self.open):
+            self.marked[self.marked_open.pop()[1]]["end"] = len(self.parts)
         if tag not in INLINE:
             self._put(" ", 0)
 
+    def _sizes(self) -> list[int]:
+        """The plain text before each part, and that of the page."""
+        size = [0]
+        for part, use in zip(self.parts, self.use):
+            size.append(size[-1] + (len(part.strip()) if use == 2 else 0))
+        return size
+
+    def _drop_furniture(self) -> None:
+        """Take out the marked elements, but for those whose names hold the article on this page.
+
+        A name holds it if its elements have most of the plain text, a main heading or the
+        first article.  One that is nothing but a word of furniture (``comments``) must
+        have nearly all text or such a sign, and leave no sign outside.
+        """
+        size, signs = self._sizes(), sorted([*self.headings, *self.articles.values()])
+        spans: dict[str, list[tuple[int, int]]] = {}
+        for m in self.marked:
+            for name in m["names"]:
+                known = spans.setdefault(name, [])
+                if not known or m["start"] >= known[-1][1]:
+                    known.append((m["start"], m["end"]))
+        holds = set()
+        for name, parts in spans.items():
+            held = sum(size[b] - size[a] for a, b in parts)
+            inside = sum(bisect_left(signs, b) - bisect_left(signs, a) for a, b in parts)
+            most = 0.9 if name in MARKS else 0.5
+            if (held > most * size[-1] or inside) and (name not in MARKS or inside == len(signs)):
+                holds.add(name)
+        gone, end = [], 0
+        for m in self.marked:
+            excused = frozenset().union(*(words for name, words in m["names"].items() if name in holds))
+            if m["start"] >= end and not frozenset().union(*m["names"].values()) <= excused:
+                gone.append((m["start"], end := m["end"]))
+        for a, b in gone:
+            self.use[a:b] = [0] * (b - a)
+        starts = [a for a, _ in gone]
+        out = lambda at: (i := bisect_left(starts, at + 1)) > 0 and at < gone[i - 1][1]
+        self.nodes = [n for n in self.nodes if not out(n["start"])]
+        self.headings = [h for h in self.headings if not out(h)]
+        for n in self.nodes:
+            n["heading"] = bisect_left(self.headings, n["start"]) < bisect_left(self.headings, n["end"])
+
     def _put(self, text: str, use: int) -> None:
         self.parts.append(text)
         self.use.append(use)
@@ -69,10 +129,13 @@ class Page(HTMLParser):
             while at is not None and len(self.open) > at:
                 self._end()
         known = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(known.values())).lower()))
+        names = {} if tag in ("html", "body") else marks(" ".join(known.values())) | ({"<form>": frozenset(["form"])} if tag == "form" else {})
         _, _, out, link = self.open[-1] if self.open else ("", -1, False, False)
         article = any(t in ("article", "main") for t, *_ in self.open)
-        out = out or tag in FURNITURE or "hidden" in known or (tag not in ("html", "body") and bool(words & MARKS)) or (tag == "header" and not article)
+        out = out or tag in FURNITURE or "hidden" in known or (tag == "header" and not article)
+        if names and not out:
+            self.marked_open.append((len(self.open), len(self.marked)))
+            self.marked.append({"names": names, "start": len(self.parts), "end": None})
         node = -1
         if tag in CONTAINERS and not out:
             node = len(self.nodes)
@@ -81,9 +144,9 @@ class Page(HTMLParser):
             path = f"{self.nodes[above]['path']}>{name}" if above >= 0 else name
             self.nodes.append({"path": path, "start": len(self.parts), "end": None, "heading": False})
         if tag == "h1" and not out:
-            for _, n, _, _ in self.open:
-                if n >= 0:
-                    self.nodes[n]["heading"] = True
+            self.headings.append(len(self.parts))
+        if tag in ("article", "main") and not out and not names:
+            self.articles.setdefault(tag, len(self.parts))
         self.open.append((tag, node, out, link or tag == "a"))
 
     def handle_startendtag(self, tag, attrs):
@@ -107,10 +170,8 @@ class Page(HTMLParser):
 
     def best(self) -> dict | None:
         """The smallest container with most of the page's plain text, and its main heading if there is one."""
-        size, total = [0], 0
-        for part, use in zip(self.parts, self.use):
-            total += len(part) if use == 2 else 0
-            size.append(total)
+        size = self._sizes()
+        total = size[-1]
         heading = any(n["heading"] for n in self.nodes)
         held = [n for n in self.nodes if size[n["end"]] - size[n["start"]] >= 0.7 * total and n["heading"] >= heading]
         return held[-1] if held and total else None

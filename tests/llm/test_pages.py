@@ -29,5 +29,19 @@ def test_the_host_outvotes_a_misleading_page(spark):
     assert texts(spark, pages) == [f"T {CLEAN}"] * 5 + ["T Brief."]
 
 
+def test_wrappers_named_like_furniture_hold_their_article(spark):
+    aside = f"<div class='sidebar'>{LONG}</div><div id='comments'>{LONG}</div>"
+    article = f"<h1>Title</h1><p>{LONG}</p>"
+    widget = "<div class='elementor-widget elementor-widget-%s'><div class='elementor-widget-container'>%s</div></div>"
+    pages = [f"<div class='layout has-sidebar'><div class=post>{article}</div>{aside}</div>",
+             f"<div class='content-sidebar-wrap'><main class=content>{article}</main>{aside}</div>",
+             f"<form id=aspnetForm><div class=menu>Home</div><div class=post>{article}</div>{aside}</form>",
+             f"<form><p>{LONG}</p></form>",
+             "<div class=page>" + widget % ("title", "<h1>Title</h1>") + widget % ("text-editor", f"<p>{LONG}</p>") + widget % ("nav-menu", "Home") + "</div>",
+             f"<div class=post><h1>Title</h1><p>Brief.</p></div>{aside}"]
+    got = texts(spark, [(f"http://{i}.example/", f"<body>{p}</body>") for i, p in enumerate(pages)])
+    assert got == [f"Title {CLEAN}"] * 3 + [CLEAN, f"Title {CLEAN}", "Title Brief."]
+
+
 def test_no_rows(spark):
     assert texts(spark, []) == []
