@@ -71,11 +71,11 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self._put(" ", 0)
 
-    def _sizes(self) -> list[int]:
-        """The plain text before each part, and that of the page."""
+    def _sizes(self, kind: int = 2) -> list[int]:
+        """The plain text (or with 1 that of links) before each part, and that of the page."""
         size = [0]
         for part, use in zip(self.parts, self.use):
-            size.append(size[-1] + (len(part.strip()) if use == 2 else 0))
+            size.append(size[-1] + (len(part.strip()) if use == kind else 0))
         return size
 
     def _drop_furniture(self) -> None:
@@ -142,7 +142,7 @@ class Page(HTMLParser):
             name = ".".join([tag, *sorted(re.sub(r"\d+", "#", known.get("class", "").lower()).split())])
             above = next((n for _, n, _, _ in reversed(self.open) if n >= 0), -1)
             path = f"{self.nodes[above]['path']}>{name}" if above >= 0 else name
-            self.nodes.append({"path": path, "start": len(self.parts), "end": None, "heading": False})
+            self.nodes.append({"path": path, "tag": tag, "start": len(self.parts), "end": None, "heading": False})
         if tag == "h1" and not out:
             self.headings.append(len(self.parts))
         if tag in ("article", "main") and not out and not names:
@@ -169,12 +169,36 @@ class Page(HTMLParser):
         return " ".join("".join(p for p, u in zip(self.parts[a:b], self.use[a:b]) if u or p == " ").split())
 
     def best(self) -> dict | None:
-        """The smallest container with most of the page's plain text, and its main heading if there is one."""
+        """The container of the article.
+
+        The smallest one with most of the page's plain text, and its main heading if there
+        is one, is widened by what else belongs to the article, such as a title and a lead.
+        """
         size = self._sizes()
         total = size[-1]
         heading = any(n["heading"] for n in self.nodes)
         held = [n for n in self.nodes if size[n["end"]] - size[n["start"]] >= 0.7 * total and n["heading"] >= heading]
-        return held[-1] if held and total else None
+        return self._widen(held[-1], size) if held and total else None
+
+    def _widen(self, node: dict, size: list[int]) -> dict:
+        """The highest container around ``node`` up to which each adds article text only.
+
+        An ``article`` is taken whole.  Others may not add more links than plain text, and
+        the body, which holds the page's columns, no text of other containers.
+        """
+        links = self._sizes(1)
+        best = inner = node
+        for n in reversed([n for n in self.nodes if n["start"] <= node["start"] and n["end"] >= node["end"] and n is not node]):
+            more, linked = (s[n["end"]] - s[n["start"]] - s[inner["end"]] + s[inner["start"]] for s in (size, links))
+            if n["tag"] != "article" and (linked > more or n["tag"] == "body" and self._beside(n, inner)):
+                break
+            best, inner = n if more or linked else best, n
+        return best
+
+    def _beside(self, outer: dict, inner: dict) -> bool:
+        """Whether a container in ``outer`` but not in ``inner`` has text."""
+        return any(outer["start"] <= n["start"] and n["end"] <= outer["end"] and (n["end"] <= inner["start"] or n["start"] >= inner["end"])
+                   and any(u and p.strip() for p, u in zip(self.parts[n["start"]:n["end"]], self.use[n["start"]:n["end"]])) for n in self.nodes)
 
 
 def main_texts(pages: DataFrame, paths: int = 3) -> DataFrame:

@@ -43,5 +43,14 @@ def test_wrappers_named_like_furniture_hold_their_article(spark):
     assert got == [f"Title {CLEAN}"] * 3 + [CLEAN, f"Title {CLEAN}", "Title Brief."]
 
 
+def test_title_and_lead_outside_the_densest_container_stay(spark):
+    inner = f"<h2>Title</h2><p>Lead.</p><div class=body><p>{LONG}</p></div>"
+    links = "<div class=more><a href='/1'>Another page</a> <a href='/2'>And one more</a></div>"
+    pages = [f"<article>{inner}</article>", f"<header><h1>Site</h1></header><div class=post>{inner}</div>{links}", inner,
+             f"<div class=page><div class=post>{inner}</div>{links}</div><div class=other>Few words</div>",
+             f"<article><div class=top><h2><a href='/'>Title</a></h2></div><div class=lead>Lead.</div><div class=body>{LONG}</div></article>"]
+    assert texts(spark, [(f"http://{i}.example/", f"<body>{MENU}{p}</body>") for i, p in enumerate(pages)]) == [f"Title Lead. {CLEAN}"] * 5
+
+
 def test_no_rows(spark):
     assert texts(spark, []) == []
