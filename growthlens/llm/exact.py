@@ -1,10 +1,10 @@
-"""Exact de-duplication by a tree merge of sorted digest runs.
+"""Exact de-duplication by grouping digests in binomial rounds.
 
-Every input partition makes one sorted run of the digests of its texts.  Runs then
-meet in binomial rounds: in each, partitions that differ in one digit of their
-number swap the digests that belong to the other side, and merge what they hold.
+Every input partition groups the digests of its texts.  Partitions then meet in
+rounds: in each, those that differ in one digit of their number swap the digests
+that belong to the other side, and group what they hold again.
 After the last round a partition holds all rows of its share of the digests.  Equal
-digests are merged at every level, so a text held by a third of all rows travels at
+digests become one row at every level, so a text held by a third of all rows travels at
 most once per partition and round.  Work and memory per task stay even.
 """
 
