@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from growthlens.llm.bpe import decode, encode
 from growthlens.llm.exact import exact_groups
 from growthlens.llm.lempel_ziv import remove_repeated_words
+from growthlens.llm.manifest import digest, fold, manifest, siblings
 from growthlens.llm.neighbours import nearest
 from growthlens.llm.packing import pack
 from growthlens.llm.pages import main_texts
@@ -88,3 +89,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     out = nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
     return out.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def signed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its entry in the table's Merkle manifest, and whether a changed copy of it is noticed.
+
+    The check lower-cases A to Z in the text of every document whose CRC-32 of the
+    identifier is divisible by five; only documents that this leaves as they are verify.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = lambda text: digest("doc_id", "source", "lang", "n_chars", text)
+    touched = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = F.when(touched, fields(F.translate("text", capitals, capitals.lower()))).alias("found")
+    out = manifest(_documents(spark, folder), fields("text"), "source", "doc_id", carry=["doc_id", found])
+    out = out.withColumn("folded_root", fold(F.coalesce("found", "leaf"), "path"))
+    return out.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings("path"), 256).alias("proof_sha256"), "folded_root",
+                      (F.col("folded_root") == F.col("root")).alias("verified"))
