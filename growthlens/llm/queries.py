@@ -18,6 +18,7 @@ from growthlens.llm.manifest import digest, fold, manifest, siblings
 from growthlens.llm.neighbours import nearest
 from growthlens.llm.packing import pack
 from growthlens.llm.pages import main_texts
+from growthlens.llm.postings import contamination
 from growthlens.llm.quality import held_out, score, train
 from growthlens.llm.simhash import near_groups
 from growthlens.llm.suffixes import remove_repeated_bytes
@@ -105,3 +106,10 @@ def signed_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = out.withColumn("folded_root", fold(F.coalesce("found", "leaf"), "path"))
     return out.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings("path"), 256).alias("proof_sha256"), "folded_root",
                       (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words, words inside ten-word passages of benchmark items, and which items these come from."""
+    out = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
+    return out.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                      F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
