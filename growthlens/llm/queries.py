@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.bpe import decode, encode
+from growthlens.llm.collocations import best, collocations
 from growthlens.llm.exact import exact_groups
 from growthlens.llm.lempel_ziv import remove_repeated_words
 from growthlens.llm.manifest import digest, fold, manifest, siblings
@@ -113,3 +114,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     out = contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
     return out.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                       F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language with their counts and scores."""
+    out = best(collocations(_documents(spark, folder), least=10, covered=50), 2000)
+    return out.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
