@@ -69,7 +69,7 @@ def test_words_near_each_other(spark):
     docs = [(i, " ".join(r.choice("aaaabbbccd") for _ in range(60))) for i in range(12)]
     df = spark.createDataFrame(docs, "doc_id long, text string")
     phrases = spark.createDataFrame([(0, ["b", "d", "c"]), (1, ["a", "a"]), (2, ["d", "missing"])], "phrase int, words array<string>")
-    got = Index(df, phrases).near(phrases, span=4).select("phrase", F.col("doc.doc_id"), "at").collect()
+    got = Index(df, phrases).near(span=4).select("phrase", F.col("doc.doc_id"), "at").collect()
     expected = []
     for phrase, centre, others in ((0, "d", "bc"), (1, "a", "")):
         for d, t in docs:
