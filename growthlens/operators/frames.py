@@ -83,8 +83,21 @@ def spark_to_arrow_schema(ddl_fields: list[tuple[str, pa.DataType]]) -> pa.Schem
     return pa.schema(ddl_fields)
 
 
-def map_in_arrow(df, fn, ddl: str):
-    """``df.mapInArrow(fn, ddl)`` after making this package importable on the workers."""
+def map_in_arrow(df, fn, schema):
+    """``df.mapInArrow(fn, schema)`` after making this package importable on the workers."""
     from growthlens.session import ship_package
     ship_package(df.sparkSession)
-    return df.mapInArrow(fn, ddl)
+    return df.mapInArrow(fn, schema)
+
+
+def map_frames(df, kernel: Callable[[dict], list[dict]], keep: tuple[str, ...], fields: list[tuple[str, str]],
+               arrays: dict[str, object] | None = None):
+    """Run ``kernel(row) -> output rows`` over frame rows: the result has the columns ``keep`` of ``df`` and ``fields``.
+
+    fields: (name, Spark type) of the new columns.  arrays: list columns that the kernel gets as
+    NumPy arrays, with their dtype; ``depth`` unless given.
+    """
+    from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_schema
+    schema = T.StructType([*[df.schema[k] for k in keep], *T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields))])
+    return map_in_arrow(df, frame_mapper(kernel, to_arrow_schema(schema), arrays or {"depth": np.float64}), schema)

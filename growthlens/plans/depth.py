@@ -519,7 +519,7 @@ def lift_joints(spark: SparkSession, root: str, colour_size=COLOUR_SIZE) -> Data
                  .groupBy("file_path")
                  .agg(F.collect_list(F.concat_ws(":", "result_id", "person_index", "joint")).alias("keys"),
                       F.collect_list("x").alias("kx"), F.collect_list("y").alias("ky")))
-    rows = cp.accepted_frames(spark, root).select(*KERNEL_INPUT, "confidence").join(per_frame, "file_path")
+    rows = cp.accepted_frames(spark, root, more=per_frame).select(*KERNEL_INPUT, "confidence", "keys", "kx", "ky")
     fields = [("file_path", "string", pa.string()), ("result_id", "bigint", pa.int64()),
               ("person_index", "int", pa.int32()), ("joint", "int", pa.int32()), ("px", "int", pa.int32()),
               ("py", "int", pa.int32()), ("x", "double", pa.float64()), ("y", "double", pa.float64()),

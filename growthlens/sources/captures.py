@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from growthlens.sources import tables as t
 
@@ -81,49 +82,50 @@ def decode_capture(content: bytes | None, pixels: bool = True):
     return (w, h, scale, maxconf, pose, valid, depth.ravel(), conf.ravel()), None
 
 
-def _decoder(schema: pa.Schema, pixels: bool):
+def _decoder(pixels: bool):
+    fields = [*HEADER_FIELDS, *(PIXEL_FIELDS if pixels else []), ("reject_reason", "string", pa.string())]
+    schema = pa.schema([(name, arrow) for name, _, arrow in fields])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from growthlens.operators.frames import column_batch
-        names = schema.names[1:-1]
-        rows = []
         for batch in batches:
-            contents = batch.column("content")
-            for i, path in enumerate(batch.column("file_path").to_pylist()):
-                fields, reason = decode_capture(contents[i].as_py(), pixels)
-                row = dict(zip(names, fields)) if fields else {}
-                if fields and row["pose"] is None:
-                    row["pose_valid"] = True
-                rows.append(row | {"file_path": path, "reject_reason": reason})
-                if len(rows) >= OUTPUT_ROWS_PER_BATCH:
-                    yield column_batch(rows, schema)
-                    rows = []
-        if rows:
-            yield column_batch(rows, schema)
-    return run
-
-
-def decode_captures(captures: DataFrame, pixels: bool = True, min_partitions: int | None = None) -> DataFrame:
+            for start in range(0, batch.num_rows, OUTPUT_ROWS_PER_BATCH):
+                part, rows = batch.slice(start, OUTPUT_ROWS_PER_BATCH), []
+                for content in part.column("content"):
+                    values, reason = decode_capture(content.as_py(), pixels)
+                    row = dict(zip(schema.names, values)) if values else {}
+                    if values and row["pose"] is None:
+                        row["pose_valid"] = True
+                    rows.append(row | {"reject_reason": reason})
+                kept = part.drop_columns(["content"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, *column_batch(rows, schema).columns],
+                                                 names=[*kept.schema.names, *schema.names])
+    return run, fields
+
+
+def decode_captures(captures: DataFrame, pixels: bool = True) -> DataFrame:
     """Decoded frames of every capture file; undecodable files keep a ``reject_reason``.
 
+    The columns other than ``content`` are handed through, so whatever a frame needs from the
+    catalog is joined to the compressed files first and decoded pixels never move.
+
     pixels: whether to return the depth and confidence arrays; without them each file is
     still checked as a whole, but only its header leaves the task.
-
-    min_partitions: captures in fewer partitions than this (default: the number of cores) are
-    dealt over a few tasks per core first, as a catalog stored in few large files would otherwise
-    decode, and run every later frame kernel, in a handful of tasks.  The compressed files are what
-    moves, never the decoded frames.
     """
     from growthlens.operators.frames import map_in_arrow
-    fields = [("file_path", "string", pa.string()), *HEADER_FIELDS, *(PIXEL_FIELDS if pixels else []),
-              ("reject_reason", "string", pa.string())]
-    caps = captures.select("file_path", "content")
-    if not caps.isStreaming:
-        cores = caps.sparkSession.sparkContext.defaultParallelism
-        if caps.rdd.getNumPartitions() < (cores if min_partitions is None else min_partitions):
-            # Spark sorts locally before dealing rows out, so a re-run task gives identical rows.
-            caps = caps.repartition(4 * cores)
-    return map_in_arrow(caps, _decoder(pa.schema([(n, at) for n, _, at in fields]), pixels),
-                        ", ".join(f"{n} {st}" for n, st, _ in fields))
+    run, fields = _decoder(pixels)
+    decoded = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in fields))
+    return map_in_arrow(captures, run, T.StructType([*[f for f in captures.schema if f.name != "content"], *decoded]))
+
+
+def spread(captures: DataFrame, key: str = "file_path") -> DataFrame:
+    """Captures dealt over a few tasks per core by ``key`` if they come in fewer partitions than cores.
+
+    A catalog stored in few large files would otherwise decode, and run every later frame
+    kernel, in a handful of tasks.  A join on ``key`` that follows keeps this partitioning.
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    return captures.repartition(4 * cores, key) if captures.rdd.getNumPartitions() < cores else captures
 
 
 def read_capture_files(spark, path: str, glob: str = "*.depth") -> DataFrame:
@@ -164,23 +166,29 @@ def frame_catalog(spark, root: str) -> DataFrame:
     return arts.join(scans, "scan_id", "left").join(dev, "device_id", "left")
 
 
-def all_frames(spark, root: str, pixels: bool = True) -> DataFrame:
-    """Every capture decoded (or rejected) and joined to its catalog entry with pixel intrinsics."""
-    caps = t.read_table(spark, root, "captures")
-    dec = decode_captures(caps, pixels)
-    f = dec.join(frame_catalog(spark, root), "file_path", "left")
-    return f.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
-                    (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy")) \
+def with_pixel_intrinsics(frames: DataFrame) -> DataFrame:
+    """Normalised intrinsics (``nfx`` to ``ncy``) scaled to pixels of the decoded size."""
+    return frames.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
+                         (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy")) \
         .drop("nfx", "nfy", "ncx", "ncy")
 
 
+def all_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None) -> DataFrame:
+    """Every capture joined to its catalog entry, then decoded (or rejected), with pixel intrinsics.
+
+    more: further columns by ``file_path``; only captures with such a row are then decoded.
+    """
+    caps = spread(t.read_table(spark, root, "captures").select("file_path", "content")).join(frame_catalog(spark, root), "file_path", "left")
+    return with_pixel_intrinsics(decode_captures(caps if more is None else caps.join(more, "file_path"), pixels))
+
+
 FRAME_COLUMNS = ("file_path", "artifact_id", "width", "height", "depth_scale", "max_confidence", "pose",
                  "pose_valid", "fx", "fy", "cx", "cy", "depth", "confidence")
 
 
-def accepted_frames(spark, root: str, pixels: bool = True) -> DataFrame:
-    """Decoded frames (the frame table), with their scan keys kept for later joins."""
-    return all_frames(spark, root, pixels).filter(F.col("reject_reason").isNull())
+def accepted_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None) -> DataFrame:
+    """Decoded frames (the frame table), with their scan keys and the columns of ``more``."""
+    return all_frames(spark, root, pixels, more).filter(F.col("reject_reason").isNull())
 
 
 def capture_rejects(spark, root: str) -> DataFrame:

@@ -30,12 +30,15 @@ def _paths(spark: SparkSession, root: str, job: str, output: str | None) -> tupl
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A table of the catalog read as a file stream with the table's own schema.
 
-    The stream watches the catalog folder for files of the table
-    (``<name>.parquet`` and later ``<name>-<part>.parquet`` drops).
+    A table stored as a folder is watched itself, for new part files.  A table stored as one
+    file is watched through the catalog folder, for later ``<name>-<part>.parquet`` files.
     """
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(root))
+    table = f"{root.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", files_per_trigger)
+    path, fs = _fs(spark, table)
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -161,10 +164,8 @@ def stream_frame_heights(spark: SparkSession, root: str, output: str | None = No
     from growthlens.plans import depth as pdp
     from growthlens.sources import captures as cp
     checkpoint, out = _paths(spark, root, "stream_frame_heights", output)
-    catalog = cp.frame_catalog(spark, root)
-    dec = cp.decode_captures(table_stream(spark, root, "captures")).join(catalog, "file_path", "left")
-    frames = dec.select("*", (F.col("nfx") * F.col("width")).alias("fx"), (F.col("nfy") * F.col("height")).alias("fy"),
-                        (F.col("ncx") * F.col("width")).alias("cx"), (F.col("ncy") * F.col("height")).alias("cy"))
+    files = table_stream(spark, root, "captures").select("file_path", "content").join(cp.frame_catalog(spark, root), "file_path", "left")
+    frames = cp.with_pixel_intrinsics(cp.decode_captures(files))
     _to_files(pdp.frame_heights(frames), f"{out}/heights", checkpoint)
     return _read_sink(spark, f"{out}/heights", HEIGHT_SCHEMA)
 

@@ -25,6 +25,16 @@ def test_keypoints_from_heatmaps(spark):
     assert got[0].x == pytest.approx(100.0 + (3.25 / w - 0.5) * 80.0)
     assert got[0].y == pytest.approx(200.0 + (2.25 / h - 0.5) * 60.0)
     assert got[1].x == pytest.approx(100.0 - 40.0) and got[1].score == 0.0
+    back = {r.joint: r for r in keypoints_from_heatmaps(heat, boxes, turned_from=1920).collect()}
+    assert (back[0].x, back[0].y) == pytest.approx((1920 - got[0].y, got[0].x))
+
+
+def test_a_turned_keypoint_returns_to_its_image(spark):
+    """The point (224.1867, 124.185524) of a frame of 1920 x 1080 that was turned clockwise."""
+    heat = spark.createDataFrame([(1, 0, 0, 2, 2, [1.0, 0.0, 0.0, 0.0])], "result_id long, person_index int, joint int, hm_width int, hm_height int, heatmap array<double>")
+    boxes = spark.createDataFrame([(1, 0, 324.1867, 224.185524, 1.0, 1.0)], "result_id long, person_index int, center_x double, center_y double, scale_x double, scale_y double")
+    r = keypoints_from_heatmaps(heat, boxes, turned_from=1920).first()
+    assert (r.x, r.y) == pytest.approx((1795.814476, 224.1867))
 
 
 def test_colorize_and_fuse(spark):
