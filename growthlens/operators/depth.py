@@ -378,28 +378,47 @@ def _cell_keys(points: np.ndarray, lo: np.ndarray, cell: float) -> np.ndarray:
     return _pack(np.floor((points - lo) / cell).astype(np.int64))
 
 
-HEAD_RADIUS_M = 0.3             # L1 distance from the head top that is blurred
+HEAD_RADIUS_M, EYES_RADIUS_M = 0.3, 0.15    # distance (sum of absolute differences) from the head top or from between the eyes
 BLUR_HALF_WIDTH_PX = 10
 
 
-def anonymize(d: np.ndarray, fx, fy, cx, cy, pose, radius: float = HEAD_RADIUS_M,
-              half: int = BLUR_HALF_WIDTH_PX) -> tuple[np.ndarray | None, int]:
-    """Blur the head: pixels within L1 ``radius`` of the child's highest point get a box mean of depth.
+def neighbourhood_mean(d: np.ndarray, half: int) -> np.ndarray:
+    """Mean over the pixels of the frame up to ``half`` away in x and y."""
+    inside = box_blur(np.pad(np.ones_like(d), half), half)[half:-half, half:-half]
+    return box_blur(np.pad(d, half), half)[half:-half, half:-half] / inside
 
-    Where no head is found, there is no frame to hand out (None).
-    """
-    info = analyse_frame(d, fx, fy, cx, cy, pose)
+
+def head_top(d: np.ndarray, points: np.ndarray, camera, pose) -> np.ndarray | None:
+    """The world point of the child's highest pixel, None if no child is found."""
+    info = analyse_frame(d, *camera, pose)
     if info["child_region"] is None:
-        return None, 0
-    p = world_points(d, fx, fy, cx, cy, pose_matrix(pose))
-    roots = components((info["labels"].reshape(d.shape) == LABEL_OTHER) & (d > 0), d)
-    child = roots == info["child_region"]
-    ys = np.where(child, p[..., 1], -np.inf)
-    top = p[np.unravel_index(np.argmax(ys), ys.shape)]
-    near = (np.abs(p - top).sum(axis=-1) <= radius) & (d > 0)
-    out = d.copy()
-    out[near] = box_blur(d, half)[near]
-    return out, int(near.sum())
+        return None
+    child = components((info["labels"].reshape(d.shape) == LABEL_OTHER) & (d > 0), d) == info["child_region"]
+    heights = np.where(child, points[..., 1], -np.inf)
+    return points[np.unravel_index(np.argmax(heights), heights.shape)]
+
+
+def anonymize(d: np.ndarray, camera, pose, eyes=(), boxes=()) -> tuple[np.ndarray, int]:
+    """The frame with faces hidden, and how many pixels that are.
+
+    Hidden are the face boxes (top, right, bottom, left; right and bottom exclusive) and what lies
+    around the middle of each person's eyes (``eyes``: x and y of both, in pixels); without eyes,
+    the surroundings of the child's highest point.  Hidden pixels get the mean depth around them.
+    """
+    w, h = d.shape
+    hidden = np.zeros(d.shape, bool)
+    for top, right, bottom, left in boxes:
+        hidden[max(left, 0):max(right, 0), max(top, 0):max(bottom, 0)] = True
+    if None not in camera:
+        points = world_points(d, *camera, pose_matrix(pose))
+        pairs = [e for e in eyes if all(0 <= x < w and 0 <= y < h for x, y in (e[:2], e[2:]))]
+        found = lift_keypoints(d, np.zeros_like(d), *camera, pose, None, np.ravel([(e[0], e[2]) for e in pairs]), np.ravel([(e[1], e[3]) for e in pairs]))
+        centres = [(np.add(a[2:5], b[2:5]) / 2, EYES_RADIUS_M) for a, b in zip(found[::2], found[1::2]) if a and b]
+        if not centres and (top := head_top(d, points, camera, pose)) is not None:
+            centres = [(top, HEAD_RADIUS_M)]
+        for centre, radius in centres:
+            hidden |= (np.abs(points - centre).sum(axis=-1) < radius) & (d > 0)
+    return np.where(hidden, neighbourhood_mean(d, BLUR_HALF_WIDTH_PX), d), int(hidden.sum())
 
 
 def augment(d: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, list[str]]:

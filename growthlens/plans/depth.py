@@ -16,9 +16,11 @@ from growthlens.functions.columns import height_reject_reason
 from growthlens.operators import depth as dk
 from growthlens.operators import evaluation as ev
 from growthlens.operators.frames import frame_mapper, map_in_arrow
+from growthlens.session import written
 from growthlens.sources import captures as cp
 from growthlens.sources import tables as t
 
+COLOUR_SIZE = (1920, 1080)      # the images that found joints refer to
 KERNEL_INPUT = ("file_path", "width", "height", "fx", "fy", "cx", "cy", "pose", "depth")
 
 
@@ -269,10 +271,27 @@ SCAN_KEYS = (("scan_id", "bigint", pa.int64()), ("scan_type", "int", pa.int32())
 GEOMETRY_TOLERANCES_CM = (0.2, 0.4, 0.6, 1.0, 1.2, 1.4, 2.0, 2.5, 3.0, 4.0, 5.0, 6.0)
 
 
+def _gated_heights(spark: SparkSession, root: str, frames: DataFrame) -> DataFrame:
+    """Geometric frame heights with ``gate``: why a height does not count, null if it does."""
+    rows = frame_heights(frames, keep=SCAN_KEYS)
+    return rows.withColumn("gate", F.coalesce("reject_reason", height_reject_reason("height_cm", "scan_type")))
+
+
+def explain_missing_heights(spark: SparkSession, root: str) -> DataFrame:
+    """Scans with depth captures but no valid geometric height: frames, frames per reason and the last frame's reason."""
+    order = t.artifacts(spark, root).groupBy("file_path").agg(F.max("order_number").alias("order_number"))
+    rows = _gated_heights(spark, root, cp.all_frames(spark, root)).filter("scan_id is not null").join(order, "file_path", "left")
+    last = F.struct(F.coalesce("order_number", F.lit(-1)), "file_path")
+    per = rows.groupBy("scan_id", "scan_type", "person_id", "scan_date", "gate").agg(F.count("*").alias("n"), F.max(last).alias("last"))
+    scans = per.groupBy("scan_id", "scan_type", "person_id", "scan_date").agg(
+        F.sum("n").alias("n_frames"), F.count_if(F.col("gate").isNull()).alias("valid"), F.max_by("gate", "last").alias("last_reason"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("gate").isNotNull(), F.struct("gate", "n"))))).alias("frames_by_reason"))
+    return scans.filter("valid = 0").select("scan_id", "scan_type", "person_id", "scan_date", "n_frames", "last_reason", "frames_by_reason")
+
+
 def geometric_scan_heights(spark: SparkSession, root: str) -> DataFrame:
     """Per scan: median gated geometric height, spread, frames, camera pitch, truth and error."""
-    rows = frame_heights(cp.accepted_frames(spark, root), keep=SCAN_KEYS)
-    rows = rows.withColumn("gate", F.coalesce("reject_reason", height_reject_reason("height_cm", "scan_type")))
+    rows = _gated_heights(spark, root, cp.accepted_frames(spark, root))
     ok = rows.filter(F.col("gate").isNull() & F.col("scan_id").isNotNull())
     truth = ev.same_day_truth(t.manual_measurements(spark, root), required=("height",))
     g = ok.groupBy("scan_id", "scan_type", "person_id", "scan_date").agg(
@@ -363,23 +382,51 @@ def triangulate_frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anonymize_kernel(row):
-    out, n, reason = None, 0, "unknown camera"
-    if not any(row[k] is None for k in ("fx", "fy", "cx", "cy")):
-        d = dk.grid(row["depth"], row["width"], row["height"])
-        out, n = dk.anonymize(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
-        reason = None if n else "no head found"
-    return [{"file_path": row["file_path"], "width": row["width"], "height": row["height"], "n_blurred": n,
-             "withheld": reason, "depth": None if reason else out.ravel()}]
+    w, h = row["width"], row["height"]
+    scale = np.array([w / COLOUR_SIZE[0], h / COLOUR_SIZE[1]] * 2)
+    boxes = [(f["top"], f["right"], f["bottom"], f["left"]) for f in row["faces"] or []]
+    out, n = dk.anonymize(dk.grid(row["depth"], w, h), [row[c] for c in ("fx", "fy", "cx", "cy")], row["pose"],
+                          [tuple(np.array(e) * scale) for e in row["eyes"] or []], boxes)
+    return [{"file_path": row["file_path"], "width": w, "height": h, "n_hidden": n, "depth": out.ravel() if n else None}]
+
+
+def frame_eyes(spark: SparkSession, root: str) -> DataFrame:
+    """Per depth file, the eyes found in the colour frames of its scan and order: x and y of both eyes of each person."""
+    from growthlens.plans.pose import ingest_pose_results
+    eye = lambda name: F.max(F.when(F.col("joint_name") == name, F.struct("x", "y")))
+    people = (ingest_pose_results(spark, root).filter(F.col("joint_name").isin("left_eye", "right_eye"))
+              .groupBy("artifact_id", "result_id", "person_index").agg(eye("left_eye").alias("a"), eye("right_eye").alias("b"))
+              .select("artifact_id", F.array("a.x", "a.y", "b.x", "b.y").alias("eyes")).filter(F.forall("eyes", lambda v: v.isNotNull())))
+    keys = ["scan_id", "order_number"]
+    colour = t.colour_artifacts(spark, root).select("artifact_id", *keys).join(people, "artifact_id").drop("artifact_id")
+    return t.depth_artifacts(spark, root).select("file_path", *keys).join(colour, keys).groupBy("file_path").agg(F.collect_list("eyes").alias("eyes"))
 
 
-def anonymize_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames with the child's head blurred (box mean of depth within 0.3 m of the head top) for export.
+def hidden_faces(spark: SparkSession, root: str, faces: DataFrame | None = None) -> DataFrame:
+    """Every decoded frame with its faces hidden; ``depth`` is null where nothing was, as a face may then be left.
 
-    A frame in which no head is found is withheld: ``depth`` is null and ``withheld`` says why.
+    faces: found boxes in pixels of the depth frame, as ``file_path`` and ``faces``
+    (array of structs with top, right, bottom and left).
     """
-    return _map(_kernel_frames(spark, root), _anonymize_kernel,
+    boxes = "array<struct<top:int,right:int,bottom:int,left:int>>"
+    more = frame_eyes(spark, root)
+    more = more.join(faces, "file_path", "full") if faces is not None else more.withColumn("faces", F.lit(None).cast(boxes))
+    frames = cp.accepted_frames(spark, root, more=more, how="left").select(*KERNEL_INPUT, "eyes", "faces")
+    return _map(frames, _anonymize_kernel,
                 [("file_path", "string", pa.string()), ("width", "int", pa.int32()), ("height", "int", pa.int32()),
-                 ("n_blurred", "int", pa.int32()), ("withheld", "string", pa.string()), ("depth", "array<double>", pa.list_(pa.float64()))])
+                 ("n_hidden", "int", pa.int32()), ("depth", "array<double>", pa.list_(pa.float64()))])
+
+
+def anonymize_frames(spark: SparkSession, root: str, faces: DataFrame | None = None) -> DataFrame:
+    """Frames for export with every face hidden; frames in which none was found are withheld."""
+    return hidden_faces(spark, root, faces).filter("n_hidden > 0")
+
+
+def write_anonymous_frames(frames: DataFrame, path: str) -> None:
+    """Write the frames of ``hidden_faces``, and the withheld ones without their pixels as rejects."""
+    frames = written(frames)
+    frames.filter("n_hidden > 0").write.mode("errorifexists").parquet(f"{path}/frames")
+    frames.filter("n_hidden = 0").select("file_path", F.lit("no_face_found").alias("reason")).write.mode("errorifexists").parquet(f"{path}/rejects")
 
 
 def _augment_kernel(copies: int, seed: int):
@@ -479,9 +526,6 @@ def write_geometry(docs: DataFrame, path: str) -> None:
     docs.select("kind", "document").write.mode("errorifexists").partitionBy("kind").text(path)
 
 
-COLOUR_SIZE = (1920, 1080)
-
-
 def _lift_kernel(colour_w: int, colour_h: int):
     def run(row):
         if row["fx"] is None or row["fy"] is None or row["cx"] is None or row["cy"] is None or row["kx"] is None:
@@ -490,9 +534,9 @@ def _lift_kernel(colour_w: int, colour_h: int):
         d = dk.grid(row["depth"], w, h)
         conf = dk.grid(row["confidence"], w, h)
         info = dk.analyse_frame(d, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"])
-        # Keypoints are in colour-image pixels with y down; depth pixels have y up.
+        # Both images show the same view and count from the top left.
         kx = np.asarray(row["kx"]) * w / colour_w
-        ky = (colour_h - np.asarray(row["ky"])) * h / colour_h
+        ky = np.asarray(row["ky"]) * h / colour_h
         lifted = dk.lift_keypoints(d, conf, row["fx"], row["fy"], row["cx"], row["cy"], row["pose"],
                                    info["floor"], kx, ky)
         out = []

@@ -173,22 +173,22 @@ def with_pixel_intrinsics(frames: DataFrame) -> DataFrame:
         .drop("nfx", "nfy", "ncx", "ncy")
 
 
-def all_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None) -> DataFrame:
+def all_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Every capture joined to its catalog entry, then decoded (or rejected), with pixel intrinsics.
 
-    more: further columns by ``file_path``; only captures with such a row are then decoded.
+    more: further columns by ``file_path``; only captures with such a row are decoded, or all if ``how`` is ``left``.
     """
     caps = spread(t.read_table(spark, root, "captures").select("file_path", "content")).join(frame_catalog(spark, root), "file_path", "left")
-    return with_pixel_intrinsics(decode_captures(caps if more is None else caps.join(more, "file_path"), pixels))
+    return with_pixel_intrinsics(decode_captures(caps if more is None else caps.join(more, "file_path", how), pixels))
 
 
 FRAME_COLUMNS = ("file_path", "artifact_id", "width", "height", "depth_scale", "max_confidence", "pose",
                  "pose_valid", "fx", "fy", "cx", "cy", "depth", "confidence")
 
 
-def accepted_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None) -> DataFrame:
+def accepted_frames(spark, root: str, pixels: bool = True, more: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Decoded frames (the frame table), with their scan keys and the columns of ``more``."""
-    return all_frames(spark, root, pixels, more).filter(F.col("reject_reason").isNull())
+    return all_frames(spark, root, pixels, more, how).filter(F.col("reject_reason").isNull())
 
 
 def capture_rejects(spark, root: str) -> DataFrame:

@@ -203,3 +203,57 @@ def test_capture_files_from_a_folder_tree(spark, scratch):
     files = read_capture_files(spark, os.path.join(scratch, "store"))
     got = {r.file_path: r.reject_reason for r in decode_captures(files).collect()}
     assert got == {"scans/q-9/100/depth_q-9_1_100_001.depth": None, "scans/q-9/100/depth_q-9_1_100_002.depth": "not_zip"}
+
+
+def upright_scene():
+    """A child of 40 pixels before a wall on a floor, as depth in metres; the camera is level."""
+    w, h = 120, 90
+    camera = (84.0, 81.0, 60.0, 45.0)
+    x, y = np.meshgrid(np.arange(w), np.arange(h), indexing="ij")
+    down = (y - camera[3]) / camera[1]
+    d = np.where(down > 0.05, np.minimum(0.9 / np.maximum(down, 0.05), 4.0), 4.0)
+    child = (np.abs(x - 60) < 6) & (y >= 40) & (y < 81)
+    d[child] = 2.0
+    d[0], d[:, 0] = 0, 0
+    return d, child, camera, (0.0, 0.0, 0.0, 1.0, 0.0, 0.1, 0.0)
+
+
+def test_faces_are_hidden_around_eyes_boxes_or_the_head():
+    d, child, camera, pose = upright_scene()
+    top, n = dk.anonymize(d, camera, pose)
+    assert n > 0 and ((top != d) & ~child).sum() == 0 and (top != d)[60, 40] and not (top != d)[60, 70]
+    eyes, m = dk.anonymize(d, camera, pose, eyes=[(57.0, 50.0, 63.0, 50.0)])
+    p = dk.world_points(d, *camera, dk.pose_matrix(pose))
+    expected = (np.abs(p - (p[57, 50] + p[63, 50]) / 2).sum(-1) < 0.15) & (d > 0)
+    assert m == expected.sum() > 0 and np.array_equal(eyes[~expected], d[~expected])
+    assert eyes[60, 50] == pytest.approx(d[50:71, 40:61].mean())
+    outside, k = dk.anonymize(d, camera, pose, eyes=[(57.0, 500.0, 63.0, 50.0)])
+    assert k == n and np.array_equal(outside, top)
+    boxed, b = dk.anonymize(d, [None] * 4, None, boxes=[(-5, 10, 8, 3)])
+    assert b == 7 * 8 and boxed[3, 0] == pytest.approx(d[:14, :11].mean())
+    assert dk.anonymize(np.full((40, 30), 2.0), [None] * 4, None)[1] == 0
+
+
+def test_frames_without_a_face_are_withheld(spark, mini, scratch):
+    faces = spark.createDataFrame([(GOOD, [(0, 3, 2, 1)])], "file_path string, faces array<struct<top:int,right:int,bottom:int,left:int>>")
+    got = pd_.anonymize_frames(spark, mini, faces).collect()
+    assert [(r.file_path, r.n_hidden) for r in got] == [(GOOD, 4)]
+    pd_.write_anonymous_frames(pd_.hidden_faces(spark, mini, faces), scratch + "/out")
+    rejects = spark.read.parquet(scratch + "/out/rejects")
+    assert rejects.count() == 2 and rejects.columns == ["file_path", "reason"] and spark.read.parquet(scratch + "/out/frames").count() == 1
+
+
+def test_scans_without_a_height_say_why(spark, mini, sf):
+    got = {r.scan_id: r for r in pd_.explain_missing_heights(spark, mini).collect()}
+    assert (got[10].n_frames, got[10].last_reason, got[10].frames_by_reason["short_body"]) == (5, "short_body", 1)
+    measured = {r.scan_id for r in pd_.geometric_scan_heights(spark, sf).collect()}
+    missing = {r.scan_id for r in pd_.explain_missing_heights(spark, sf).collect()}
+    scans = {r.scan_id for r in pd_.cp.all_frames(spark, sf, pixels=False).select("scan_id").distinct().collect()}
+    assert not measured & missing and measured | missing == scans
+
+
+def test_the_height_of_a_child_in_a_scene(spark):
+    """The child's top pixel row is at y = 40: 0.1 m above the camera, which is 0.9 m above the floor."""
+    d, _, camera, pose = upright_scene()
+    out = dk.analyse_frame(d, *camera, pose)
+    assert out["reject_reason"] is None and out["height_cm"] == pytest.approx((0.9 + 2 * 5 / 81) * 100, abs=3)
