@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions import columns as colfn
 from growthlens.functions.columns import is_valid_number, norm_version, posture_of
 from growthlens.operators import catalog as cat
 from growthlens.operators import evaluation as ev
+from growthlens.session import written
 from growthlens.sources import tables as t
 
 
@@ -376,3 +377,48 @@ def write_quality_cohort(spark: SparkSession, root: str, path: str, category: st
     frames = reviewed_frames(spark, root, category)
     frames.filter("reason is null").drop("reason").write.mode("errorifexists").parquet(f"{path}/accepted")
     frames.filter("reason is not null").select("artifact_id", "reason").write.mode("errorifexists").parquet(f"{path}/rejects")
+
+
+def _secret_key(secret: str, kind: str, value: str) -> Column:
+    """A key for an identifier that only the holder of the secret can work out or test."""
+    inner = F.sha2(F.concat(F.lit(f"{secret}:{kind}:"), F.col(value).cast("string")), 256)
+    return F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256)
+
+
+def keyed_frames(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """The labelled frame catalog with old identifiers (``artifact_id``, ``scan_id``, ``child_id``) beside the keys that replace them."""
+    if not secret:
+        raise ValueError("a release needs a secret")
+    children = merge_registrations(spark, root).select("person_id", "child_id")
+    sex = t.read_table(spark, root, "persons").dropDuplicates(["person_id"]).select("person_id", colfn.clean_sex("sex").alias("sex"))
+    labels = ev.same_day_truth(t.manual_measurements(spark, root), required=(), columns=("height", "weight", "muac", "age_days"))
+    scans = (ev.scan_keys(t.read_table(spark, root, "scans")).join(children, "person_id").join(sex, "person_id")
+             .join(labels, ["person_id", "scan_date"], "left"))
+    frames = t.artifacts(spark, root).select("artifact_id", "scan_id", "order_number", "format", "file_path").join(scans, "scan_id")
+    keyed = frames.withColumns({"frame_key": _secret_key(secret, "frame", "artifact_id"), "scan_key": _secret_key(secret, "scan", "scan_id"),
+                                "child_key": _secret_key(secret, "child", "child_id")})
+    ending = F.regexp_extract("file_path", r"(\.[A-Za-z0-9]+)$", 1)
+    path = F.concat(F.lit("scans/"), "child_key", F.lit("/"), F.coalesce(F.col("scan_type").cast("string"), F.lit("none")), F.lit("/"), "frame_key", ending)
+    return keyed.withColumn("file_path", path)
+
+
+RELEASED = ("frame_key", "scan_key", "child_key", "scan_type", "order_number", "format", "age_days", "sex", "height", "weight", "muac", "file_path")
+
+
+def release_anonymous_frames(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """The labelled frame catalog without anything that names a child: new keys and paths, no codes, times or places.
+
+    The same secret gives the same keys on every run, so later releases fit earlier ones.  The
+    secret appears in Spark's plans: keep the event log of such a run as safe as the secret.
+    """
+    return keyed_frames(spark, root, secret).select(*RELEASED)
+
+
+def write_release(spark: SparkSession, root: str, secret: str, path: str, keys_path: str) -> None:
+    """Write the release to ``path`` and the list of old identifiers and new keys to ``keys_path``.
+
+    Frames are written in the order of their keys, which tells nothing about when they were taken.
+    """
+    frames = written(keyed_frames(spark, root, secret))
+    frames.select(*RELEASED).repartitionByRange("frame_key").sortWithinPartitions("frame_key").write.mode("errorifexists").parquet(path)
+    frames.select("artifact_id", "frame_key", "scan_id", "scan_key", "child_id", "child_key").write.mode("errorifexists").parquet(keys_path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,9 @@ from growthlens.functions.columns import height_reject_reason, posture_of, sex_c
 from growthlens.operators import evaluation as ev
 from growthlens.operators import growth as gr
 from growthlens.plans.evaluation import height_predictions
+from growthlens.session import written
 from growthlens.sources import tables as t
+from growthlens.sources.versions import latest_version, next_version
 
 
 def _persons_sex(spark: SparkSession, root: str) -> DataFrame:
@@ -66,19 +67,23 @@ def diagnose_scans(spark: SparkSession, root: str, height_model: str = "height_d
 
 
 def write_diagnoses(spark: SparkSession, root: str, path: str) -> str:
-    """Write the diagnoses, and the scans without an accepted height, to a new folder below ``path``; returns it.
-
-    Every run writes a whole new set, so readers who take the returned folder see each scan once.
-    """
-    target = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
-    diagnoses = diagnose_scans(spark, root)
-    diagnoses.write.parquet(f"{target}/diagnoses")
-    done = spark.read.parquet(f"{target}/diagnoses").select("scan_id")
-    (t.read_table(spark, root, "scans").select("scan_id", "person_id").join(done, "scan_id", "left_anti")
-     .withColumn("reason", F.lit("no accepted height")).write.parquet(f"{target}/rejects"))
+    """Write all diagnoses, and the scans without an accepted height, as a new version of the table at ``path``; returns its folder."""
+    target = next_version(spark, path)
+    diagnoses = written(diagnose_scans(spark, root))
+    (t.read_table(spark, root, "scans").select("scan_id", "person_id").join(diagnoses.select("scan_id"), "scan_id", "left_anti")
+     .withColumn("reason", F.lit("no accepted height")).write.mode("errorifexists").parquet(f"{target}/rejects"))
+    diagnoses.write.mode("errorifexists").parquet(f"{target}/diagnoses")
     return target
 
 
+def read_diagnoses(spark: SparkSession, path: str, part: str = "diagnoses") -> DataFrame:
+    """The ``diagnoses`` or the ``rejects`` of the latest finished run, each scan once."""
+    folder = latest_version(spark, path, last="diagnoses")
+    if folder is None:
+        raise ValueError(f"{path} holds no finished diagnoses")
+    return spark.read.parquet(f"{folder}/{part}")
+
+
 def stunting_confusion(spark: SparkSession, root: str, max_age_days: int = 1856,
                        size_limits=(45.0, 120.0)) -> DataFrame:
     """Artifact-level matrix of true against predicted stunting class per height model."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.columns import height_reject_reason, posture_of
 from growthlens.sources import pose as ps
 from growthlens.sources import tables as t
+from growthlens.sources.versions import latest_version, next_version
 
 # Plausibility rules on manual measurements: (rule, column, comparison, limit).
 OUTLIER_RULES = (("age_too_young", "age_days", "<", 182.5), ("age_too_old", "age_days", ">", 2190.0),
@@ -88,26 +89,13 @@ def merge_curated(spark: SparkSession, updates: DataFrame, table_path: str) -> s
     version always takes a fresh number, so a merge that died half-way is redone
     beside its leftovers without deleting anything.
     """
-    import os
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    committed, taken = [], [0]
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("version="):
-                number = int(name.split("=", 1)[1])
-                taken.append(number)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    committed.append(number)
-    latest = max(committed) if committed else None
+    latest = latest_version(spark, table_path)
     merged = updates.select(*CURATED_COLUMNS)
     if latest is not None:
-        old = spark.read.parquet(os.path.join(table_path, f"version={latest}"))
+        old = spark.read.parquet(latest)
         merged = old.join(updates.select("measurement_id"), "measurement_id", "left_anti") \
             .select(*CURATED_COLUMNS).unionByName(merged)
-    target = os.path.join(table_path, f"version={max(taken) + 1}")
+    target = next_version(spark, table_path)
     merged.repartition("measurement_id").write.mode("errorifexists").parquet(target)
     return target
 

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from growthlens.session import checkpoint_root
 from growthlens.sources import pose as ps
+from growthlens.sources.versions import publish as publish_version
+from growthlens.sources.versions import read_latest
 
 
 def _paths(spark: SparkSession, root: str, job: str, output: str | None) -> tuple[str, str]:
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1("\n".join([root.rstrip("/"), *([output] if output else [])]).encode()).hexdigest()[:12]
     base = f"{checkpoint_root(spark)}/{job}/{key}"
     return f"{base}/checkpoint", (output or f"{base}/output")
 
@@ -179,7 +181,8 @@ def stream_malnutrition_alerts(spark: SparkSession, root: str, output: str | Non
     The state holds each child's latest classed measurement (one row a child, no watermark), so
     the order of arrival, late rows and repeats do not matter.  Each micro-batch appends the
     children it changed; the latest row of a child is its present one, which also makes a batch
-    that ran twice harmless.
+    that ran twice harmless.  The present alerts are then published as a new version of the
+    table ``alerts``, which ``current_alerts`` reads.
     """
     from growthlens.functions.columns import sex_code
     from growthlens.operators import growth as gr
@@ -199,5 +202,58 @@ def stream_malnutrition_alerts(spark: SparkSession, root: str, output: str | Non
            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     rows = _read_sink(spark, f"{out}/latest", ALERT_SCHEMA)
     present = rows.groupBy("person_id").agg(F.max(F.struct("measured_at", "measurement_id", "acute")).alias("m"))
-    return (present.filter(F.col("m.acute").isin("SAM", "MAM"))
-            .select("person_id", "m.measurement_id", "m.measured_at", "m.acute"))
+    publish_version(present.filter(F.col("m.acute").isin("SAM", "MAM"))
+                    .select("person_id", "m.measurement_id", "m.measured_at", "m.acute"), f"{out}/alerts")
+    return current_alerts(spark, root, output)
+
+
+def current_alerts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The alerts as :func:`stream_malnutrition_alerts` last left them."""
+    return read_latest(spark, f"{_paths(spark, root, 'stream_malnutrition_alerts', output)[1]}/alerts", ALERT_SCHEMA)
+
+
+ERROR_SCHEMA = "model_id string, month date, n_results bigint, mae double, bias double"
+_DAY_SCHEMA = "person_id bigint, scan_date date, model_id string, month date, n bigint, off double, bias double, batch bigint"
+
+
+def stream_height_errors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every height model's error per month, kept while model results and manual measurements arrive in any order.
+
+    The state holds, per child and day, the accepted results and the day's earliest manual
+    height, so either may come first, however late, and an earlier measurement replaces the truth
+    of results already counted.  Each micro-batch appends the sums of the days it changed; the
+    last batch of a day counts, which makes a batch that ran twice harmless.  The errors are then
+    published as a new version of the table ``errors``, which ``current_height_errors`` reads.
+    """
+    from growthlens.functions.columns import height_reject_reason
+    from growthlens.sources import tables as t
+    checkpoint, out = _paths(spark, root, "stream_height_errors", output)
+    scans = t.read_table(spark, root, "scans").select("scan_id", "person_id", "scan_type", "started_at")
+    frames = t.artifacts(spark, root).select("artifact_id", "scan_id").join(scans, "scan_id")
+    value = F.col("float_value")
+    result = F.struct("result_id", "model_id", F.trunc("started_at", "month").alias("month"), value.alias("value"))
+    results = (table_stream(spark, root, "artifact_results").filter(F.col("model_id").startswith("height")).join(frames, "artifact_id")
+               .filter(height_reject_reason("float_value", "scan_type").isNull())
+               .select("person_id", F.to_date("started_at").alias("scan_date"), result.alias("result"), F.lit(None).cast("struct<at:timestamp_ntz,id:bigint,height:double>").alias("truth")))
+    measured = F.struct(F.col("measured_at").cast("timestamp_ntz").alias("at"), F.col("measurement_id").alias("id"), "height")
+    truths = (table_stream(spark, root, "measurements").filter("type = 'manual' and height is not null")
+              .select("person_id", F.to_date("measured_at").alias("scan_date"), F.lit(None).cast(results.schema["result"].dataType).alias("result"), measured.alias("truth")))
+    days = results.union(truths).groupBy("person_id", "scan_date").agg(F.collect_set("result").alias("results"), F.min("truth").alias("truth"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        off = F.col("r.value") - F.col("truth.height")
+        (batch.filter("truth is not null").select("person_id", "scan_date", "truth", F.explode("results").alias("r"))
+         .groupBy("person_id", "scan_date", "r.model_id", "r.month").agg(F.count("*").alias("n"), F.sum(F.abs(off)).alias("off"), F.sum(off).alias("bias"))
+         .withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/days"))
+
+    _await(days.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    last = (_read_sink(spark, f"{out}/days", _DAY_SCHEMA).groupBy("person_id", "scan_date", "model_id", "month")
+            .agg(F.max_by(F.struct("n", "off", "bias"), "batch").alias("s")))
+    publish_version(last.groupBy("model_id", "month").agg(F.sum("s.n").alias("n_results"), (F.sum("s.off") / F.sum("s.n")).alias("mae"),
+                                                          (F.sum("s.bias") / F.sum("s.n")).alias("bias")), f"{out}/errors")
+    return current_height_errors(spark, root, output)
+
+
+def current_height_errors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The errors as :func:`stream_height_errors` last left them."""
+    return read_latest(spark, f"{_paths(spark, root, 'stream_height_errors', output)[1]}/errors", ERROR_SCHEMA)

@@ -19,10 +19,11 @@ def test_long_order_numbers_are_kept(spark):
 
 
 def test_frames_without_a_head_are_withheld(spark, sf):
-    empty = anonymize(np.zeros((24, 18)), 1.0, 1.0, 0.5, 0.5, None)
-    assert empty == (None, 0)
-    frames = depth.anonymize_frames(spark, sf).select("n_blurred", "withheld", F.col("depth").isNull().alias("closed")).collect()
-    assert frames and all(r.closed == (r.withheld is not None) == (r.n_blurred == 0) for r in frames)
+    empty = anonymize(np.zeros((24, 18)), (1.0, 1.0, 0.5, 0.5), None)
+    assert empty[1] == 0
+    frames = depth.hidden_faces(spark, sf).select("file_path", "n_hidden", F.col("depth").isNull().alias("closed")).collect()
+    assert frames and all(r.closed == (r.n_hidden == 0) for r in frames)
+    assert depth.anonymize_frames(spark, sf).count() == sum(r.n_hidden > 0 for r in frames)
 
 
 def test_the_study_grid_is_complete(spark, sf):
@@ -64,6 +65,8 @@ def test_error_tables_and_diagnoses_are_written(spark, sf, scratch):
     first, second = (growth.write_diagnoses(spark, sf, f"{scratch}/scans") for _ in range(2))
     kept, rejected = (spark.read.parquet(f"{second}/{n}").select("scan_id") for n in ("diagnoses", "rejects"))
     assert first != second and kept.count() > 0
+    assert growth.latest_version(spark, f"{scratch}/scans", last="diagnoses") == second
+    assert growth.read_diagnoses(spark, f"{scratch}/scans").count() == kept.count()
     assert kept.union(rejected).distinct().count() == kept.count() + rejected.count() == spark.read.parquet(f"{sf}/scans.parquet").count()
 
 
