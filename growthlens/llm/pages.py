@@ -8,14 +8,17 @@ has, or else from its own best container.
 
 Names such as ``sidebar`` mark furniture, but layouts also name the wrappers of whole
 articles so.  A name therefore counts for nothing on a page where the elements that bear
-it hold the article; forms are judged alike.
+it hold the article; forms are judged alike.  An identifier made from a heading, as in
+``<section id="related-work">``, is no mark either.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from bisect import bisect_left
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -34,6 +37,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
                   "notice notices pager pagination popup promo promoted recommended related reply replies search share sharing "
                   "sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+BLOCKS = CONTAINERS | {"ul", "ol", "dl"}
+TITLES = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_WITH = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
 
@@ -43,14 +48,37 @@ def marks(names: str) -> dict[str, frozenset[str]]:
     return {n: words for n, words in found.items() if words}
 
 
+def slug(text: str) -> str:
+    """A heading as identifiers are made from it."""
+    return "-".join(re.findall(r"\w+", text.lower().replace("_", "-")))
+
+
+class Open(NamedTuple):
+    """An element that has not ended: its container, what holds for all in it, and where its enclosing ones are."""
+
+    tag: str
+    node: int = -1          # its own place in ``Page.nodes``, or -1
+    out: bool = False       # in furniture
+    link: bool = False
+    article: bool = False   # in an article or main element
+    block: int = -1         # place in ``Page.open`` of the nearest block, itself included
+    holder: int = -1        # the nearest container in ``Page.nodes``, itself included
+    containers: int = 0     # how many container elements are open up to here
+
+
 class Page(HTMLParser):
-    """The containers of a page and its text in page order."""
+    """The containers of a page and its text in page order.
+
+    Each tag costs the same however deep it lies.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
         self.use: list[int] = []
-        self.open: list[tuple[str, int, bool, bool]] = []
+        self.open: list[Open] = []
+        self.places: dict[str, list[int]] = {}
+        self.titles: list[list[int]] = []
         self.nodes: list[dict] = []
         self.marked: list[dict] = []
         self.marked_open: list[tuple[int, int]] = []
@@ -63,9 +91,12 @@ class Page(HTMLParser):
         self._drop_furniture()
 
     def _end(self) -> None:
-        tag, node, _, _ = self.open.pop()
+        tag, node, *_ = self.open.pop()
+        self.places[tag].pop()
         if node >= 0:
             self.nodes[node]["end"] = len(self.parts)
+        if tag in TITLES:
+            self.titles[-1][1] = len(self.parts)
         if self.marked_open and self.marked_open[-1][0] == len(self.open):
             self.marked[self.marked_open.pop()[1]]["end"] = len(self.parts)
         if tag not in INLINE:
@@ -86,6 +117,13 @@ class Page(HTMLParser):
         have nearly all text or such a sign, and leave no sign outside.
         """
         size, signs = self._sizes(), sorted([*self.headings, *self.articles.values()])
+        starts = [a for a, _ in self.titles]
+        for m in self.marked:
+            first = bisect_left(starts, m["start"])
+            if m["id"] in m["names"] and m["id"] not in MARKS and first < len(starts) and starts[first] < m["end"] \
+                    and slug("".join(self.parts[slice(*self.titles[first])])) == slug(m["id"]):
+                del m["names"][m["id"]]
+        self.marked = [m for m in self.marked if m["names"]]
         spans: dict[str, list[tuple[int, int]]] = {}
         for m in self.marked:
             for name in m["names"]:
@@ -122,52 +160,65 @@ class Page(HTMLParser):
             self._put(" ", 0)
         if tag in VOID:
             return
-        block = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in CONTAINERS or self.open[i][0] in ("ul", "ol", "dl")), -1)
         if tag not in INLINE:
+            block = self.open[-1].block if self.open else -1
             same = {"p"} | ({ENDS_WITH[tag], tag} if tag in ENDS_WITH else set())
-            at = next((i for i in range(block + 1, len(self.open)) if self.open[i][0] in same), None)
-            while at is not None and len(self.open) > at:
+            inside = [places[i] for places in map(self.places.get, same) if places and (i := bisect_left(places, block + 1)) < len(places)]
+            while inside and len(self.open) > min(inside):
                 self._end()
         known = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = {} if tag in ("html", "body") else marks(" ".join(known.values())) | ({"<form>": frozenset(["form"])} if tag == "form" else {})
-        _, _, out, link = self.open[-1] if self.open else ("", -1, False, False)
-        article = any(t in ("article", "main") for t, *_ in self.open)
-        out = out or tag in FURNITURE or "hidden" in known or (tag == "header" and not article)
+        named = " ".join(v for k, v in known.items() if k != "id" or tag not in TITLES)
+        names = {} if tag in ("html", "body") else marks(named) | ({"<form>": frozenset(["form"])} if tag == "form" else {})
+        above = self.open[-1] if self.open else Open("")
+        out = above.out or tag in FURNITURE or "hidden" in known or (tag == "header" and not above.article)
         if names and not out:
             self.marked_open.append((len(self.open), len(self.marked)))
-            self.marked.append({"names": names, "start": len(self.parts), "end": None})
+            self.marked.append({"names": names, "id": known.get("id", "").lower(), "start": len(self.parts), "end": None})
         node = -1
         if tag in CONTAINERS and not out:
             node = len(self.nodes)
             name = ".".join([tag, *sorted(re.sub(r"\d+", "#", known.get("class", "").lower()).split())])
-            above = next((n for _, n, _, _ in reversed(self.open) if n >= 0), -1)
-            path = f"{self.nodes[above]['path']}>{name}" if above >= 0 else name
-            self.nodes.append({"path": path, "tag": tag, "start": len(self.parts), "end": None, "heading": False})
+            path = f"{self.nodes[above.holder]['path']}>{name}" if above.holder >= 0 else name
+            self.nodes.append({"path": hashlib.md5(path.encode()).hexdigest(), "tag": tag, "start": len(self.parts), "end": None, "heading": False})
         if tag == "h1" and not out:
             self.headings.append(len(self.parts))
+        if tag in TITLES:
+            self.titles.append([len(self.parts), len(self.parts)])
         if tag in ("article", "main") and not out and not names:
             self.articles.setdefault(tag, len(self.parts))
-        self.open.append((tag, node, out, link or tag == "a"))
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(Open(tag, node, out, above.link or tag == "a", above.article or tag in ("article", "main"),
+                              len(self.open) if tag in BLOCKS else above.block, node if node >= 0 else above.holder,
+                              above.containers + (tag in CONTAINERS)))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None or (tag in INLINE or tag == "p") and any(t in CONTAINERS for t, *_ in self.open[at + 1:]):
+        places = self.places.get(tag)
+        if not places or (tag in INLINE or tag == "p") and self.open[-1].containers > self.open[places[-1]].containers:
             return
+        at = places[-1]
         while len(self.open) > at:
             self._end()
 
     def handle_data(self, data):
-        _, _, out, link = self.open[-1] if self.open else ("", -1, False, False)
-        self._put(data, 0 if out else 1 if link else 2)
+        around = self.open[-1] if self.open else Open("")
+        self._put(data, 0 if around.out else 1 if around.link else 2)
 
     def text(self, node: dict | None) -> str:
         """The text of a container, without furniture, white space made single spaces."""
         a, b = (node["start"], node["end"]) if node else (0, len(self.parts))
         return " ".join("".join(p for p, u in zip(self.parts[a:b], self.use[a:b]) if u or p == " ").split())
 
+    def by_path(self, path: str) -> str | None:
+        """The text of the containers with this path, if they are the article: they hold the main heading or most of the plain text."""
+        nodes = [n for n in self.nodes if n["path"] == path]
+        size = self._sizes()
+        if any(n["heading"] for n in nodes) or 2 * sum(size[n["end"]] - size[n["start"]] for n in nodes) > size[-1]:
+            return " ".join(filter(None, map(self.text, nodes)))
+        return None
+
     def best(self) -> dict | None:
         """The container of the article.
 
@@ -205,7 +256,8 @@ def main_texts(pages: DataFrame, paths: int = 3) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     pages: ``page_id``, ``url`` and ``html``; other columns are ignored.  paths: how many
-    winning paths of a host are tried.  Pages without html or without text get an empty
+    winning paths of a host are tried; a page that holds its article elsewhere goes by its own
+    best container.  Pages without html or without text get an empty
     string; pages without a host vote together.  Rows that repeat are read each.
     """
     def vote(batches):
@@ -218,11 +270,7 @@ def main_texts(pages: DataFrame, paths: int = 3) -> DataFrame:
             texts = []
             for html, winners in zip(batch["html"].to_pylist(), batch["winners"].to_pylist()):
                 page = Page(html or "")
-                by_path = {}
-                for n in page.nodes:
-                    by_path.setdefault(n["path"], []).append(n)
-                texts.append(next((t for w in winners or [] if w in by_path and (t := " ".join(filter(None, map(page.text, by_path[w]))))), None)
-                             or page.text(page.best()))
+                texts.append(next(filter(None, map(page.by_path, winners or [])), None) or page.text(page.best()))
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     ship_package(pages.sparkSession)

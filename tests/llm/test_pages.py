@@ -52,5 +52,33 @@ def test_title_and_lead_outside_the_densest_container_stay(spark):
     assert texts(spark, [(f"http://{i}.example/", f"<body>{MENU}{p}</body>") for i, p in enumerate(pages)]) == [f"Title Lead. {CLEAN}"] * 5
 
 
+def test_identifiers_made_from_headings_are_no_furniture(spark):
+    """Made-up pages as documentation tools write them."""
+    section = "<section id='%s'><h2 id='%s'>%s</h2><p>Some words.</p></section>"
+    page = (f"<article><h1>Title</h1><p>{LONG}</p><h2 id=comments>Comments</h2><p>In code.</p><h2 id=search>Search</h2>"
+            + section % ("related-work", "x", "Related work") + section % ("ad-hoc_networks", "y", "Ad-hoc <i>networks</i>")
+            + f"<div id=comments><h3>Comments</h3>{LONG}</div><div id='share-bar'><h3>Spread it</h3></div></article>")
+    assert texts(spark, [("http://a.example/", f"<body>{page}</body>")]) == [
+        f"Title {CLEAN} Comments In code. Search Related work Some words. Ad-hoc networks Some words."]
+
+
+def test_a_page_unlike_its_host_keeps_its_article(spark):
+    usual = f"<body><div class=box><h1>T</h1><p>{LONG}</p></div></body>"
+    other = f"<body><div class=box>Teaser.</div><div class=story><h1>Title</h1><p>{LONG}</p></div></body>"
+    assert texts(spark, [*[("http://a.example/%d" % i, usual) for i in range(4)], ("http://a.example/x", other)]) == [f"T {CLEAN}"] * 4 + [f"Title {CLEAN}"]
+
+
+def test_deep_pages_are_read_in_time():
+    """Made-up pages with 100,000 tags that never end, or that end nothing."""
+    import time
+
+    from growthlens.llm.pages import Page
+    start = time.process_time()
+    for tags in ("<div>" * 100_000, "<b>" * 50_000 + "<p>" * 50_000, "<span>" + "<div>" * 50_000 + "</span>" * 50_000, "<div class=menu>" * 100_000):
+        page = Page(tags + "Text")
+        page.best()
+    assert time.process_time() - start < 40
+
+
 def test_no_rows(spark):
     assert texts(spark, []) == []
