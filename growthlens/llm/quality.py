@@ -87,8 +87,13 @@ class Network:
             i = j
         return self._combine(peaks, codes_first)[1].astype(np.float64) if len(at) > 1 else np.zeros(0)
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.004) -> Network:
-        """Train on labelled texts by Adam; the order of rows is seeded, so the result repeats."""
+    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.004,
+            steps: int = 1000) -> Network:
+        """Train on labelled texts by Adam; the order of rows is seeded, so the result repeats.
+
+        steps: with few texts, they are gone through as often as it takes for so many steps.
+        """
+        epochs = max(epochs, -(-steps // max(1, len(texts) // batch)))
         w, r, t = self.weights, np.random.default_rng(self.rng), 0
         mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for epoch in range(epochs):

@@ -49,3 +49,23 @@ def test_one_row_of_each_group_of_copies_stays(spark, scratch):
     assert {tuple(x) for x in apart.collect() if x.doc_id != 6} == far and apart.count() == 7
     cut = corpus_pipeline.cut_repeated_passages(spark, apart, scratch)
     assert {tuple(x) for x in cut.collect() if x.doc_id != 6} == far and cut.count() == 7
+
+
+def test_any_further_columns_pass_through(spark, scratch):
+    """Made-up rows with columns named like those the stages use; a table without rows keeps its columns too."""
+    r = random.Random(6)
+    text = lambda: " ".join("".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(80))
+    names = ["score", "row_key", "given_id", "kept", "n_bytes", "n_removed", "spans", "others", "digest", "component_id", "block", "part", "n_chars", "no column"]
+    rows = [(i, *range(i, i + len(names)), text()) for i in range(30)]
+    schema = ", ".join(["doc_id long", *[f"`{n}` int" for n in names], "text string"])
+    for data in (rows, []):
+        folder = f"{scratch}/{len(data)}"
+        docs = spark.createDataFrame(data, schema)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, 1) for i in range(len(data))], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, folder)
+            assert out.columns == docs.columns and out.dtypes == docs.dtypes
+            got = {x.doc_id: tuple(x) for x in out.collect()}
+            assert len(got) == len(data) and all(g[:13] == w[:13] and g[14:] == w[14:] for w in data for g in [got[w[0]]])
+        assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == len(data)
