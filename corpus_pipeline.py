@@ -20,15 +20,33 @@ from growthlens.llm import exact, packing, quality, simhash, suffixes
 from growthlens.session import checkpoint_root
 
 
+def _others(docs: DataFrame) -> dict[str, str]:
+    """A plain name for every column but ``doc_id`` and ``text``."""
+    return {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no name can clash with a stage's own."""
+    others = [docs[f"`{c}`"].alias(name) for c, name in _others(docs).items()]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("c"), *others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``_packed`` made of it."""
+    names = _others(docs)
+    return rows.select(*[F.col("others")[names[c]].alias(c) if c in names else F.col(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier gives at least 0.7."""
     network = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, network).filter("score >= 0.7").select(*docs.columns)
+    return _unpacked(quality.score(_packed(docs), network).filter("score >= 0.7"), docs)
 
 
-def _content(docs: DataFrame) -> Column:
-    """A hash of the whole row that tells a null from an empty value."""
-    return F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+def _content(rows: DataFrame) -> Column:
+    """A hash of a whole packed row that tells a null from an empty value."""
+    others = [F.col("others")[f.name] for f in rows.schema["others"].dataType]
+    return F.xxhash64("doc_id", "text", *others, *[F.isnull(c) for c in ("doc_id", "text", *others)])
 
 
 def _drop_copies(docs: DataFrame, unnamed: int, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -38,9 +56,10 @@ def _drop_copies(docs: DataFrame, unnamed: int, copies: Callable[[DataFrame], Da
     content, which has the order of the identifiers.  unnamed: the place of a null in it.
     ``copies`` gets the key as ``doc_id``, and ``text``.
     """
-    rows = docs.withColumn("row_key", F.struct(F.coalesce("doc_id", F.lit(unnamed)).alias("doc_id"), _content(docs).alias("content")))
+    rows = _packed(docs)
+    rows = rows.withColumn("row_key", F.struct(F.coalesce("doc_id", F.lit(unnamed)).alias("doc_id"), _content(rows).alias("content")))
     gone = copies(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"))
-    return rows.dropDuplicates(["row_key"]).join(gone, "row_key", "left_anti").select(*docs.columns)
+    return _unpacked(rows.dropDuplicates(["row_key"]).join(gone, "row_key", "left_anti"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,15 +73,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document without the 200-byte strings that occur more than once; characters cut apart go too."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    named = docs.withColumnRenamed("doc_id", "given_id")
-    rows = named.withColumn("doc_id", _content(named))
-    out = (suffixes.remove_repeated_bytes(rows, length=200, carry=("given_id", *others), text=True)
-           .drop("doc_id").withColumnsRenamed({"given_id": "doc_id", "kept": "text"}))
-    if "n_chars" in others:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    """Every document without the 200-byte strings that occur more than once; characters cut apart go too.
+
+    A column ``n_chars`` is counted again.
+    """
+    names = _others(docs)
+    rows = _packed(docs)
+    rows = rows.select(_content(rows).alias("doc_id"), "text", F.col("doc_id").alias("given"), *[F.col("others")[c].alias(c) for c in names.values()])
+    out = suffixes.remove_repeated_bytes(rows, length=200, carry=("given", *names.values()), text=True)
+    own = {"doc_id": "given", "text": "kept", **names}
+    out = out.select(*[F.col(own[c]).alias(c) for c in docs.columns])
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
