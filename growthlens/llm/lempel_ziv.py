@@ -1,12 +1,10 @@
-"""Removal of word passages that an earlier document already holds, by relative Lempel-Ziv parsing.
-
-The reference of a document is every document with a smaller identifier.  The
-reference is indexed by stretches of text whose ends depend on content only, so
-copies have equal stretches (see ``repeats``).  Each document is factored greedily
-into the longest runs of words found in the index.  A factor ends where the text
-departs from the reference; there the index is asked for single windows, so that a
-passage running over the end of a factor is found too.  Factors of at least
-``window`` words are duplicate spans.
+"""Removal of word passages that an earlier document already holds.
+
+The reference of a document is every document with a smaller identifier.  It is
+indexed by stretches of text whose ends depend on content only, so copies have equal
+stretches (see ``repeats``).  Each document looks up its stretches there; where a match
+ends, single windows are looked up too, so that a passage running over that place is
+found.  The result is that of looking up every window of ``window`` words.
 """
 
 from __future__ import annotations

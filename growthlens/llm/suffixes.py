@@ -1,14 +1,9 @@
-"""Removal of long byte strings that occur more than once, by distributed prefix doubling.
-
-A suffix array ranks the text positions of a corpus by what follows them; strings
-that repeat are neighbours there.  Prefix doubling ranks positions by a short
-prefix first, then sorts pairs of ranks at growing offsets, and leaves out
-positions as soon as their rank is unique.  Two things make this fit a corpus:
-equal prefixes get equal hashed names instead of consecutive numbers, and the first
-ranking takes one position for each run of windows (see ``repeats``).  So the steps
-are: rank one position per run by ``prefix`` bytes; rank the runs left by the pair
-of that name and the name of the whole run; rank the single positions still open by
-their full threshold length.
+"""Removal of long byte strings that occur more than once.
+
+Strings are compared by 64-bit hashes in two steps: first one position for each run of
+windows, named by the ``prefix`` bytes there together with the whole run (see ``repeats``);
+then, where these leave it open, single windows of the full threshold length.  The result
+is that of looking up every window; no suffixes are sorted.
 """
 
 from __future__ import annotations
