@@ -257,3 +257,13 @@ def test_the_height_of_a_child_in_a_scene(spark):
     d, _, camera, pose = upright_scene()
     out = dk.analyse_frame(d, *camera, pose)
     assert out["reject_reason"] is None and out["height_cm"] == pytest.approx((0.9 + 2 * 5 / 81) * 100, abs=3)
+
+
+def test_joints_land_on_the_same_place_of_the_view():
+    """A joint found at the child's head in the colour image lies on the child, near that height above the floor."""
+    d, child, camera, pose = upright_scene()
+    row = {"file_path": "f", "width": 120, "height": 90, "pose": pose, "depth": d.ravel(), "confidence": np.ones(d.size),
+           **dict(zip(("fx", "fy", "cx", "cy"), camera)), "keys": ["7:0:0"], "kx": np.array([60 * 16.0]), "ky": np.array([42 * 12.0])}
+    joint, = pd_._lift_kernel(*pd_.COLOUR_SIZE)(row)
+    assert child[joint["px"], joint["py"]] and (joint["px"], joint["py"]) == (60, 42) and joint["result_id"] == 7
+    assert joint["y"] == pytest.approx(0.9 + 2 * 3 / 81, abs=0.03)
