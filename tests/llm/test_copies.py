@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from growthlens.llm.components import components
-from growthlens.llm.exact import exact_groups
+from growthlens.llm.exact import exact_groups, merge_runs, merged, text_digests
 from growthlens.llm.simhash import fingerprint, near_groups, tree_of_block
 
 TEXTS = ["One two three four five", "one TWO three four five", "Éa b c", "éa b c", None, "", " ", "x", "x",
@@ -38,6 +38,27 @@ def test_exact_groups(spark):
             assert bytes(r.proof) == hashlib.sha256(texts[r.doc_id]).digest()
 
 
+def test_runs_merge_over_several_rounds(spark):
+    """Also for identifiers of two parts, some of them null, and more ranges than texts."""
+    texts = [str(i % 700) for i in range(3000)] + ["hot"] * 1500
+    ids = [(i % 5 - 2, None if i % 9 == 0 else -i) for i in range(len(texts))]
+    df = spark.createDataFrame(list(zip(ids, texts)), "doc_id struct<a: int, b: long>, text string").repartition(23)
+    order = lambda sign: lambda x: (sign * x[0], x[1] is None, sign * (x[1] or 0))
+    for keep, sign in (("smallest", 1), ("largest", -1)):
+        got = merge_runs(text_digests(df), keep, partitions=100).collect()
+        found = {bytes(r.proof): (tuple(r.keep_id), r.group_size) for r in got}
+        groups = {}
+        for i, t in zip(ids, texts):
+            groups.setdefault(hashlib.sha256(t.encode()).digest(), []).append(i)
+        assert found == {p: (min(g, key=order(sign)), len(g)) for p, g in groups.items()} and len(got) == 701
+
+
+def test_digests_that_share_a_beginning_stay_apart():
+    entry = lambda last, i, size: [7] * 31 + [last] + [0] * 7 + [i] + [size] + [0] * 7
+    runs = np.array([entry(0, 3, 1), entry(2, 0, 2), entry(0, 1, 5), entry(1, 4, 1)], np.uint8)
+    assert merged(runs).tolist() == [entry(0, 1, 6), entry(1, 4, 1), entry(2, 0, 2)]
+
+
 def direct_print(text, k=4):
     w = lowered(text).split()
     s = [b" ".join(w[i:i + k]) for i in range(max(1, len(w) - k + 1))] if w else []
