@@ -87,9 +87,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of training sequences of at most 1024 tokens."""
+    """Pieces of training sequences of at most 1024 tokens and 16 texts."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return packing.pack(docs, f.read(), capacity=1024, end=0)
+        return packing.pack(docs, f.read(), capacity=1024, max_segments=16, end=0)
 
 
 STAGES = [

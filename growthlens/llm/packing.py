@@ -3,9 +3,11 @@
 A sequence has three limits: tokens, segments (pieces of different texts) and tokens
 that bear loss.  Each text is a vector of its share of the three.  A sequence is
 filled by the dot-product heuristic: of the texts that still fit, take the one whose
-vector points most along the room left.  When none fits whole, one is cut to fill the
-sequence, so nothing is padded; what a batch leaves over goes into sequences whose
-lengths are powers of two.
+vector points most along the room left, so that short texts are spread over the
+sequences before their number becomes the limit.  When none fits whole, one is cut to
+fill the sequence.  A sequence that another limit closes early is padded if it lacks
+little; one that lacks much, as at the end of a batch, is cut into sequences whose
+lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -79,10 +81,10 @@ def fill(tokens: np.ndarray, silent: np.ndarray, capacity: int, max_segments: in
     return sequences
 
 
-def halve(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Cut a sequence that is not full into sequences whose lengths are powers of two."""
+def halve(pieces: list[tuple[int, int, int]], capacity: int, padding: int = 0) -> list[list[tuple[int, int, int]]]:
+    """Cut a sequence that lacks more than ``padding`` tokens into sequences whose lengths are powers of two."""
     total = sum(p[2] for p in pieces)
-    if total == capacity:
+    if total >= capacity - padding:
         return [pieces]
     out, rest = [], list(reversed(pieces))
     while total:
@@ -101,12 +103,14 @@ def halve(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[
 
 
 def pack(docs: DataFrame, ranks: bytes, capacity: int = 1024, max_segments: int = 1024, max_loss: int | None = None,
-         prompt: str | None = None, end: int = 0) -> DataFrame:
+         prompt: str | None = None, end: int = 0, padding: int | None = None) -> DataFrame:
     """Pack all texts into sequences of at most ``capacity`` tokens; one row per piece.
 
     docs: ``doc_id`` (integer) and ``text``; ranks: the content of the vocabulary's rank
     file.  ``end`` is the id put after each text.  prompt: a string column whose tokens
     come first and bear no loss (an instruction); without it every token bears loss.
+    padding: how many tokens a sequence may lack and still stay whole, by default a
+    sixteenth of ``capacity``; the caller pads it.
     Returns ``doc_id``, ``start`` (the text's tokens before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence.  A null or empty text is its end id alone; rows that
@@ -130,7 +134,7 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = 1024, max_segments: int
                 size, raw = np.diff(at), ids.astype("<u4").tobytes()
                 pieces = []
                 for sequence in fill(size, quiet, capacity, max_segments, max_loss or capacity):
-                    for part in halve(sequence, capacity):
+                    for part in halve(sequence, capacity, capacity // 16 if padding is None else padding):
                         offset = 0
                         for i, start, length in part:
                             pieces.append((i, start, length, base + count, offset))

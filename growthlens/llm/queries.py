@@ -68,8 +68,8 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as pieces of training sequences of at most 1024 tokens, each piece with the checksum of its ids."""
-    out = pack(_documents(spark, folder), _vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end=0)
+    """Every document as pieces of training sequences of at most 1024 tokens and 16 texts, each piece with the checksum of its ids."""
+    out = pack(_documents(spark, folder), _vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, max_segments=16, end=0)
     return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -34,6 +34,15 @@ def test_limits_hold_and_nothing_is_lost(texts, segments, loss):
     assert seen == {(i, t): 1 for i, n in enumerate(tokens.tolist()) for t in range(n)}
 
 
+def test_short_texts_are_spread_before_their_number_is_the_limit():
+    """Texts of 2 and of 30 tokens, at most three to a sequence of 64: filled in turn they would need padding."""
+    tokens = np.array([2] * 20 + [30] * 40)
+    sequences = fill(tokens, np.zeros(60, np.int64), 64, 3, 64)
+    assert len(sequences) == 20 and all(sorted(n for _, _, n in s) == [2, 30, 30] for s in sequences)
+    assert all(halve(s, 64, padding=4) == [s] for s in sequences)
+    assert [sum(n for _, _, n in part) for part in halve(sequences[0], 64, padding=1)] == [32, 16, 8, 4, 2]
+
+
 @pytest.mark.parametrize("segments", [1024, 3])
 def test_pieces_join_to_the_texts(spark, segments):
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, length int").repartition(3)
