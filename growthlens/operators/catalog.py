@@ -112,6 +112,11 @@ def sample_path(qr: Column, scan_type: Column, scan_id: Column, captured_at: Col
                     F.lit("_"), F.format_string("%03d", order))
 
 
+def moved_path(path: Column, old: str, new: str) -> Column:
+    """``path`` with the storage prefix ``old`` replaced by ``new``; other paths stay as they are."""
+    return F.when(path.startswith(old), F.concat(F.lit(new), F.substr(path, F.lit(len(old) + 1)))).otherwise(path)
+
+
 def pair_by_name(files: DataFrame, path: str = "file_path") -> DataFrame:
     """Pair ``depth_<stem>.depth`` with ``rgb_<stem>.jpg`` files of the same folder (equi-join on folder and stem)."""
     folder = F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)

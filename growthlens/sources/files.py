@@ -88,16 +88,37 @@ def read_measure_documents(spark: SparkSession, measures_path: str, persons_path
     return measures.join(persons, "qr_code", "left")
 
 
+def read_label_files(spark: SparkSession, root: str, order: Sequence[str] = ("height", "weight")) -> DataFrame:
+    """The labels kept beside samples below ``root``: one row per folder that has a ``targets.json`` or ``target.txt``.
+
+    ``targets.json`` is an object of ``height``, ``weight``, ``muac``, ``age`` and ``sex``; ``target.txt``
+    holds numbers separated by commas, named by ``order``.  Where a folder has both, the object's values
+    count first.  A value that is missing or no number is null; so are all of an unreadable file.
+    """
+    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", "target{s.json,.txt}")
+             .text(root).select("value", F.col("_metadata.file_path").alias("path")))
+    fields = ("height", "weight", "muac", "age", "sex")
+    named = F.from_json("value", ", ".join(f"{c} string" for c in fields))
+    listed = F.split("value", ",")
+    is_object = F.endswith("path", F.lit(".json"))
+    cast = lambda c, name: F.trim(c) if name == "sex" else F.trim(c).try_cast("double")
+    return files.groupBy(F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder")).agg(*[
+        F.coalesce(F.max(F.when(is_object, cast(named[c], c))),
+                   F.max(F.when(~is_object, cast(F.get(listed, F.lit(order.index(c))), c))) if c in order else F.lit(None)).alias(c)
+        for c in fields])
+
+
 def load_growth_standards(spark: SparkSession, files: dict[tuple[str, str], str], key: str | None = None) -> DataFrame:
     """Unite LMS tables into the (chart, sex, key, l, m, s) dimension.
 
-    ``files`` maps (chart, sex) to a tab-separated file with a header holding the
-    key column (``Day``, ``Length`` or ``Height``; lengths and heights in cm become
-    millimetres) and ``L``, ``M``, ``S``.
+    ``files`` maps (chart, sex) to a tab-separated file with a header, or to a ``.json``
+    file with an array of objects.  Either holds the key column (``Day``, ``Length`` or
+    ``Height``; lengths and heights in cm become millimetres) and ``L``, ``M``, ``S``.
     """
     out = None
     for (chart, sex), path in files.items():
-        df = spark.read.option("header", True).option("sep", "\t").option("inferSchema", True).csv(path)
+        df = (spark.read.option("multiLine", True).json(path) if path.endswith(".json")
+              else spark.read.option("header", True).option("sep", "\t").option("inferSchema", True).csv(path))
         cols = {c.lower(): c for c in df.columns}
         k = key or next(c for c in ("day", "age", "length", "height") if c in cols)
         kcol = F.col(cols[k]).cast("double")

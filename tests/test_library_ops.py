@@ -66,6 +66,33 @@ def test_growth_standard_files(spark, scratch):
     assert rows == {("wfa", "M", 0), ("wfa", "M", 1), ("wfl", "F", 450), ("wfl", "F", 451)}
 
 
+def test_growth_standards_from_json(spark, scratch):
+    path = os.path.join(scratch, "wfh.json")
+    with open(path, "w") as fh:
+        json.dump([{"Height": "65.0", "L": "-0.35", "M": "7.4327", "S": "0.08217"}, {"Height": "65.1", "L": "-0.35", "M": "7.4563", "S": "0.08216"}], fh, indent=4)
+    rows = [tuple(r) for r in fs.load_growth_standards(spark, {("wfh", "M"): path}).orderBy("key").collect()]
+    assert rows == [("wfh", "M", 650, -0.35, 7.4327, 0.08217), ("wfh", "M", 651, -0.35, 7.4563, 0.08216)]
+
+
+def test_label_files_beside_samples(spark, scratch):
+    """Made-up labels: as an object, as numbers, as both, and broken."""
+    files = {"a/targets.json": '{"height": 88.5, "weight": "12", "muac": null, "age": 700, "sex": "female"}', "b/target.txt": "90.1, 13.5\n",
+             "c/target.txt": "1,2", "c/targets.json": '{"height": 70}', "d/target.txt": "x", "e/targets.json": "{", "f/other.txt": "1,2"}
+    for name, text in files.items():
+        os.makedirs(os.path.join(scratch, "labels", os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(scratch, "labels", name), "w") as fh:
+            fh.write(text)
+    got = {r.folder[-1]: tuple(r)[1:] for r in fs.read_label_files(spark, os.path.join(scratch, "labels")).collect()}
+    assert got == {"a": (88.5, 12.0, None, 700.0, "female"), "b": (90.1, 13.5, None, None, None), "c": (70.0, 2.0, None, None, None),
+                   "d": (None,) * 5, "e": (None,) * 5}
+
+
+def test_paths_move_only_with_their_prefix(spark):
+    df = spark.createDataFrame([("/old.d/x/old.d/y",), ("/olded/x",), ("z/old.d/",), (None,)], "p string")
+    got = [r[0] for r in df.select(cat.moved_path(df.p, "/old.d/", "s3://new/")).collect()]
+    assert got == ["s3://new/x/old.d/y", "/olded/x", "z/old.d/", None]
+
+
 def test_dataset_publish_and_read_back(spark, mini, scratch):
     samples = spark.createDataFrame(
         [(1, 10, 100, 100, 1, 80.0, 10.0, [240, 180, 1], [0.1, 0.2]), (2, 10, 100, 200, 1, 81.0, 10.1, [240, 180, 1], [0.3, 0.4])],

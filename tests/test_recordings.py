@@ -101,6 +101,21 @@ def test_validity_and_coverage(spark, root):
     assert (got[3].n_usable, got[3].validity, got[3].coverage) == (0, 0.0, None)
 
 
+def test_motion_between_frames(spark, root, scratch):
+    """The phone steps 0.5 m aside, then turns by 20 degrees; then its height is off by 0.2 m though it sees the same."""
+    mm, _ = scene()
+    y, w = np.sin(np.radians(10)), np.cos(np.radians(10))
+    poses = ["0_0_0_1_0_0.1_0", "0_0_0_1_0.3_0.1_0.4", f"0_{y}_0_{w}_0.3_0.1_0.4", f"0_{y}_0_{w}_0.3_0.3_0.4"]
+    rows = [(9 - i, 1, i, depth_file(mm, p)) for i, p in enumerate(poses)] + [(20, 1, 2, b""), (21, 1, 3, depth_file(mm, None)), (22, 2, 1, depth_file(mm))]
+    for name in ("scans", "devices"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame(rows, "frame_id long, scan_id long, order_number int, depth binary").write.parquet(f"{scratch}/recordings.parquet")
+    (got,) = rc.recorded_camera_motion(spark, scratch).collect()
+    assert (got.scan_id, got.n_frames) == (1, 4)
+    assert (got.last_move, got.total_move, got.last_turn, got.total_turn) == pytest.approx((0.2, 0.7, 0, 20), abs=1e-6)
+    assert got.last_floor_change == pytest.approx(0.2, abs=1e-6) and got.total_floor_change == pytest.approx(0.2, abs=0.02)
+
+
 def test_cells_fit_a_cube_as_a_dense_grid_does():
     r = np.random.default_rng(3)
     for size in (1, 3, 6):
