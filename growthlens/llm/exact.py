@@ -32,12 +32,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _proofs(texts) -> list[bytes]:
+    """SHA-256 of each text after lower-casing A to Z."""
+    data, at = text_bytes(texts)
+    data = _LOWER[data].tobytes()
+    return [hashlib.sha256(data[a:b]).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+
+
 def _digests(batches):
-    """Digest and proof (SHA-256) of each text after lower-casing A to Z."""
     for batch in batches:
-        data, at = text_bytes(batch["text"])
-        data = _LOWER[data].tobytes()
-        proofs = [hashlib.sha256(data[a:b]).digest() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+        proofs = _proofs(batch["text"])
         digests = np.frombuffer(b"".join(proofs), ">i8").reshape(-1, 4)[:, 0].astype(np.int64)
         yield pa.record_batch({"doc_id": batch["doc_id"], "digest": pa.array(digests),
                                "proof": pa.array(proofs, pa.binary())})
@@ -98,19 +102,19 @@ def _words(kind) -> list[Column]:
     return [w for f in fields for w in (f.isNull().cast("long"), F.coalesce(f.cast("long"), F.lit(0).cast("long")))]
 
 
-def merge_runs(digests: DataFrame, keep: str = "smallest", partitions: int | None = None) -> DataFrame:
+def merge_runs(docs: DataFrame, keep: str = "smallest", partitions: int | None = None) -> DataFrame:
     """One row per distinct text: ``digest``, ``proof``, ``keep_id`` and ``group_size``.
 
-    digests: as ``text_digests`` gives them.  Texts are equal if their whole SHA-256 is.
+    docs: as for ``exact_groups``.  Texts are equal if their whole SHA-256 is.
     keep: which identifier stays, ``smallest`` or ``largest``; a null one only if there
     is no other.  partitions: how many ranges the digests are dealt into, rounded up to
     a power of two; by default the session's number of shuffle partitions.
     """
-    kind = digests.schema["doc_id"].dataType
+    kind = docs.schema["doc_id"].dataType
     words = _words(kind)
     n, width = len(words), _PROOF + 8 * len(words) + _SIZE
     flip = np.array([0, 0 if keep == "smallest" else -1] * (n // 2), np.int64)
-    bits = max(1, (int(partitions or digests.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = max(1, (int(partitions or docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     steps = [*range(BITS, bits, BITS), bits]
 
     def sort(batches):
@@ -119,7 +123,7 @@ def merge_runs(digests: DataFrame, keep: str = "smallest", partitions: int | Non
             for batch in batches:
                 ids = np.stack([batch[f"w{i}"].to_numpy() for i in range(n)], 1) ^ flip
                 entries = np.zeros((len(ids), width), np.uint8)
-                entries[:, :_PROOF] = np.frombuffer(b"".join(batch["proof"].to_pylist()), np.uint8).reshape(-1, _PROOF)
+                entries[:, :_PROOF] = np.frombuffer(b"".join(_proofs(batch["text"])), np.uint8).reshape(-1, _PROOF)
                 entries[:, _PROOF:-_SIZE] = (ids.view(np.uint64) ^ _SIGN).astype(">u8").view(np.uint8).reshape(len(ids), -1)
                 entries[:, -_SIZE] = 1
                 rows.append(entries)
@@ -143,9 +147,9 @@ def merge_runs(digests: DataFrame, keep: str = "smallest", partitions: int | Non
     def exchange(runs: DataFrame) -> DataFrame:
         return runs.repartitionById(1 << bits, "place").sortWithinPartitions("run")
 
-    ship_package(digests.sparkSession)
+    ship_package(docs.sparkSession)
     block = "place int, run binary"
-    runs = exchange(digests.select("proof", *[w.alias(f"w{i}") for i, w in enumerate(words)]).mapInArrow(sort, block))
+    runs = exchange(docs.select("text", *[w.alias(f"w{i}") for i, w in enumerate(words)]).mapInArrow(sort, block))
     for settled in steps[1:]:
         runs = exchange(runs.mapInArrow(lambda batches, s=settled: _sent(merged_stream(batches, width), bits, s), block))
     out = runs.mapInArrow(finish, "digest long, proof binary, " + ", ".join(f"w{i} long" for i in range(n)) + ", group_size long")
@@ -163,7 +167,7 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     marked as kept if theirs is the one that stays.
     """
     digests = text_digests(docs)
-    groups = merge_runs(digests, keep).filter("group_size > 1")
+    groups = merge_runs(docs, keep).filter("group_size > 1")
     size = F.coalesce("group_size", F.lit(1).cast("long"))
     return (digests.join(groups, ["digest", "proof"], "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), size.alias("group_size"), "proof")

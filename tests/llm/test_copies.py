@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from growthlens.llm.components import components
-from growthlens.llm.exact import exact_groups, merge_runs, merged, text_digests
+from growthlens.llm.exact import exact_groups, merge_runs, merged
 from growthlens.llm.simhash import fingerprint, near_groups, tree_of_block
 
 TEXTS = ["One two three four five", "one TWO three four five", "Éa b c", "éa b c", None, "", " ", "x", "x",
@@ -45,7 +45,7 @@ def test_runs_merge_over_several_rounds(spark):
     df = spark.createDataFrame(list(zip(ids, texts)), "doc_id struct<a: int, b: long>, text string").repartition(23)
     order = lambda sign: lambda x: (sign * x[0], x[1] is None, sign * (x[1] or 0))
     for keep, sign in (("smallest", 1), ("largest", -1)):
-        got = merge_runs(text_digests(df), keep, partitions=100).collect()
+        got = merge_runs(df, keep, partitions=100).collect()
         found = {bytes(r.proof): (tuple(r.keep_id), r.group_size) for r in got}
         groups = {}
         for i, t in zip(ids, texts):
