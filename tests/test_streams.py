@@ -1,6 +1,7 @@
 """Streams over tables stored as one file and as a folder of part files."""
 
 import glob
+import json
 import os
 import re
 import shutil
@@ -36,6 +37,20 @@ def test_folder_tables_stream_as_files_do(spark, sf, scratch, job):
     assert both == rounded(job(spark, sf, f"{scratch}/whole")) and len(both) > 0 and first > 0
 
 
+@pytest.mark.parametrize("job", [jobs.stream_upload_lag], ids=lambda j: j.__name__)
+def test_waiting_files_are_taken_together(spark, sf, scratch, job):
+    """Every micro-batch costs a commit of all state, so many small files must not mean many of them."""
+    name = STREAMS[job]
+    for file in glob.glob(f"{sf}/*.parquet"):
+        if os.path.basename(file) != f"{name}.parquet":
+            os.symlink(file, f"{scratch}/{os.path.basename(file)}")
+    spark.read.parquet(f"{sf}/{name}.parquet").repartition(5).write.parquet(f"{scratch}/{name}.parquet")
+    job(spark, scratch)
+    checkpoint, _ = jobs._paths(spark, scratch, job.__name__, None)
+    read = [json.loads(line)["batchId"] for log in glob.glob(f"{checkpoint}/sources/0/[0-9]*") for line in open(log) if line.startswith("{")]
+    assert len(read) == 5 and set(read) == {0}
+
+
 def test_height_errors_equal_those_of_the_whole_tables(spark, sf, scratch):
     accepted = quality.gate_height_results(spark, sf).filter("accepted").select("artifact_id", "model_id", "float_value", "result_id")
     scans = t.read_table(spark, sf, "scans").withColumn("day", F.to_date("started_at"))
