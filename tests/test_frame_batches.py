@@ -10,6 +10,14 @@ def _batch(n):
     return pa.RecordBatch.from_pydict({"name": [f"f{i}" for i in range(n)], "depth": [[float(i)] for i in range(n)]})
 
 
+def test_points_of_a_frame_leave_in_bounded_batches():
+    schema = pa.schema([("name", pa.string()), ("v", pa.float64())])
+    mapper = fr.point_mapper(lambda row: {"v": np.full(150_000, row["depth"][0])} if row["depth"][0] else None, "name", schema, {"depth": np.float64})
+    out = list(mapper(iter([_batch(3)])))
+    assert max(b.num_rows for b in out) <= fr.POINTS_PER_OUTPUT_BATCH and sum(b.num_rows for b in out) == 300_000
+    assert {(n, v) for b in out for n, v in zip(b["name"].to_pylist(), b["v"].to_pylist())} == {("f1", 1.0), ("f2", 2.0)}
+
+
 def test_large_results_are_not_gathered():
     schema = pa.schema([("name", pa.string()), ("values", pa.list_(pa.float64()))])
     mapper = fr.frame_mapper(lambda row: [{"name": row["name"], "values": np.zeros(1 << 20)}], schema, {"depth": np.float64})
