@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from growthlens.operators import frames as fr
+from growthlens.plans import pointcloud as pp
 
 
 def _batch(n):
@@ -28,3 +29,8 @@ def test_unused_confidence_is_not_handed_over(spark):
     df = spark.createDataFrame([(1, [1.0], [0.5])], "id long, depth array<double>, confidence array<double>")
     seen = lambda row: [{"given": ",".join(row)}]
     assert fr.map_frames(df, lambda row: [{"id": row["id"]} | seen(row)[0]], ("id",), [("given", "string")]).first().given == "id,depth"
+
+
+def test_projected_points_do_not_move(spark, mini):
+    plan = pp.project_points_to_image(spark, mini)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "max_by" not in plan
