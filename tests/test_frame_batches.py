@@ -34,3 +34,14 @@ def test_unused_confidence_is_not_handed_over(spark):
 def test_projected_points_do_not_move(spark, mini):
     plan = pp.project_points_to_image(spark, mini)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "max_by" not in plan
+
+
+def test_counted_clouds_equal_their_points(spark, mini, monkeypatch):
+    cells = pp.cloud_points(spark, mini).toPandas()
+    monkeypatch.setattr(pp, "cloud_points", None)   # the counts must come without a table of all points
+    rows = {r.cloud_id: r for r in pp.cloud_statistics(spark, mini).collect()}
+    assert set(rows) == set(cells.cloud_id)
+    for cloud, p in cells.groupby("cloud_id"):
+        xyz = p[["x", "y", "z"]].to_numpy()
+        at = np.floor((xyz - xyz.min(0)) / 0.01).astype(int)
+        assert (rows[cloud].n_points, rows[cloud].occupied, rows[cloud].side) == (len(p), len({tuple(c) for c in at}), at.max() + 1)
