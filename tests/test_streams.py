@@ -37,7 +37,7 @@ def test_folder_tables_stream_as_files_do(spark, sf, scratch, job):
     assert both == rounded(job(spark, sf, f"{scratch}/whole")) and len(both) > 0 and first > 0
 
 
-@pytest.mark.parametrize("job", [jobs.stream_upload_lag, jobs.stream_height_errors, jobs.stream_malnutrition_alerts, jobs.stream_frame_heights], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.stream_upload_lag, jobs.stream_height_errors, jobs.stream_malnutrition_alerts, jobs.stream_frame_heights, jobs.stream_artifact_catalog], ids=lambda j: j.__name__)
 def test_waiting_files_are_taken_together(spark, sf, scratch, job):
     """Every micro-batch costs a commit of all state, so many small files must not mean many of them."""
     name = STREAMS[job]
