@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from growthlens.operators import frames as fr
+from growthlens.plans import depth
 from growthlens.plans import pointcloud as pp
 
 
@@ -45,3 +46,14 @@ def test_counted_clouds_equal_their_points(spark, mini, monkeypatch):
         xyz = p[["x", "y", "z"]].to_numpy()
         at = np.floor((xyz - xyz.min(0)) / 0.01).astype(int)
         assert (rows[cloud].n_points, rows[cloud].occupied, rows[cloud].side) == (len(p), len({tuple(c) for c in at}), at.max() + 1)
+
+
+def test_frames_are_unpacked_where_they_are_used(spark, mini):
+    for job in (depth.export_frame_geometry, depth.smooth_depth, depth.surface_normals, depth.triangulate_frames, depth.augment_frames):
+        plan = job(spark, mini)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("MapInArrow") == 1, "pixels must not move from one Python worker to another"
+
+
+def test_lines_of_numbers():
+    assert depth._lines("v %.5f %.2f", np.array([[1.0, -0.0], [np.nan, 2.345678]])) == "v 1.00000 -0.00\nv nan 2.35\n"
+    assert depth._lines("f %d %d %d", np.zeros((0, 3), np.int64)) == ""
