@@ -1,6 +1,8 @@
 """What the writers of jobs leave on disk reads back as what the jobs return."""
 
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 
 from growthlens.operators.evaluation import write_report
 from growthlens.plans import catalog, depth, evaluation, models
@@ -52,3 +54,27 @@ def test_the_reliability_classifier_is_saved(spark, sf, scratch):
             assert sum(r["count"] for r in rows if r.actual == r.predicted) / report[split].n == report[split].accuracy
     assert PipelineModel.load(f"{scratch}/out/model").stages[-1].getNumTrees == 3
     assert spark.read.parquet(f"{scratch}/out/roc").filter("true_positive_rate > 1").count() == 0
+
+
+def test_a_large_forest_is_grown_in_parts_and_saved_as_one(spark, scratch):
+    examples = spark.range(900).selectExpr("array(id % 7D, id % 11D, id % 5D) as features", "id % 7D + id % 11D as label")
+    examples = examples.withColumn("fv", array_to_vector("features"))
+    model = models._height_forest(examples, 900, trees=7, depth=4, seed=0)
+    assert [m.getNumTrees for m in model.stages[:-1]] == [3, 2, 2]
+    model.write().save(f"{scratch}/model")
+    found = PipelineModel.load(f"{scratch}/model").transform(examples)
+    assert found.columns == [*examples.columns, "prediction"]
+    row = found.first()
+    trees = [t.predict(row.fv) for m in model.stages[:-1] for t in m.trees]
+    assert row.prediction == pytest.approx(sum(trees) / 7)
+    assert found.selectExpr("avg(abs(prediction - label)) as e").first().e < 2     # the mean alone is 3 off
+
+
+def test_a_height_model_is_saved_with_its_features_and_predictions(spark, scratch, monkeypatch):
+    examples = spark.range(40).selectExpr("id as artifact_id", "id % 20 as person_id", "100 as scan_type",
+                                          "array(id % 7D, id % 11D) as features", "id % 7D as label")
+    monkeypatch.setattr(models, "pose3d_examples", lambda spark, root: examples)
+    models.save_pose3d_outputs(spark, "", f"{scratch}/out", trees=3, depth=3)
+    features, found = (spark.read.parquet(f"{scratch}/out/{name}") for name in ("features", "test_predictions"))
+    assert found.count() == features.filter("split = 'test'").count() == 8
+    assert sum(m.getNumTrees for m in PipelineModel.load(f"{scratch}/out/model").stages[:-1]) == 3
